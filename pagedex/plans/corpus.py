@@ -14,6 +14,9 @@ from pagedex.operators import articles as A
 from pagedex.operators import index as IX
 from pagedex.operators.redirects import redirect_targets as _redirect_targets
 from pagedex.operators.redirects import resolve_redirects as _resolve
+from pagedex.plans.sql_parts import (
+    ARTICLES, LATEST_VERSIONS, WS, doc_terms, extract, lit, pairs, terms,
+)
 from pagedex.sources import tables
 
 
@@ -89,3 +92,72 @@ def redirect_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redirect chains followed to their end: ``id, final_id, hops, status``."""
     return _resolve(redirect_targets(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for the queries above, used by the tests.
+
+_BASE = f"WITH {ARTICLES},\n{doc_terms()},\n{pairs()}\n"
+
+TOKENIZE_ARTICLES_SQL = _BASE + "SELECT id, terms FROM doc_terms"
+
+POSTING_PAIRS_SQL = _BASE + "SELECT term, id FROM pairs"
+
+INVERTED_INDEX_SQL = _BASE + "SELECT term, list_sort(list(id)) AS ids FROM pairs GROUP BY term"
+
+TERM_DOCUMENT_FREQUENCY_SQL = _BASE + """SELECT term, count(DISTINCT id)::BIGINT AS df, count(*)::BIGINT AS cf
+FROM (SELECT id, unnest(terms) AS term FROM doc_terms) GROUP BY term"""
+
+LONG_POSTING_LISTS_SQL = _BASE + """SELECT term, len(ids)::BIGINT AS df, (len(ids) - 10000)::BIGINT AS dropped,
+       ids[10000] AS max_kept_id
+FROM (SELECT term, list_sort(list(id)) AS ids FROM pairs GROUP BY term) WHERE len(ids) > 10000"""
+
+KEYWORD_DOCUMENTS_SQL = _BASE + """SELECT id, len(terms)::BIGINT AS n_terms FROM doc_terms
+WHERE len(terms) > 0 AND terms[1] <> 'redirect'"""
+
+ARTICLE_EXTRACTS_SQL = f"WITH {ARTICLES}\nSELECT id, {extract('text')} AS extract FROM articles"
+
+RESULT_LINKS_SQL = f"""WITH {ARTICLES}
+SELECT id, title, replace(lower(title), ' ', '_') AS title_url,
+       'http://en.wikipedia.org/wiki/' || replace(lower(title), ' ', '_') || '?curid=' || id::VARCHAR AS url
+FROM articles WHERE title IS NOT NULL"""
+
+LATEST_PAGE_VERSIONS_SQL = f"WITH {LATEST_VERSIONS}\nSELECT * FROM latest"
+
+PAGE_QUALITY_REPORT_SQL = f"""WITH p AS (SELECT *, revision.text._VALUE AS t FROM wiki_pages),
+c AS (SELECT id, count(*) OVER (PARTITION BY id) AS k FROM p)
+SELECT 'null_id' AS defect, count(*) FILTER (WHERE id IS NULL)::BIGINT AS n_rows FROM p
+UNION ALL SELECT 'null_text', count(*) FILTER (WHERE id IS NOT NULL AND t IS NULL) FROM p
+UNION ALL SELECT 'blank_text', count(*) FILTER (WHERE t IS NOT NULL AND regexp_full_match(t, {lit(WS + '*')})) FROM p
+UNION ALL SELECT 'repeat_id', count(*) FILTER (WHERE id IS NOT NULL AND k > 1) FROM c
+UNION ALL SELECT 'exact_repeat', (SELECT count(*) FROM wiki_pages) - (SELECT count(*) FROM (SELECT DISTINCT * FROM wiki_pages))
+UNION ALL SELECT 'redirect', count(*) FILTER (WHERE t IS NOT NULL AND regexp_matches(t, {lit('^' + WS + '*#redirect')}, 'i')) FROM p
+UNION ALL SELECT 'no_terms', count(*) FILTER (WHERE t IS NOT NULL AND len({terms('t')}) = 0) FROM p"""
+
+_REDIRECT_RE = lit("(?is)^" + WS + "*#redirect *\\[\\[(.*?)\\]\\]")
+
+_REDIRECT_TARGETS = f"""{LATEST_VERSIONS},
+red AS (SELECT id, trim(regexp_extract(regexp_extract(text, {_REDIRECT_RE}, 1), '^([^|#]*)', 1)) AS target
+        FROM latest WHERE text IS NOT NULL AND regexp_matches(text, {_REDIRECT_RE})),
+titles AS (SELECT title, min(id) AS tid FROM latest WHERE text IS NOT NULL GROUP BY title),
+targets AS (
+  SELECT r.id, r.target, coalesce(a.tid, b.tid) AS target_id FROM red r
+  LEFT JOIN titles a ON a.title = r.target
+  LEFT JOIN titles b ON b.title = upper(left(r.target, 1)) || substr(r.target, 2))"""
+
+REDIRECT_TARGETS_SQL = f"WITH {_REDIRECT_TARGETS}\nSELECT id, target, target_id FROM targets"
+
+RESOLVE_REDIRECTS_SQL = f"""WITH RECURSIVE {_REDIRECT_TARGETS},
+walk AS (
+  SELECT id, id AS pos, 0 AS hops, [id] AS path, NULL::VARCHAR AS status, NULL::BIGINT AS final_id FROM targets
+  UNION ALL
+  SELECT w.id, e.target_id, CASE WHEN e.target_id IS NULL THEN w.hops ELSE w.hops + 1 END,
+         list_append(w.path, e.target_id),
+         CASE WHEN e.target_id IS NULL THEN 'missing'
+              WHEN list_contains(w.path, e.target_id) THEN 'cycle'
+              WHEN r.id IS NULL THEN 'ok' END,
+         CASE WHEN e.target_id IS NOT NULL AND NOT list_contains(w.path, e.target_id) AND r.id IS NULL
+              THEN e.target_id END
+  FROM walk w JOIN targets e ON e.id = w.pos
+  LEFT JOIN targets r ON r.id = e.target_id
+  WHERE w.status IS NULL)
+SELECT id, final_id, hops::INTEGER AS hops, status FROM walk WHERE status IS NOT NULL"""

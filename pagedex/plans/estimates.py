@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pagedex.operators import index as IX
 from pagedex.operators.search import term_df_from_pairs
 from pagedex.plans.corpus import load_articles
+from pagedex.plans.sql_parts import ARTICLES, doc_terms, pairs
 
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
 
@@ -50,3 +51,11 @@ def approx_posting_length_quantiles(spark: SparkSession, data_dir: str, accuracy
     return est.select(F.posexplode("v").alias("i", "length")).select(
         F.element_at(F.array(*[F.lit(q) for q in qs]), F.col("i") + 1).alias("q"),
         F.col("length").cast("long").alias("length"))
+
+
+# Reference SQL (DuckDB) for the frequent-terms query, whose counts are exact.
+FREQUENT_TERMS_SQL = f"""WITH {ARTICLES},
+{doc_terms()},
+{pairs()}
+SELECT term, count(*)::DOUBLE AS df_est FROM pairs GROUP BY term
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM articles)"""

@@ -9,6 +9,7 @@ from pagedex.functions.text import split_camel_case as _split
 from pagedex.operators import articles as A
 from pagedex.operators import index as IX
 from pagedex.operators import revisions as R
+from pagedex.plans.sql_parts import ARTICLES, EVENTS, FEED_APPLIED, doc_terms, pairs
 from pagedex.sources import tables
 from pagedex.sources.xml_dump import parse_fragments
 
@@ -114,3 +115,26 @@ def combined_articles(merged: DataFrame, events: DataFrame) -> DataFrame:
 def current_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily refresh: one current article per page from dump, adds and feed."""
     return combined_articles(merge_dump_into_pages(spark, data_dir), _events(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for the queries above, used by the tests.
+DEDUPED_EVENTS_SQL = """SELECT DISTINCT r.*, c.copies FROM page_revisions r
+JOIN (SELECT rev_id, count(*)::BIGINT AS copies FROM page_revisions GROUP BY rev_id) c USING (rev_id)
+WHERE r.page_id IS NOT NULL AND r.action IN ('edit', 'create', 'delete', 'restore', 'move')"""
+
+LATE_EVENTS_SQL = """WITH e AS (SELECT DISTINCT rev_id, page_id, rev_ts, ingest_ts FROM page_revisions WHERE page_id IS NOT NULL)
+SELECT a.rev_id, a.page_id, a.rev_ts, a.ingest_ts,
+       floor((epoch_us(a.ingest_ts) - epoch_us(a.rev_ts)) / 1000000)::BIGINT AS lag_seconds
+FROM e a WHERE EXISTS (
+  SELECT 1 FROM e f WHERE f.page_id = a.page_id
+    AND (f.rev_ts > a.rev_ts OR (f.rev_ts = a.rev_ts AND f.rev_id > a.rev_id))
+    AND f.ingest_ts < a.ingest_ts)"""
+
+FEED_APPLIED_SQL = f"WITH {ARTICLES},\n{EVENTS},\n{FEED_APPLIED}\nSELECT * FROM applied"
+
+REFRESHED_INDEX_SQL = (f"WITH {ARTICLES},\n{EVENTS},\n{FEED_APPLIED},\n{doc_terms('applied')},\n{pairs()}\n"
+                       "SELECT term, list_sort(list(id)) AS ids FROM pairs GROUP BY term")
+
+SPLIT_NAMES_SQL = """SELECT name, list_filter(string_split(translate(regexp_replace(name, '([A-Z0-9])', ' \\1', 'g'),
+         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), ' '), lambda w: w <> '') AS words
+FROM (SELECT DISTINCT user_name AS name FROM page_revisions WHERE user_name IS NOT NULL)"""

@@ -14,6 +14,7 @@ from pagedex.operators import articles as A
 from pagedex.operators import keywords as K
 from pagedex.plans.corpus import load_articles
 from pagedex.plans.feed import current_feed_articles
+from pagedex.plans.sql_parts import ARTICLES, EVENTS, FEED_APPLIED, keyword_ctes
 
 
 class KeywordModel:
@@ -77,3 +78,25 @@ def extract_keywords_small_vocab(spark: SparkSession, data_dir: str, vocab_size:
 def refresh_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top terms recomputed on the articles after the change feed is applied."""
     return KeywordModel(current_feed_articles(spark, data_dir)).top_terms()
+
+
+# Reference SQL (DuckDB) for the queries above, used by the tests.
+_KW = f"WITH {ARTICLES},\n{keyword_ctes()}\n"
+
+VOCABULARY_SQL = _KW + "SELECT term, term_id, df::BIGINT AS df, cf, idf FROM vocab"
+
+TERM_FREQUENCIES_SQL = _KW + "SELECT c.id, c.term, c.tf::BIGINT AS tf FROM counts c JOIN vocab USING (term)"
+
+TFIDF_SCORES_SQL = _KW + "SELECT id, term, tf::BIGINT AS tf, score FROM scores"
+
+TOP_TERMS_SQL = _KW + "SELECT id, rank::BIGINT AS rank, term, score FROM ranked WHERE rank <= 100"
+
+TOP_TERMS_NESTED_SQL = _KW + """SELECT d.id, coalesce(t.top_terms, []) AS top_terms FROM docs d LEFT JOIN (
+  SELECT id, list(struct_pack(term := term, score := score) ORDER BY rank) AS top_terms
+  FROM ranked WHERE rank <= 100 GROUP BY id) t USING (id)"""
+
+TOP_TERMS_SMALL_VOCAB_SQL = (f"WITH {ARTICLES},\n{keyword_ctes(vocab_size=1000)}\n"
+                             "SELECT id, rank::BIGINT AS rank, term, score FROM ranked WHERE rank <= 100")
+
+REFRESHED_TOP_TERMS_SQL = (f"WITH {ARTICLES},\n{EVENTS},\n{FEED_APPLIED},\n{keyword_ctes('applied')}\n"
+                           "SELECT id, rank::BIGINT AS rank, term, score FROM ranked WHERE rank <= 100")

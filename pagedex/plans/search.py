@@ -9,6 +9,9 @@ from pagedex.operators import index as IX
 from pagedex.operators import search as S
 from pagedex.operators.snapshots import published_store
 from pagedex.plans.corpus import load_articles
+from pagedex.plans.sql_parts import (
+    ARTICLES, QUERY_PIECES, VALID, doc_terms, extract, overlap, pairs, terms,
+)
 from pagedex.sources import tables
 
 
@@ -148,3 +151,119 @@ def search_published_index(spark: SparkSession, data_dir: str, n: int = S.DEFAUL
     term_df = store.select("term", F.col("n_ids").alias("df"))
     hits = S.lowest_hits(S.and_hits(S.query_keys(valid), pairs, term_df), n)
     return S.per_query_id(valid, hits).select("query_id", "rank", "id")
+
+
+# Reference SQL (DuckDB) for the queries above, used by the tests. Hits are
+# found by brute force: every posting of every query term, counted per page.
+_CORPUS = f"{ARTICLES},\n{doc_terms()},\n{pairs()}"
+
+_HITS = f"""{_CORPUS},
+{VALID},
+{QUERY_PIECES},
+hits AS (
+  SELECT q.query_id, p.id FROM qt q JOIN pairs p USING (term)
+  GROUP BY q.query_id, p.id, q.n_terms HAVING count(*) = q.n_terms)"""
+
+QUERY_TERMS_SQL = f"WITH {VALID},\n{QUERY_PIECES}\nSELECT query_id, term, n_terms::INTEGER AS n_terms FROM qt"
+
+AND_SEARCH_SQL = f"WITH {_HITS}\nSELECT query_id, id FROM hits"
+
+FIRST_HITS_SQL = f"""WITH {_HITS}
+SELECT query_id, rank, id FROM (
+  SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY id)::BIGINT AS rank, id FROM hits)
+WHERE rank <= 20"""
+
+
+def _ranked_sql(hits_cte: str, limit: int | None = 20, extract_vs: str = "title") -> str:
+    cut = f"WHERE r <= {limit}" if limit is not None else ""
+    other = "a.title" if extract_vs == "title" else "v.query"
+    return f"""WITH {hits_cte},
+cut AS (SELECT query_id, id FROM (
+  SELECT query_id, id, row_number() OVER (PARTITION BY query_id ORDER BY id) AS r FROM hits) {cut}),
+hyd AS (
+  SELECT c.query_id, c.id, a.title, {extract('a.text')} AS extract, v.query
+  FROM cut c JOIN articles a USING (id) JOIN valid v USING (query_id)),
+tiers AS (
+  SELECT *, CASE WHEN coalesce({overlap('title', 'query')}, false) THEN 0
+                 WHEN coalesce({overlap(other.replace('a.', '').replace('v.', ''), 'extract')}, false) THEN 1
+                 ELSE 2 END::INTEGER AS tier FROM hyd)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY tier, id)::BIGINT AS rank, tier, id,
+       title, extract, replace(lower(title), ' ', '_') AS title_url,
+       'http://en.wikipedia.org/wiki/' || replace(lower(title), ' ', '_') || '?curid=' || id::VARCHAR AS url
+FROM tiers"""
+
+
+RANKED_SEARCH_SQL = _ranked_sql(_HITS)
+
+RANKED_SEARCH_ALL_HITS_SQL = _ranked_sql(_HITS, limit=None)
+
+RANKED_SEARCH_EXTRACT_MATCH_QUERY_SQL = _ranked_sql(_HITS, extract_vs="query")
+
+_ANALYZED_HITS = f"""{_CORPUS},
+{VALID},
+qt AS (SELECT query_id, unnest(list_distinct({terms('query')})) AS term,
+              len(list_distinct({terms('query')})) AS n_terms FROM valid),
+hits AS (
+  SELECT q.query_id, p.id FROM qt q JOIN pairs p USING (term)
+  GROUP BY q.query_id, p.id, q.n_terms HAVING count(*) = q.n_terms)"""
+
+RANKED_SEARCH_ANALYZED_SQL = _ranked_sql(_ANALYZED_HITS)
+
+QUERY_HIT_COUNTS_SQL = f"""WITH {_HITS}
+SELECT v.query_id, len(list_distinct(string_split(v.query, ' ')))::INTEGER AS n_terms,
+       count(h.id)::BIGINT AS n_hits
+FROM valid v LEFT JOIN hits h USING (query_id) GROUP BY v.query_id, v.query"""
+
+APPROX_QUERY_HIT_COUNTS_SQL = f"""WITH {_HITS}
+SELECT v.query_id, count(h.id)::DOUBLE AS n_hits_est FROM valid v LEFT JOIN hits h USING (query_id)
+GROUP BY v.query_id"""
+
+ZERO_HIT_QUERIES_SQL = f"""WITH {_HITS},
+terms_known AS (SELECT DISTINCT term FROM pairs),
+unknown AS (
+  SELECT query_id, list_sort(list(DISTINCT term)) AS unknown_terms FROM qt
+  WHERE term NOT IN (SELECT term FROM terms_known) GROUP BY query_id)
+SELECT v.query_id, v.query,
+       CASE WHEN u.unknown_terms IS NULL THEN 'no_common_page' ELSE 'unknown_term' END AS reason,
+       coalesce(u.unknown_terms, []::VARCHAR[]) AS unknown_terms
+FROM valid v LEFT JOIN unknown u USING (query_id)
+WHERE v.query_id NOT IN (SELECT query_id FROM hits)"""
+
+LOST_HITS_FROM_CAP_SQL = f"""WITH {_HITS},
+capped AS (SELECT term, id FROM (
+  SELECT term, id, row_number() OVER (PARTITION BY term ORDER BY id) AS r FROM pairs) WHERE r <= 10000),
+capped_hits AS (
+  SELECT q.query_id, p.id FROM qt q JOIN capped p USING (term)
+  GROUP BY q.query_id, p.id, q.n_terms HAVING count(*) = q.n_terms),
+full_n AS (SELECT query_id, count(*) AS n_full FROM hits GROUP BY query_id),
+capped_n AS (SELECT query_id, count(*) AS n_capped FROM capped_hits GROUP BY query_id),
+lost AS (SELECT query_id, min(id) AS first_lost_id FROM (
+  SELECT query_id, id FROM hits EXCEPT SELECT query_id, id FROM capped_hits) GROUP BY query_id)
+SELECT f.query_id, f.n_full::BIGINT AS n_full, coalesce(c.n_capped, 0)::BIGINT AS n_capped, l.first_lost_id
+FROM full_n f LEFT JOIN capped_n c USING (query_id) LEFT JOIN lost l USING (query_id)
+WHERE f.n_full > coalesce(c.n_capped, 0)"""
+
+POPULAR_QUERIES_SQL = """WITH per_id AS (SELECT DISTINCT query_id, query, session_id FROM search_log WHERE query IS NOT NULL),
+counts AS (SELECT query, count(DISTINCT query_id)::BIGINT AS n_queries, count(DISTINCT session_id)::BIGINT AS n_sessions
+           FROM per_id GROUP BY query)
+SELECT row_number() OVER (ORDER BY n_queries DESC, query)::BIGINT AS rank, query, n_queries, n_sessions
+FROM counts ORDER BY n_queries DESC, query LIMIT 100"""
+
+LOOKUP_MOST_POPULAR_QUERY_SQL = f"""WITH {_CORPUS},
+{VALID},
+top AS (SELECT query FROM (SELECT query, count(*) AS n FROM valid GROUP BY query) ORDER BY n DESC, query LIMIT 1),
+qt AS (SELECT unnest(list_distinct(string_split(query, ' '))) AS term,
+              len(list_distinct(string_split(query, ' '))) AS n_terms FROM top),
+hits AS (SELECT p.id FROM qt JOIN pairs p USING (term) GROUP BY p.id, qt.n_terms HAVING count(*) = qt.n_terms)
+SELECT row_number() OVER (ORDER BY h.id)::BIGINT AS rank, h.id, a.title
+FROM (SELECT id FROM hits ORDER BY id LIMIT 20) h JOIN articles a USING (id)"""
+
+SEARCH_PUBLISHED_INDEX_SQL = f"""WITH {VALID},
+{QUERY_PIECES},
+store AS (SELECT DISTINCT term, unnest(list_slice(list_sort(ids), 1, 10000)) AS id FROM index_snapshots),
+hits AS (
+  SELECT q.query_id, s.id FROM qt q JOIN store s USING (term)
+  GROUP BY q.query_id, s.id, q.n_terms HAVING count(*) = q.n_terms)
+SELECT query_id, rank, id FROM (
+  SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY id)::BIGINT AS rank, id FROM hits)
+WHERE rank <= 20"""

@@ -9,6 +9,7 @@ from pagedex.operators import index as IX
 from pagedex.operators import snapshots as SN
 from pagedex.plans.corpus import load_articles
 from pagedex.plans.feed import current_articles
+from pagedex.plans.sql_parts import ARTICLES, doc_terms, pairs
 from pagedex.sources import tables
 
 
@@ -58,3 +59,56 @@ def purge_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store term, the ids that are no longer current articles."""
     store = publish_index(spark, data_dir)
     return SN.purge_list(store, current_articles(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for the queries above, used by the tests.
+_LATEST = "latest_snap AS (SELECT * FROM index_snapshots WHERE snapshot_id = (SELECT max(snapshot_id) FROM index_snapshots))"
+
+PUBLISHED_STORE_SQL = """WITH capped AS (
+  SELECT term, unnest(list_slice(list_sort(ids), 1, 10000)) AS id FROM index_snapshots)
+SELECT term, list_sort(list(DISTINCT id)) AS ids, count(DISTINCT id)::BIGINT AS n_ids FROM capped GROUP BY term"""
+
+CAPPED_ROWS_SQL = f"""WITH {_LATEST}
+SELECT shard, term, list_slice(list_sort(ids), 1, 10000) AS ids, greatest(len(ids) - 10000, 0)::BIGINT AS n_dropped
+FROM latest_snap"""
+
+MERGED_SNAPSHOTS_SQL = """WITH p AS (SELECT term, snapshot_id, unnest(ids) AS id FROM index_snapshots)
+SELECT term, list_sort(list(DISTINCT id)) AS ids, count(DISTINCT snapshot_id)::BIGINT AS n_snapshots
+FROM p GROUP BY term"""
+
+SNAPSHOT_DIFF_SQL = """WITH ids AS (SELECT DISTINCT snapshot_id FROM index_snapshots),
+ranked AS (SELECT snapshot_id, row_number() OVER (ORDER BY snapshot_id DESC) AS age FROM ids),
+sets AS (
+  SELECT s.term, r.age, list(DISTINCT x) AS ids FROM index_snapshots s JOIN ranked r USING (snapshot_id),
+       unnest(s.ids) AS u(x)
+  WHERE r.age <= 2 GROUP BY s.term, r.age),
+pair AS (
+  SELECT coalesce(n.term, o.term) AS term, coalesce(n.ids, []) AS new_ids, coalesce(o.ids, []) AS old_ids,
+         n.term IS NULL AS gone, o.term IS NULL AS is_new
+  FROM (SELECT * FROM sets WHERE age = 1) n FULL JOIN (SELECT * FROM sets WHERE age = 2) o USING (term))
+SELECT term, list_sort(list_filter(new_ids, lambda x: NOT list_contains(old_ids, x))) AS added,
+       list_sort(list_filter(old_ids, lambda x: NOT list_contains(new_ids, x))) AS removed,
+       CASE WHEN is_new THEN 'new' WHEN gone THEN 'gone' ELSE 'changed' END AS status
+FROM pair
+WHERE (SELECT count(*) FROM ids) >= 2
+  AND (len(list_filter(new_ids, lambda x: NOT list_contains(old_ids, x))) > 0
+       OR len(list_filter(old_ids, lambda x: NOT list_contains(new_ids, x))) > 0)"""
+
+SNAPSHOT_STATS_SQL = """SELECT snapshot_id, make_timestamptz(snapshot_id * 1000000) AS built_at,
+       count(DISTINCT shard)::BIGINT AS n_shards, count(DISTINCT term)::BIGINT AS n_terms,
+       count(*)::BIGINT AS n_rows, sum(len(ids))::BIGINT AS n_postings, max(len(ids))::BIGINT AS max_ids,
+       min_by(term, (-len(ids), term)) AS top_term,
+       count(*) FILTER (WHERE len(ids) > 10000)::BIGINT AS n_over_cap
+FROM index_snapshots GROUP BY snapshot_id"""
+
+STALE_POSTINGS_SQL = f"""WITH {_LATEST},
+{ARTICLES}
+SELECT DISTINCT term, id FROM (SELECT term, unnest(ids) AS id FROM latest_snap)
+WHERE id NOT IN (SELECT id FROM articles)"""
+
+MERGED_WITH_LATEST_SQL = f"""WITH {_LATEST},
+{ARTICLES},
+{doc_terms()},
+{pairs()},
+allp AS (SELECT term, unnest(ids) AS id FROM latest_snap UNION SELECT term, id FROM pairs)
+SELECT term, list_sort(list(DISTINCT id)) AS ids, count(DISTINCT id)::BIGINT AS n_ids FROM allp GROUP BY term"""
