@@ -22,7 +22,10 @@ class SearchContext:
         self.log = tables.search_log(spark, data_dir)
         self.valid = S.valid_queries(self.log)
         self.arts = load_articles(spark, data_dir)
-        self.pairs = IX.posting_pairs(self.arts)
+        # One shuffle on (term, id), a key without hot values, feeds the term
+        # statistics, the pivot join and the verification semi-join, so the
+        # corpus is tokenized once and Spark reuses the exchange.
+        self.pairs = IX.posting_pairs(self.arts).repartition("term", "id")
         self.term_df = S.term_df_from_pairs(self.pairs)
 
     def keys(self, analyze: bool = False) -> DataFrame:
