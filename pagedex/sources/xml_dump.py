@@ -55,7 +55,7 @@ def _page_element(xml):
 
 def _typed(pg) -> list:
     last = F.element_at(pg["revision"], -1)
-    text = F.trim(last["text"]["_VALUE"])
+    text = F.regexp_replace(last["text"]["_VALUE"], "^[\\t\\n\\r ]+|[\\t\\n\\r ]+$", "")
     return [
         pg["id"].try_cast("long").alias("id"),
         pg["title"].alias("title"),
