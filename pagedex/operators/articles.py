@@ -81,14 +81,20 @@ def article_terms(arts: DataFrame) -> DataFrame:
 
 
 def keyword_documents(arts: DataFrame) -> DataFrame:
-    """Articles left for keyword extraction, with their term lists.
+    """Articles left for keyword extraction, with their term lists: ``id, terms``.
 
     A document is an article whose term list is non-empty and whose first
     term is not ``redirect`` (checked after stop words are removed, so a text
     opening with "The redirect" is dropped too).
+
+    The test runs inside a generator over a one-element array rather than in
+    a Filter: Catalyst copies a computed column into any filter pushed below
+    its projection, which would tokenize each article once per reference.
+    ``id`` passes through unchanged, so the rows stay partitioned by id.
     """
-    t = article_terms(arts)
-    return t.where((F.size("terms") > 0) & (F.get(F.col("terms"), 0) != F.lit("redirect")))
+    one = F.array(F.struct(document_terms("text").alias("terms")))
+    kept = F.filter(one, lambda s: F.coalesce(F.get(s["terms"], 0) != F.lit("redirect"), F.lit(False)))
+    return arts.select("id", F.inline(kept))
 
 
 def page_quality_report(pages: DataFrame) -> DataFrame:

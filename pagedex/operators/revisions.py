@@ -43,20 +43,35 @@ def quarantined_events(feed: DataFrame) -> DataFrame:
     return feed.where(bad).withColumn("reason", reason)
 
 
-def late_revisions(events: DataFrame) -> DataFrame:
+def late_revisions(events: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     """Events that arrived after a later event of the same page.
 
     An event is late when some event of its page with a greater
-    ``(rev_ts, rev_id)`` was ingested before it: the running minimum of
-    ``ingest_ts`` over the page's later events, in event-time order.
-    ``rev_id, page_id, rev_ts, ingest_ts, lag_seconds``.
+    ``(rev_ts, rev_id)`` was ingested before it, i.e. when the minimum
+    ``ingest_ts`` over the page's later events is earlier than its own.
+
+    That suffix minimum is computed in two levels so that a page holding a
+    large share of the feed is never sorted in one task: events are cut into
+    ``(page, time bucket)`` groups of ``bucket_seconds``; the minimum of each
+    group is an aggregation that combines map-side; a window over each
+    page's bucket minima (one row per bucket, bounded by the feed's time
+    span) gives the minimum of all later buckets; and a window inside each
+    group handles the later events of the same bucket.
+    Returns ``rev_id, page_id, rev_ts, ingest_ts, lag_seconds``.
     """
-    later = (Window.partitionBy("page_id").orderBy(F.desc("rev_ts"), F.desc("rev_id"))
-             .rowsBetween(Window.unboundedPreceding, -1))
-    e = events.select("rev_id", "page_id", "rev_ts", "ingest_ts")
-    flagged = e.withColumn("_min_later", F.min("ingest_ts").over(later))
+    bucket = F.floor(F.unix_micros("rev_ts") / F.lit(bucket_seconds * 1_000_000)).cast("long")
+    e = events.select("rev_id", "page_id", "rev_ts", "ingest_ts", bucket.alias("_b"))
+    per_bucket = e.groupBy("page_id", "_b").agg(F.min("ingest_ts").alias("_bmin"))
+    later_buckets = (Window.partitionBy("page_id").orderBy(F.desc("_b"))
+                     .rowsBetween(Window.unboundedPreceding, -1))
+    suffix = per_bucket.select("page_id", "_b", F.min("_bmin").over(later_buckets).alias("_after"))
+    later_here = (Window.partitionBy("page_id", "_b").orderBy(F.desc("rev_ts"), F.desc("rev_id"))
+                  .rowsBetween(Window.unboundedPreceding, -1))
+    within = e.withColumn("_here", F.min("ingest_ts").over(later_here))
+    both = within.join(suffix, ["page_id", "_b"])
+    min_later = F.least("_here", "_after")
     lag = F.floor((F.unix_micros("ingest_ts") - F.unix_micros("rev_ts")) / 1_000_000).cast("long")
-    return (flagged.where(F.col("_min_later") < F.col("ingest_ts"))
+    return (both.where(min_later < F.col("ingest_ts"))
             .select("rev_id", "page_id", "rev_ts", "ingest_ts", lag.alias("lag_seconds")))
 
 

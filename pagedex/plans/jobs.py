@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pagedex.operators import articles as A
 from pagedex.operators import index as IX
+from pagedex.operators import keywords as K
 from pagedex.operators import revisions as R
 from pagedex.operators.search import invalid_queries
 from pagedex.plans import corpus, feed, serving
@@ -36,8 +37,14 @@ def posting_pairs_table(spark: SparkSession, data_dir: str, out_root: str) -> st
 
 
 def keyword_tables(spark: SparkSession, data_dir: str, out_root: str, **kw) -> tuple[str, str]:
-    """Fit and store the vocabulary (``df, cf, idf``) and the top terms of every document."""
-    model = KeywordModel(corpus.load_articles(spark, data_dir), **kw)
+    """Fit and store the vocabulary (``df, cf, idf``) and the top terms of every document.
+
+    The per-document term counts are written once and read back, so the
+    articles are tokenized once for both the vocabulary and the scores.
+    """
+    docs = A.keyword_documents(corpus.load_articles(spark, data_dir))
+    counts_path = storage.commit_table_version(K.document_term_counts(docs), out_root, "keyword_counts")
+    model = KeywordModel(None, counts=spark.read.parquet(counts_path), **kw)
     vocab = storage.commit_table_version(model.vocab, out_root, "keyword_vocabulary")
     # Scores are computed against the stored vocabulary, so the vocabulary's
     # top-k is not evaluated twice.

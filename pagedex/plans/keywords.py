@@ -20,13 +20,17 @@ from pagedex.plans.sql_parts import ARTICLES, EVENTS, FEED_APPLIED, keyword_ctes
 class KeywordModel:
     """Documents, term counts, vocabulary and scores of one corpus."""
 
-    def __init__(self, arts: DataFrame, vocab_size: int = K.DEFAULT_VOCAB_SIZE,
-                 min_df: int = K.DEFAULT_MIN_DF) -> None:
+    def __init__(self, arts: DataFrame | None, vocab_size: int = K.DEFAULT_VOCAB_SIZE,
+                 min_df: int = K.DEFAULT_MIN_DF, counts: DataFrame | None = None) -> None:
+        """Model of ``arts`` (``id, text``), or of already stored ``counts``.
+
+        Built from articles, the vocabulary and the scores each tokenize the
+        articles (the de-duplication shuffle is shared); a stored job passes
+        counts it wrote once instead.
+        """
         self.vocab_size = vocab_size
-        self.docs = A.keyword_documents(arts)
-        self.counts = K.document_term_counts(self.docs)
-        self.n_docs = self.docs.select(F.count(F.lit(1))).scalar()
-        self.vocab = K.vocabulary(self.counts, self.n_docs, min_df, vocab_size)
+        self.counts = counts if counts is not None else K.document_term_counts(A.keyword_documents(arts))
+        self.vocab = K.vocabulary(self.counts, min_df, vocab_size)
 
     def term_frequencies(self) -> DataFrame:
         return K.term_frequencies(self.counts, self.vocab, self.vocab_size)
@@ -38,7 +42,7 @@ class KeywordModel:
         return K.top_terms(self.scores(), k)
 
     def top_terms_nested(self, k: int = K.DEFAULT_TOP_K) -> DataFrame:
-        return K.top_terms_nested(self.docs, self.scores(), k)
+        return K.top_terms_nested(K.document_ids(self.counts), self.scores(), k)
 
 
 def keyword_model(spark: SparkSession, data_dir: str, **kw) -> KeywordModel:
