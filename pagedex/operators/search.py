@@ -112,21 +112,53 @@ def hydrate(hits: DataFrame, arts: DataFrame, n_sentences: int = DEFAULT_SENTENC
     return hits.join(docs, "id")
 
 
+# Width of the id ranges that split one query's hits when every hit is ranked.
+RANK_BUCKET_IDS = 1 << 20
+
+
+def rank_in_buckets(df: DataFrame, key: str, order: list[str], buckets: list) -> DataFrame:
+    """``row_number`` per ``key`` by ``order``, computed without gathering a key in one task.
+
+    ``buckets`` are columns that never decrease along ``order`` (a coarse
+    version of it). Rows are counted per ``(key, bucket)`` with map-side
+    combining; a window over those counts (one row per bucket) gives each
+    bucket's offset; a window inside each ``(key, bucket)`` gives the rank
+    within it. A key holding a large share of the rows is thus spread over
+    as many tasks as it has buckets.
+    """
+    names = [f"_b{i}" for i in range(len(buckets))]
+    b = df.select("*", *[c.alias(n) for c, n in zip(buckets, names)])
+    counts = b.groupBy(key, *names).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(key).orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(key, *names, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    local = b.withColumn("_r", F.row_number().over(Window.partitionBy(key, *names).orderBy(*order)))
+    return (local.join(offsets, [key, *names])
+            .withColumn("rank", (F.col("_off") + F.col("_r")).cast("long"))
+            .drop("_off", "_r", *names))
+
+
 def rank_results(hydrated: DataFrame, extract_match: str = "title",
-                 base_url: str = DEFAULT_BASE_URL) -> DataFrame:
+                 base_url: str = DEFAULT_BASE_URL, bucketed: bool = False) -> DataFrame:
     """Three-tier ranking of hydrated hits of each query string.
 
     Tier 0: the title shares a word with the query. Tier 1: the extract shares
     a word with the title (``extract_match="title"``) or with the query
     (``extract_match="query"``). Tier 2: the rest. Ranked by tier, then id.
+    With ``bucketed=True`` (for uncut hit lists) the ranking is spread over
+    id ranges, see :func:`rank_in_buckets`.
     """
     other = F.col("title") if extract_match == "title" else F.col("query")
     tier = (F.when(F.coalesce(word_overlap("title", "query"), F.lit(False)), 0)
             .when(F.coalesce(word_overlap(other, "extract"), F.lit(False)), 1)
             .otherwise(2).cast("int"))
-    w = Window.partitionBy("query").orderBy("tier", "id")
-    return (hydrated.withColumn("tier", tier)
-            .withColumn("rank", F.row_number().over(w).cast("long"))
+    tiered = hydrated.withColumn("tier", tier)
+    if bucketed:
+        ranked = rank_in_buckets(tiered, "query", ["tier", "id"],
+                                 [F.col("tier"), F.floor(F.col("id") / F.lit(RANK_BUCKET_IDS))])
+    else:
+        w = Window.partitionBy("query").orderBy("tier", "id")
+        ranked = tiered.withColumn("rank", F.row_number().over(w).cast("long"))
+    return (ranked
             .select("query", "rank", "tier", "id", "title", "extract",
                     title_slug("title").alias("title_url"),
                     result_url("title", "id", base_url).alias("url")))
@@ -143,8 +175,10 @@ def ranked_search(valid: DataFrame, pairs: DataFrame, term_df: DataFrame, arts:
                   base_url: str = DEFAULT_BASE_URL) -> DataFrame:
     """Ranked batch search: ``query_id, rank, tier, id, title, extract, title_url, url``."""
     keys = query_keys(valid, analyze=analyze)
-    hits = lowest_hits(and_hits(keys, pairs, term_df), limit).drop("rank")
-    ranked = rank_results(hydrate(hits, arts, n_sentences), extract_match, base_url)
+    hits = and_hits(keys, pairs, term_df)
+    if limit is not None:
+        hits = lowest_hits(hits, limit).drop("rank")
+    ranked = rank_results(hydrate(hits, arts, n_sentences), extract_match, base_url, bucketed=limit is None)
     return per_query_id(valid, ranked).select(
         "query_id", "rank", "tier", "id", "title", "extract", "title_url", "url")
 
