@@ -51,7 +51,7 @@ def keyword_model(spark: SparkSession, data_dir: str, **kw) -> KeywordModel:
 
 def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """``term, term_id, df, cf, idf`` of the keyword vocabulary."""
-    return keyword_model(spark, data_dir).vocab
+    return K.reported_vocabulary(keyword_model(spark, data_dir).vocab)
 
 
 def term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,8 @@ def term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """``id, term, tf, score`` for every document and vocabulary term, zeros kept."""
-    return keyword_model(spark, data_dir).scores().select("id", "term", "tf", "score")
+    return keyword_model(spark, data_dir).scores().select(
+        "id", "term", "tf", F.round("score", K.SCORE_DECIMALS).alias("score"))
 
 
 def extract_keywords(spark: SparkSession, data_dir: str, k: int = K.DEFAULT_TOP_K) -> DataFrame:
@@ -87,20 +88,20 @@ def refresh_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL (DuckDB) for the queries above, used by the tests.
 _KW = f"WITH {ARTICLES},\n{keyword_ctes()}\n"
 
-VOCABULARY_SQL = _KW + "SELECT term, term_id, df::BIGINT AS df, cf, idf FROM vocab"
+VOCABULARY_SQL = _KW + "SELECT term, term_id, df::BIGINT AS df, cf, round(idf, 9) AS idf FROM vocab"
 
 TERM_FREQUENCIES_SQL = _KW + "SELECT c.id, c.term, c.tf::BIGINT AS tf FROM counts c JOIN vocab USING (term)"
 
-TFIDF_SCORES_SQL = _KW + "SELECT id, term, tf::BIGINT AS tf, score FROM scores"
+TFIDF_SCORES_SQL = _KW + "SELECT id, term, tf::BIGINT AS tf, round(score, 6) AS score FROM scores"
 
-TOP_TERMS_SQL = _KW + "SELECT id, rank::BIGINT AS rank, term, score FROM ranked WHERE rank <= 100"
+TOP_TERMS_SQL = _KW + "SELECT id, rank::BIGINT AS rank, term, round(score, 6) AS score FROM ranked WHERE rank <= 100"
 
 TOP_TERMS_NESTED_SQL = _KW + """SELECT d.id, coalesce(t.top_terms, []) AS top_terms FROM docs d LEFT JOIN (
-  SELECT id, list(struct_pack(term := term, score := score) ORDER BY rank) AS top_terms
+  SELECT id, list(struct_pack(term := term, score := round(score, 6)) ORDER BY rank) AS top_terms
   FROM ranked WHERE rank <= 100 GROUP BY id) t USING (id)"""
 
 TOP_TERMS_SMALL_VOCAB_SQL = (f"WITH {ARTICLES},\n{keyword_ctes(vocab_size=1000)}\n"
-                             "SELECT id, rank::BIGINT AS rank, term, score FROM ranked WHERE rank <= 100")
+                             "SELECT id, rank::BIGINT AS rank, term, round(score, 6) AS score FROM ranked WHERE rank <= 100")
 
 REFRESHED_TOP_TERMS_SQL = (f"WITH {ARTICLES},\n{EVENTS},\n{FEED_APPLIED},\n{keyword_ctes('applied')}\n"
-                           "SELECT id, rank::BIGINT AS rank, term, score FROM ranked WHERE rank <= 100")
+                           "SELECT id, rank::BIGINT AS rank, term, round(score, 6) AS score FROM ranked WHERE rank <= 100")
