@@ -36,13 +36,14 @@ def posting_pairs_table(spark: SparkSession, data_dir: str, out_root: str) -> st
     return storage.commit_table_version(pairs, out_root, "posting_pairs")
 
 
-def keyword_tables(spark: SparkSession, data_dir: str, out_root: str, **kw) -> tuple[str, str]:
-    """Fit and store the vocabulary (``df, cf, idf``) and the top terms of every document.
+def keyword_tables_of(arts: DataFrame, out_root: str, **kw) -> tuple[str, str]:
+    """Fit and store the vocabulary (``df, cf, idf``) and the top terms of articles ``arts``.
 
     The per-document term counts are written once and read back, so the
     articles are tokenized once for both the vocabulary and the scores.
     """
-    docs = A.keyword_documents(corpus.load_articles(spark, data_dir))
+    spark = arts.sparkSession
+    docs = A.keyword_documents(arts)
     counts_path = storage.commit_table_version(K.document_term_counts(docs), out_root, "keyword_counts")
     model = KeywordModel(None, counts=spark.read.parquet(counts_path), **kw)
     vocab = storage.commit_table_version(model.vocab, out_root, "keyword_vocabulary")
@@ -53,6 +54,16 @@ def keyword_tables(spark: SparkSession, data_dir: str, out_root: str, **kw) -> t
     return vocab, top
 
 
+def keyword_tables(spark: SparkSession, data_dir: str, out_root: str, **kw) -> tuple[str, str]:
+    """Store the keyword vocabulary and top terms of the dump's articles."""
+    return keyword_tables_of(corpus.load_articles(spark, data_dir), out_root, **kw)
+
+
+def refreshed_keyword_tables(spark: SparkSession, data_dir: str, out_root: str, **kw) -> tuple[str, str]:
+    """Store the keyword vocabulary and top terms of the articles after the change feed."""
+    return keyword_tables_of(feed.current_feed_articles(spark, data_dir), out_root, **kw)
+
+
 def merged_snapshot(spark: SparkSession, data_dir: str, out_root: str, epoch: int | None = None) -> str:
     """Merge every stored snapshot into a new snapshot sorted by term."""
     merged = serving.merge_indexes(spark, data_dir).select("term", "ids")
@@ -129,6 +140,29 @@ def apply_feed_to_articles(spark: SparkSession, data_dir: str, out_root: str) ->
     return _upsert_articles(spark, out_root, step, dump)
 
 
+def refresh_articles_table(spark: SparkSession, data_dir: str, out_root: str) -> str:
+    """The daily refresh: merge the adds dumps and the change feed into the stored article table.
+
+    All versions (stored rows, adds pages, feed events) are applied in
+    ``(rev_ts, rev_id)`` order, so rerunning on the same inputs writes the
+    same content.
+    """
+    adds = feed.ingest_xml_dump(spark, data_dir).where(F.col("id").isNotNull() & F.col("text").isNotNull())
+    events = R.distinct_events(tables.page_revisions(spark, data_dir))
+    dump = A.articles(tables.wiki_pages(spark, data_dir))
+
+    def step(base: DataFrame) -> DataFrame:
+        merged = feed.merged_pages(base.select("id", "title", "rev_id", "rev_ts", "text"), adds)
+        return feed.combined_articles(merged, events)
+
+    return _upsert_articles(spark, out_root, step, dump)
+
+
+def index_from_adds_snapshot(spark: SparkSession, data_dir: str, out_root: str, epoch: int | None = None) -> str:
+    """Store the index of the articles after the adds dumps are merged in, as a new snapshot."""
+    return storage.write_index_snapshot(feed.refresh_index_from_adds(spark, data_dir), out_root, epoch)
+
+
 def ingest_dump_tables(spark: SparkSession, data_dir: str, out_root: str) -> tuple[str, str]:
     """Parse dump fragments into a pages table and quarantine the malformed ones."""
     frags = tables.dump_xml(spark, data_dir)

@@ -127,3 +127,24 @@ def test_keyword_tables(spark):
     from pagedex.plans import keywords
     assert rows_of_spark(spark.read.parquet(top)) == rows_of_spark(keywords.extract_keywords(spark, d))
     assert set(spark.read.parquet(vocab).columns) == {"term", "term_id", "df", "cf", "idf"}
+
+
+def test_daily_refresh_is_idempotent_and_equals_current_articles(spark):
+    d = data_dir("odd")
+    root = tempfile.mkdtemp(prefix="pagedex-tables-")
+    v0 = jobs.refresh_articles_table(spark, d, root)
+    v1 = jobs.refresh_articles_table(spark, d, root)
+    expected = rows_of_spark(feed.current_articles(spark, d))
+    assert rows_of_spark(spark.read.parquet(v0)) == expected
+    assert rows_of_spark(spark.read.parquet(v1)) == expected
+
+
+def test_refreshed_keywords_and_adds_index_are_stored(spark):
+    from pagedex.plans import keywords
+
+    d = data_dir("sf0.01")
+    root = tempfile.mkdtemp(prefix="pagedex-tables-")
+    _, top = jobs.refreshed_keyword_tables(spark, d, root)
+    assert rows_of_spark(spark.read.parquet(top)) == rows_of_spark(keywords.refresh_keywords(spark, d))
+    snap = jobs.index_from_adds_snapshot(spark, d, root, epoch=5)
+    assert rows_of_spark(storage.read_index_snapshot(spark, snap)) == rows_of_spark(feed.refresh_index_from_adds(spark, d))
