@@ -78,19 +78,21 @@ def and_hits(keys: DataFrame, pairs: DataFrame, term_df: DataFrame) -> DataFrame
     """
     qt = keys.where(F.col("n_terms") > 0).select("query", "n_terms", F.explode("terms").alias("term"))
     found = qt.join(term_df, "term")
+    # One row per query whose terms are all known: its rarest term, and the rest.
     plan = (found.groupBy("query", "n_terms")
-            .agg(F.count(F.lit(1)).alias("n_found"), F.min(F.struct("df", "term")).alias("_p"))
+            .agg(F.count(F.lit(1)).alias("n_found"), F.min(F.struct("df", "term")).alias("_p"),
+                 F.collect_list("term").alias("_all"))
             .where(F.col("n_found") == F.col("n_terms"))
-            .select("query", "n_terms", F.col("_p.term").alias("pivot")))
+            .select("query", F.col("_p.term").alias("pivot"),
+                    F.array_remove("_all", F.col("_p.term")).alias("others")))
     cand = (plan.join(pairs.withColumnRenamed("term", "pivot"), "pivot")
-            .select("query", "n_terms", "id"))
-    single = cand.where(F.col("n_terms") == 1).select("query", "id")
-    others = (found.join(plan.select("query", "pivot"), "query")
-              .where(F.col("term") != F.col("pivot")).select("query", "term"))
-    probes = cand.where(F.col("n_terms") > 1).join(others, "query")
+            .select("query", "id", "others"))
+    single = cand.where(F.size("others") == 0).select("query", "id")
+    probes = cand.where(F.size("others") > 0).select(
+        "query", "id", F.size("others").alias("_k"), F.explode("others").alias("term"))
     confirmed = (probes.join(pairs, ["term", "id"], "left_semi")
-                 .groupBy("query", "id", "n_terms").agg(F.count(F.lit(1)).alias("_n"))
-                 .where(F.col("_n") == F.col("n_terms") - 1).select("query", "id"))
+                 .groupBy("query", "id", "_k").agg(F.count(F.lit(1)).alias("_n"))
+                 .where(F.col("_n") == F.col("_k")).select("query", "id"))
     return single.unionByName(confirmed)
 
 
