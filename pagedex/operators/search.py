@@ -46,6 +46,10 @@ def invalid_queries(log: DataFrame) -> DataFrame:
 def query_keys(valid: DataFrame, analyze: bool = False) -> DataFrame:
     """Distinct query strings with their search terms: ``query, terms, n_terms``.
 
+    ``valid`` may hold repeated query ids (only distinct strings are kept), so
+    the valid rows of the raw log can be passed to start this branch without
+    waiting for the per-id de-duplication.
+
     Unanalyzed (the default), the terms are the distinct pieces of the query
     split on single spaces, so case, stop words, punctuation and empty pieces
     are kept and simply find nothing. With ``analyze=True`` the query is
@@ -174,9 +178,12 @@ def per_query_id(valid: DataFrame, by_query: DataFrame) -> DataFrame:
 def ranked_search(valid: DataFrame, pairs: DataFrame, term_df: DataFrame, arts: DataFrame,
                   limit: int | None = DEFAULT_LIMIT, analyze: bool = False,
                   extract_match: str = "title", n_sentences: int = DEFAULT_SENTENCES,
-                  base_url: str = DEFAULT_BASE_URL) -> DataFrame:
-    """Ranked batch search: ``query_id, rank, tier, id, title, extract, title_url, url``."""
-    keys = query_keys(valid, analyze=analyze)
+                  base_url: str = DEFAULT_BASE_URL, keys: DataFrame | None = None) -> DataFrame:
+    """Ranked batch search: ``query_id, rank, tier, id, title, extract, title_url, url``.
+
+    ``keys`` (from :func:`query_keys`) defaults to the distinct strings of ``valid``.
+    """
+    keys = keys if keys is not None else query_keys(valid, analyze=analyze)
     hits = and_hits(keys, pairs, term_df)
     if limit is not None:
         hits = lowest_hits(hits, limit).drop("rank")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pagedex.operators import index as IX
 from pagedex.operators import search as S
+from pagedex.functions.text import valid_query
 from pagedex.operators.snapshots import published_store
 from pagedex.plans.corpus import load_articles
 from pagedex.plans.sql_parts import (
@@ -21,6 +22,9 @@ class SearchContext:
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.log = tables.search_log(spark, data_dir)
         self.valid = S.valid_queries(self.log)
+        # Valid rows of the raw log: the distinct query strings do not need
+        # the per-id de-duplication first.
+        self.valid_rows = self.log.select("query").where(valid_query("query"))
         self.arts = load_articles(spark, data_dir)
         # One shuffle on (term, id), a key without hot values, feeds the term
         # statistics, the pivot join and the verification semi-join, so the
@@ -29,13 +33,14 @@ class SearchContext:
         self.term_df = S.term_df_from_pairs(self.pairs)
 
     def keys(self, analyze: bool = False) -> DataFrame:
-        return S.query_keys(self.valid, analyze=analyze)
+        return S.query_keys(self.valid_rows, analyze=analyze)
 
     def hits(self, analyze: bool = False) -> DataFrame:
         return S.and_hits(self.keys(analyze), self.pairs, self.term_df)
 
     def ranked(self, **kw) -> DataFrame:
-        return S.ranked_search(self.valid, self.pairs, self.term_df, self.arts, **kw)
+        keys = self.keys(kw.get("analyze", False))
+        return S.ranked_search(self.valid, self.pairs, self.term_df, self.arts, keys=keys, **kw)
 
 
 def query_terms(spark: SparkSession, data_dir: str) -> DataFrame:
