@@ -73,24 +73,33 @@ def term_df_from_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
 
 
-def and_hits(keys: DataFrame, pairs: DataFrame, term_df: DataFrame) -> DataFrame:
-    """``query, id`` for every page holding all terms of each query string.
+def _query_plans(keys: DataFrame, term_df: DataFrame) -> DataFrame:
+    """``query, pivot, others`` for query strings whose terms are all in the index.
 
-    ``keys``: ``query, terms, n_terms``; ``pairs``: distinct ``term, id``
-    postings; ``term_df``: ``term, df`` for the same index. A query with no
-    terms or with any unknown term has no hits.
+    The pivot is the query's rarest term; ``others`` are its remaining terms.
     """
     qt = keys.where(F.col("n_terms") > 0).select("query", "n_terms", F.explode("terms").alias("term"))
     found = qt.join(term_df, "term")
-    # One row per query whose terms are all known: its rarest term, and the rest.
-    plan = (found.groupBy("query", "n_terms")
+    return (found.groupBy("query", "n_terms")
             .agg(F.count(F.lit(1)).alias("n_found"), F.min(F.struct("df", "term")).alias("_p"),
                  F.collect_list("term").alias("_all"))
             .where(F.col("n_found") == F.col("n_terms"))
             .select("query", F.col("_p.term").alias("pivot"),
                     F.array_remove("_all", F.col("_p.term")).alias("others")))
-    cand = (plan.join(pairs.withColumnRenamed("term", "pivot"), "pivot")
+
+
+def _candidates(plans: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``query, id, others``: the pivot's postings of each query."""
+    return (plans.join(pairs.withColumnRenamed("term", "pivot"), "pivot")
             .select("query", "id", "others"))
+
+
+def _verified(cand: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Candidates holding every one of their ``others`` terms: ``query, id``.
+
+    Each (candidate, other term) becomes one probe row, checked by a semi-join
+    on ``(term, id)``, a key that spreads evenly whatever the term.
+    """
     single = cand.where(F.size("others") == 0).select("query", "id")
     probes = cand.where(F.size("others") > 0).select(
         "query", "id", F.size("others").alias("_k"), F.explode("others").alias("term"))
@@ -100,6 +109,51 @@ def and_hits(keys: DataFrame, pairs: DataFrame, term_df: DataFrame) -> DataFrame
     return single.unionByName(confirmed)
 
 
+def and_hits(keys: DataFrame, pairs: DataFrame, term_df: DataFrame) -> DataFrame:
+    """``query, id`` for every page holding all terms of each query string.
+
+    ``keys``: ``query, terms, n_terms``; ``pairs``: distinct ``term, id``
+    postings; ``term_df``: ``term, df`` for the same index. A query with no
+    terms or with any unknown term has no hits.
+    """
+    return _verified(_candidates(_query_plans(keys, term_df), pairs), pairs)
+
+
+def lowest_and_hits(keys: DataFrame, pairs: DataFrame, term_df: DataFrame,
+                    n: int = 20, first_pass: int = 8) -> DataFrame:
+    """``query, id, rank``: the ``n`` lowest hits of each query string, exactly.
+
+    Equal to ``lowest_hits(and_hits(...), n)``, with work bounded for queries
+    whose terms are all very common, at the price of a longer plan; use it
+    when common terms hold millions of ids. A query's candidates are its pivot term's postings, so its lowest
+    candidates are the lowest ids of that term. Pass one takes the
+    ``n * first_pass`` lowest ids of every pivot term once (each task keeps
+    at most that many per term before the shuffle) and verifies them for
+    each query. A query is finished when that yields ``n`` hits or when its
+    pivot has no more ids: its ``n`` lowest hits are then among them. Pass
+    two builds and verifies the remaining candidates of the unfinished
+    queries only. Queries whose terms are all common thus cost a bounded
+    number of probes instead of their whole posting lists.
+    """
+    from pagedex.operators.index import lowest_ids_per_term
+
+    plans = _query_plans(keys, term_df)
+    size = n * first_pass
+    pivots = plans.select(F.col("pivot").alias("term")).distinct()
+    heads = lowest_ids_per_term(pairs.join(pivots, "term", "left_semi"), size + 1)
+    first = plans.join(heads.withColumnRenamed("term", "pivot"), "pivot")
+    hits1 = _verified(first.where(F.col("pos") <= size).select("query", "id", "others"), pairs)
+    found1 = hits1.groupBy("query").agg(F.count(F.lit(1)).alias("_h"))
+    summary = (first.groupBy("query")
+               .agg(F.max("pos").alias("_m"), F.max(F.when(F.col("pos") == size, F.col("id"))).alias("_last"))
+               .join(found1, "query", "left"))
+    unfinished = (summary.where((F.col("_m") > size) & (F.coalesce(F.col("_h"), F.lit(0)) < n))
+                  .select("query", "_last"))
+    rest = (_candidates(plans.join(unfinished.select("query"), "query", "left_semi"), pairs)
+            .join(unfinished, "query").where(F.col("id") > F.col("_last")).drop("_last"))
+    return lowest_hits(hits1.unionByName(_verified(rest, pairs)), n)
+
+
 def lowest_hits(hits: DataFrame, n: int | None = DEFAULT_LIMIT, key: str = "query") -> DataFrame:
     """Rank hits per ``key`` by numeric id and keep the ``n`` lowest (all if ``None``)."""
     ranked = hits.withColumn("rank", F.row_number().over(Window.partitionBy(key).orderBy("id")).cast("long"))
@@ -178,15 +232,21 @@ def per_query_id(valid: DataFrame, by_query: DataFrame) -> DataFrame:
 def ranked_search(valid: DataFrame, pairs: DataFrame, term_df: DataFrame, arts: DataFrame,
                   limit: int | None = DEFAULT_LIMIT, analyze: bool = False,
                   extract_match: str = "title", n_sentences: int = DEFAULT_SENTENCES,
-                  base_url: str = DEFAULT_BASE_URL, keys: DataFrame | None = None) -> DataFrame:
+                  base_url: str = DEFAULT_BASE_URL, keys: DataFrame | None = None,
+                  first_pass: int | None = None) -> DataFrame:
     """Ranked batch search: ``query_id, rank, tier, id, title, extract, title_url, url``.
 
-    ``keys`` (from :func:`query_keys`) defaults to the distinct strings of ``valid``.
+    ``keys`` (from :func:`query_keys`) defaults to the distinct strings of
+    ``valid``. ``first_pass`` switches the cut to :func:`lowest_and_hits`,
+    worth its longer plan only when common terms hold millions of ids.
     """
     keys = keys if keys is not None else query_keys(valid, analyze=analyze)
-    hits = and_hits(keys, pairs, term_df)
-    if limit is not None:
-        hits = lowest_hits(hits, limit).drop("rank")
+    if limit is None:
+        hits = and_hits(keys, pairs, term_df)
+    elif first_pass:
+        hits = lowest_and_hits(keys, pairs, term_df, limit, first_pass).drop("rank")
+    else:
+        hits = lowest_hits(and_hits(keys, pairs, term_df), limit).drop("rank")
     ranked = rank_results(hydrate(hits, arts, n_sentences), extract_match, base_url, bucketed=limit is None)
     return per_query_id(valid, ranked).select(
         "query_id", "rank", "tier", "id", "title", "extract", "title_url", "url")

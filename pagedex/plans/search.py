@@ -57,7 +57,8 @@ def and_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_hits(spark: SparkSession, data_dir: str, n: int = S.DEFAULT_LIMIT) -> DataFrame:
     """``query_id, rank, id``: the ``n`` lowest hit ids of each valid query."""
     c = SearchContext(spark, data_dir)
-    return S.per_query_id(c.valid, S.lowest_hits(c.hits(), n)).select("query_id", "rank", "id")
+    hits = S.lowest_hits(S.and_hits(c.keys(), c.pairs, c.term_df), n)
+    return S.per_query_id(c.valid, hits).select("query_id", "rank", "id")
 
 
 def search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +88,7 @@ def live_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     extract is derived from the article text as in :func:`search`.
     """
     c = SearchContext(spark, data_dir)
-    hits = S.lowest_hits(c.hits(), S.DEFAULT_LIMIT)
+    hits = S.lowest_hits(S.and_hits(c.keys(), c.pairs, c.term_df), S.DEFAULT_LIMIT)
     return (S.per_query_id(c.valid, S.hydrate(hits, c.arts))
             .select("query_id", "id", "title", "extract"))
 
