@@ -23,6 +23,11 @@ DEFAULT_BASE_URL = "http://en.wikipedia.org/wiki/"
 # White space as both Java and RE2 regular expressions understand it.
 _WS = "[\\t\\n\\x0B\\f\\r ]"
 
+# Comments, <ref> elements (self-closed or paired) and innermost {{...}}
+# templates: one pass removes every one of them, leftmost first.
+MARKUP_TO_DROP = ("(?s)<!--.*?-->|<ref(" + _WS + "[^>]*)?/>|<ref(" + _WS + "[^>]*)?>.*?</ref>"
+                  "|\\{\\{[^{}]*\\}\\}")
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -101,10 +106,7 @@ def intro_extract(text: Column | str, n: int = 10) -> Column:
     """
     s = F.regexp_replace(_col(text), "(?s)(^|\\n)==.*", "")
     for _ in range(4):
-        s = F.regexp_replace(s, "(?s)<!--.*?-->", "")
-        s = F.regexp_replace(s, "(?s)<ref(" + _WS + "[^>]*)?/>", "")
-        s = F.regexp_replace(s, "(?s)<ref(" + _WS + "[^>]*)?>.*?</ref>", "")
-        s = F.regexp_replace(s, "\\{\\{[^{}]*\\}\\}", "")
+        s = F.regexp_replace(s, MARKUP_TO_DROP, "")
     s = F.regexp_replace(s, "\\[\\[(?:[^\\[\\]]*\\|)?([^\\[\\]|]*)\\]\\]", "$1")
     s = F.regexp_replace(s, "''+", "")
     s = F.regexp_replace(s, "<[^>]*>", "")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pytest
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import functions as F
 
 from pagedex.functions.stopwords import ENGLISH_STOP_WORDS
 from pagedex.functions.text import (
