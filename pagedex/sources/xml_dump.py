@@ -120,3 +120,17 @@ def read_dump_files(spark: SparkSession, path: str) -> DataFrame:
         F.when(F.col("value").contains("<page"), F.concat("value", F.lit("</page>")))
         .otherwise(F.col("value")).alias("xml"),
     )
+
+
+def read_xml_pages(spark: SparkSession, path: str) -> DataFrame:
+    """Page rows of XML dump files read by Spark's XML source, one row per ``<page>``.
+
+    Suited to many small files (each file is one split); for one large file
+    use :func:`read_dump_files` with :func:`parse_fragments`. Same columns as
+    :func:`parse_fragments` but ``chunk_id``, and the same declared schema.
+    """
+    pages = (spark.read.format("xml").option("rowTag", "page")
+             .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt_record")
+             .schema(PAGE_XML_SCHEMA).load(path))
+    ok = pages.where(F.col("_corrupt_record").isNull() & F.col("title").isNotNull())
+    return ok.select(*_typed(F.struct(*[F.col(c) for c in pages.columns])))

@@ -174,3 +174,31 @@ def test_approximate_term_counts_within_bounds(spark, folder):
         assert ranks, r
         lo, hi = (r["q"] - 0.01) * t, (r["q"] + 0.01) * t
         assert any(lo <= k <= hi for k in ranks) or (min(ranks) <= hi and max(ranks) >= lo), r
+
+
+# A made-up dump file for the test, with odd pages: repeated revisions, a
+# non-numeric id, missing and empty text.
+DUMP = """<mediawiki><siteinfo><sitename>x</sitename></siteinfo>
+<page><title>A</title><ns>0</ns><id>1</id><revision><id>91</id><timestamp>2024-01-01T00:00:00Z</timestamp><text xml:space="preserve">  a &amp; b </text></revision></page>
+<page><title>B</title><ns>0</ns><id>2</id><redirect title="A"/><revision><id>92</id><timestamp>2024-01-01T00:00:00Z</timestamp><text xml:space="preserve">#REDIRECT [[A]]</text></revision></page>
+<page><title>C</title><ns>0</ns><id>3</id><revision><id>93</id><timestamp>2024-01-01T00:00:00Z</timestamp><text xml:space="preserve"/></revision></page>
+<page><title>D</title><ns>0</ns><id>4</id><revision><id>94</id><timestamp>2024-01-01T00:00:00Z</timestamp><text>plain</text></revision></page>
+<page><title>E</title><ns>0</ns><id>x</id><revision><id>95</id><timestamp>2024-01-01T00:00:00Z</timestamp><text xml:space="preserve">bad id</text></revision></page>
+<page><title>F</title><ns>0</ns><id>6</id><revision><id>96</id><timestamp>2024-01-01T00:00:00Z</timestamp><text xml:space="preserve">old</text></revision><revision><id>97</id><timestamp>2024-01-02T00:00:00Z</timestamp><text xml:space="preserve">new</text></revision></page>
+<page><title>G</title><ns>0</ns><id>7</id></page>
+</mediawiki>
+"""
+
+
+def test_both_dump_readers_agree(spark, tmp_path):
+    from pagedex.sources.xml_dump import read_xml_pages
+
+    path = os.path.join(tmp_path, "pages.xml")
+    with open(path, "w") as f:
+        f.write(DUMP)
+    by_title = lambda r: r[1]
+    by_source = sorted((tuple(r) for r in read_xml_pages(spark, path).collect()), key=by_title)
+    by_text = sorted((tuple(r)[1:] for r in parse_fragments(read_dump_files(spark, path)).collect()), key=by_title)
+    assert by_source == by_text
+    assert [(r[0], r[6]) for r in by_source] == [
+        (1, "a & b"), (2, "#REDIRECT [[A]]"), (3, None), (4, "plain"), (None, "bad id"), (6, "new"), (7, None)]
