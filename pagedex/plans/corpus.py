@@ -107,9 +107,13 @@ INVERTED_INDEX_SQL = _BASE + "SELECT term, list_sort(list(id)) AS ids FROM pairs
 TERM_DOCUMENT_FREQUENCY_SQL = _BASE + """SELECT term, count(DISTINCT id)::BIGINT AS df, count(*)::BIGINT AS cf
 FROM (SELECT id, unnest(terms) AS term FROM doc_terms) GROUP BY term"""
 
-LONG_POSTING_LISTS_SQL = _BASE + """SELECT term, len(ids)::BIGINT AS df, (len(ids) - 10000)::BIGINT AS dropped,
-       ids[10000] AS max_kept_id
-FROM (SELECT term, list_sort(list(id)) AS ids FROM pairs GROUP BY term) WHERE len(ids) > 10000"""
+def long_posting_lists_sql(n: int = IX.SERVING_CAP) -> str:
+    return _BASE + f"""SELECT term, len(ids)::BIGINT AS df, (len(ids) - {n})::BIGINT AS dropped,
+       ids[{n}] AS max_kept_id
+FROM (SELECT term, list_sort(list(id)) AS ids FROM pairs GROUP BY term) WHERE len(ids) > {n}"""
+
+
+LONG_POSTING_LISTS_SQL = long_posting_lists_sql()
 
 KEYWORD_DOCUMENTS_SQL = _BASE + """SELECT id, len(terms)::BIGINT AS n_terms FROM doc_terms
 WHERE len(terms) > 0 AND terms[1] <> 'redirect'"""

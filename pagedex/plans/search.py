@@ -152,10 +152,11 @@ def lookup_query(spark: SparkSession, data_dir: str, q: str | None = None) -> Da
     return S.lookup(IX.posting_pairs(arts), arts, q)
 
 
-def search_published_index(spark: SparkSession, data_dir: str, n: int = S.DEFAULT_LIMIT) -> DataFrame:
+def search_published_index(spark: SparkSession, data_dir: str, n: int = S.DEFAULT_LIMIT,
+                           cap: int = IX.SERVING_CAP) -> DataFrame:
     """AND search against the capped serving store: ``query_id, rank, id``."""
     valid = S.valid_queries(tables.search_log(spark, data_dir))
-    store = published_store(tables.index_snapshots(spark, data_dir))
+    store = published_store(tables.index_snapshots(spark, data_dir), cap)
     pairs = IX.pairs_from_index(store)
     term_df = store.select("term", F.col("n_ids").alias("df"))
     hits = S.lowest_hits(S.and_hits(S.query_keys(valid), pairs, term_df), n)
@@ -238,9 +239,10 @@ SELECT v.query_id, v.query,
 FROM valid v LEFT JOIN unknown u USING (query_id)
 WHERE v.query_id NOT IN (SELECT query_id FROM hits)"""
 
-LOST_HITS_FROM_CAP_SQL = f"""WITH {_HITS},
+def lost_hits_from_cap_sql(n: int = IX.SERVING_CAP) -> str:
+    return f"""WITH {_HITS},
 capped AS (SELECT term, id FROM (
-  SELECT term, id, row_number() OVER (PARTITION BY term ORDER BY id) AS r FROM pairs) WHERE r <= 10000),
+  SELECT term, id, row_number() OVER (PARTITION BY term ORDER BY id) AS r FROM pairs) WHERE r <= {n}),
 capped_hits AS (
   SELECT q.query_id, p.id FROM qt q JOIN capped p USING (term)
   GROUP BY q.query_id, p.id, q.n_terms HAVING count(*) = q.n_terms),
@@ -252,6 +254,9 @@ SELECT f.query_id, f.n_full::BIGINT AS n_full, coalesce(c.n_capped, 0)::BIGINT A
 FROM full_n f LEFT JOIN capped_n c USING (query_id) LEFT JOIN lost l USING (query_id)
 WHERE f.n_full > coalesce(c.n_capped, 0)"""
 
+
+LOST_HITS_FROM_CAP_SQL = lost_hits_from_cap_sql()
+
 POPULAR_QUERIES_SQL = """WITH per_id AS (SELECT DISTINCT query_id, query, session_id FROM search_log WHERE query IS NOT NULL),
 counts AS (SELECT query, count(DISTINCT query_id)::BIGINT AS n_queries, count(DISTINCT session_id)::BIGINT AS n_sessions
            FROM per_id GROUP BY query)
@@ -267,12 +272,16 @@ hits AS (SELECT p.id FROM qt JOIN pairs p USING (term) GROUP BY p.id, qt.n_terms
 SELECT row_number() OVER (ORDER BY h.id)::BIGINT AS rank, h.id, a.title
 FROM (SELECT id FROM hits ORDER BY id LIMIT 20) h JOIN articles a USING (id)"""
 
-SEARCH_PUBLISHED_INDEX_SQL = f"""WITH {VALID},
+def search_published_index_sql(cap: int = IX.SERVING_CAP) -> str:
+    return f"""WITH {VALID},
 {QUERY_PIECES},
-store AS (SELECT DISTINCT term, unnest(list_slice(list_sort(ids), 1, 10000)) AS id FROM index_snapshots),
+store AS (SELECT DISTINCT term, unnest(list_slice(list_sort(ids), 1, {cap})) AS id FROM index_snapshots),
 hits AS (
   SELECT q.query_id, s.id FROM qt q JOIN store s USING (term)
   GROUP BY q.query_id, s.id, q.n_terms HAVING count(*) = q.n_terms)
 SELECT query_id, rank, id FROM (
   SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY id)::BIGINT AS rank, id FROM hits)
 WHERE rank <= 20"""
+
+
+SEARCH_PUBLISHED_INDEX_SQL = search_published_index_sql()

@@ -64,14 +64,22 @@ def purge_list(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL (DuckDB) for the queries above, used by the tests.
 _LATEST = "latest_snap AS (SELECT * FROM index_snapshots WHERE snapshot_id = (SELECT max(snapshot_id) FROM index_snapshots))"
 
-PUBLISHED_STORE_SQL = """WITH capped AS (
-  SELECT term, unnest(list_slice(list_sort(ids), 1, 10000)) AS id FROM index_snapshots)
+def published_store_sql(n: int = IX.SERVING_CAP) -> str:
+    return f"""WITH capped AS (
+  SELECT term, unnest(list_slice(list_sort(ids), 1, {n})) AS id FROM index_snapshots)
 SELECT term, list_sort(list(DISTINCT id)) AS ids, count(DISTINCT id)::BIGINT AS n_ids FROM capped GROUP BY term"""
 
-CAPPED_ROWS_SQL = f"""WITH {_LATEST}
-SELECT shard, term, list_slice(list_sort(ids), 1, 10000) AS ids, greatest(len(ids) - 10000, 0)::BIGINT AS n_dropped
+
+def capped_rows_sql(n: int = IX.SERVING_CAP) -> str:
+    return f"""WITH {_LATEST}
+SELECT shard, term, list_slice(list_sort(ids), 1, {n}) AS ids, greatest(len(ids) - {n}, 0)::BIGINT AS n_dropped
 FROM latest_snap"""
 
+
+PUBLISHED_STORE_SQL = published_store_sql()
+
+CAPPED_ROWS_SQL = capped_rows_sql()
+
 MERGED_SNAPSHOTS_SQL = """WITH p AS (SELECT term, snapshot_id, unnest(ids) AS id FROM index_snapshots)
 SELECT term, list_sort(list(DISTINCT id)) AS ids, count(DISTINCT snapshot_id)::BIGINT AS n_snapshots
 FROM p GROUP BY term"""
