@@ -297,6 +297,19 @@ def lost_hits_from_cap(keys: DataFrame, hits: DataFrame, limits: DataFrame) -> D
     return agg.where(F.col("n_full") > F.col("n_capped"))
 
 
+def query_term_stats(valid: DataFrame, term_df: DataFrame) -> DataFrame:
+    """``term, n_queries, df`` for every distinct piece of the valid logged queries.
+
+    ``n_queries`` counts the query ids using the piece; ``df`` is its
+    document frequency in the index, null when no article holds it.
+    Aggregating by piece combines per task, so the hot query's pieces do not
+    gather in one task.
+    """
+    pieces = valid.select("query_id", F.explode(query_pieces("query")).alias("term"))
+    uses = pieces.groupBy("term").agg(F.count(F.lit(1)).cast("long").alias("n_queries"))
+    return uses.join(term_df, "term", "left").select("term", "n_queries", F.col("df").cast("long").alias("df"))
+
+
 def popular_queries(log: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` most frequent non-null query strings: ``rank, query, n_queries, n_sessions``.
 

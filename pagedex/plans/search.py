@@ -127,6 +127,12 @@ def lost_hits_from_cap(spark: SparkSession, data_dir: str, n: int = IX.SERVING_C
     return S.per_query_id(c.valid, lost).select("query_id", "n_full", "n_capped", "first_lost_id")
 
 
+def query_term_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each typed piece is used, and how many articles hold it: ``term, n_queries, df``."""
+    c = SearchContext(spark, data_dir)
+    return S.query_term_stats(c.valid, c.term_df)
+
+
 def popular_queries(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` most frequent query strings of the log."""
     return S.popular_queries(tables.search_log(spark, data_dir), k)
@@ -257,6 +263,13 @@ WHERE f.n_full > coalesce(c.n_capped, 0)"""
 
 LOST_HITS_FROM_CAP_SQL = lost_hits_from_cap_sql()
 
+QUERY_TERM_STATS_SQL = f"""WITH {_CORPUS},
+{VALID},
+{QUERY_PIECES},
+df AS (SELECT term, count(*) AS df FROM pairs GROUP BY term)
+SELECT term, count(*)::BIGINT AS n_queries, any_value(df.df)::BIGINT AS df
+FROM qt LEFT JOIN df USING (term) GROUP BY term"""
+
 POPULAR_QUERIES_SQL = """WITH per_id AS (SELECT DISTINCT query_id, query, session_id FROM search_log WHERE query IS NOT NULL),
 counts AS (SELECT query, count(DISTINCT query_id)::BIGINT AS n_queries, count(DISTINCT session_id)::BIGINT AS n_sessions
            FROM per_id GROUP BY query)

@@ -20,7 +20,7 @@ QUERIES = [
     keywords.top_terms_nested, keywords.refresh_keywords, search.query_terms, search.and_search,
     search.first_hits, search.search, search.search_analyzed, search.search_all_hits,
     search.search_published_index, search.lost_hits_from_cap, search.zero_hit_queries,
-    search.query_hit_counts, search.popular_queries, serving.publish_index, serving.cap_postings,
+    search.query_hit_counts, search.popular_queries, search.query_term_stats, serving.publish_index, serving.cap_postings,
     serving.merge_indexes, serving.snapshot_diff, serving.snapshot_stats, serving.stale_postings,
     serving.publish_index_to_table, serving.purge_list, feed.dedupe_revisions, feed.late_revisions,
     feed.apply_revision_feed, feed.refresh_index, feed.split_camel_case, feed.ingest_xml_dump,
