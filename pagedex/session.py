@@ -28,6 +28,9 @@ def get_session(app_name: str = "pagedex", master: str | None = None, conf: dict
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``."""
-    d = spark.sparkContext.getCheckpointDir()
-    return d or spark.conf.get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder: ``spark.checkpoint.dir`` if set, else the context's.
+
+    The configured folder comes first because it is the same for every run;
+    the context's folder has a per-application subfolder.
+    """
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
