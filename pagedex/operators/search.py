@@ -24,6 +24,7 @@ from pagedex.functions.text import (
     DEFAULT_BASE_URL, document_terms, intro_extract, query_pieces, result_url,
     title_slug, valid_query, word_overlap,
 )
+from pagedex.operators.index import lowest_ids_per_term
 
 DEFAULT_LIMIT = 20
 DEFAULT_SENTENCES = 10
@@ -125,8 +126,9 @@ def lowest_and_hits(keys: DataFrame, pairs: DataFrame, term_df: DataFrame,
 
     Equal to ``lowest_hits(and_hits(...), n)``, with work bounded for queries
     whose terms are all very common, at the price of a longer plan; use it
-    when common terms hold millions of ids. A query's candidates are its pivot term's postings, so its lowest
-    candidates are the lowest ids of that term. Pass one takes the
+    when common terms hold millions of ids. A query's candidates are its
+    pivot term's postings, so its lowest candidates are the lowest ids of
+    that term. Pass one takes the
     ``n * first_pass`` lowest ids of every pivot term once (each task keeps
     at most that many per term before the shuffle) and verifies them for
     each query. A query is finished when that yields ``n`` hits or when its
@@ -135,8 +137,6 @@ def lowest_and_hits(keys: DataFrame, pairs: DataFrame, term_df: DataFrame,
     queries only. Queries whose terms are all common thus cost a bounded
     number of probes instead of their whole posting lists.
     """
-    from pagedex.operators.index import lowest_ids_per_term
-
     plans = _query_plans(keys, term_df)
     size = n * first_pass
     pivots = plans.select(F.col("pivot").alias("term")).distinct()
