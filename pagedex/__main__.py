@@ -2,6 +2,7 @@
 
     python -m pagedex build-index --data /tables --out /warehouse
     python -m pagedex query search --data /tables --out /warehouse
+    python -m pagedex query stream_refresh_index --data /tables --out /warehouse
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import inspect
 from pagedex.plans import corpus, estimates, feed, jobs, keywords, search, serving
 from pagedex.session import get_session
 from pagedex.sources import storage
+from pagedex.streaming import jobs as streams
 
 JOBS = {
     "build-index": jobs.build_index_snapshot,
@@ -32,7 +34,7 @@ JOBS = {
     "stale-postings": jobs.stale_postings_table,
 }
 
-QUERY_MODULES = (corpus, keywords, search, serving, feed, estimates)
+QUERY_MODULES = (corpus, keywords, search, serving, feed, estimates, streams)
 
 
 def query_function(name: str):
