@@ -148,3 +148,12 @@ def test_refreshed_keywords_and_adds_index_are_stored(spark):
     assert rows_of_spark(spark.read.parquet(top)) == rows_of_spark(keywords.refresh_keywords(spark, d))
     snap = jobs.index_from_adds_snapshot(spark, d, root, epoch=5)
     assert rows_of_spark(storage.read_index_snapshot(spark, snap)) == rows_of_spark(feed.refresh_index_from_adds(spark, d))
+
+
+def test_unmarked_directories_are_not_listed(spark):
+    root = tempfile.mkdtemp(prefix="pagedex-snap-")
+    # A directory with data but without the commit marker, as a copy cut short would leave.
+    spark.range(3).write.parquet(os.path.join(root, "1700000001_wiki_index"))
+    assert storage.list_snapshots(spark, root) == []
+    jobs.build_index_snapshot(spark, data_dir("sf0.001"), root, epoch=1700000002)
+    assert [e for e, _ in storage.list_snapshots(spark, root)] == [1700000002]
