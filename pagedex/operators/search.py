@@ -90,9 +90,14 @@ def _query_plans(keys: DataFrame, term_df: DataFrame) -> DataFrame:
 
 
 def _candidates(plans: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``query, id, others``: the pivot's postings of each query."""
-    return (plans.join(pairs.withColumnRenamed("term", "pivot"), "pivot")
-            .select("query", "id", "others"))
+    """``query, id, others``: the pivot's postings of each query.
+
+    The postings are first cut to the pivot terms, a query's rarest terms,
+    so only their (short) lists move to meet the queries, not the whole index.
+    """
+    pivots = plans.select(F.col("pivot").alias("term")).distinct()
+    pivot_postings = pairs.join(pivots, "term", "left_semi").withColumnRenamed("term", "pivot")
+    return plans.join(pivot_postings, "pivot").select("query", "id", "others")
 
 
 def _verified(cand: DataFrame, pairs: DataFrame) -> DataFrame:
