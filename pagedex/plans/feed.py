@@ -62,8 +62,11 @@ def refresh_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     events = _events(spark, data_dir)
     changed = events.select(F.col("page_id").alias("id")).distinct()
-    current = R.apply_events(_dump_articles(spark, data_dir), events, with_deleted_before=False)
-    old = IX.posting_pairs(_dump_articles(spark, data_dir))
+    dump = _dump_articles(spark, data_dir)
+    current = R.apply_events(dump, events, with_deleted_before=False)
+    # Unchanged pages keep their postings; changed ones are dropped before
+    # tokenizing, so their old text is never tokenized.
+    old = IX.posting_pairs(dump.join(changed, "id", "left_anti"))
     return IX.inverted_index(refresh_pairs(old, current, changed))
 
 
