@@ -94,3 +94,16 @@ def test_zero_scores_are_kept(spark):
     model = KeywordModel(A.articles(spark.createDataFrame(rows, WIKI_PAGES)))
     top = sorted((r["id"], r["term"], r["score"]) for r in model.top_terms().collect())
     assert top == [(1, "xx", 0.0), (1, "yy", 0.287682), (2, "xx", 0.0), (2, "yy", 0.287682), (3, "xx", 0.0)]
+
+
+def test_any_table_of_text_can_be_searched(spark):
+    from tests.conftest import data_dir
+
+    docs = spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet")
+    arts = docs.select(docs["doc_id"].alias("id"), docs["text"]).where("text is not null")
+    pairs = IX.posting_pairs(arts)
+    valid = spark.createDataFrame([(1, "er tion ing")], "query_id long, query string")
+    hits = S.and_hits(S.query_keys(valid), pairs, S.term_df_from_pairs(pairs))
+    ids = sorted(r["id"] for r in hits.collect())
+    assert len(ids) == 33
+    assert ids[:20] == [1, 8, 36, 37, 38, 40, 43, 44, 49, 51, 58, 67, 70, 73, 76, 78, 81, 82, 84, 89]
