@@ -107,3 +107,17 @@ def test_any_table_of_text_can_be_searched(spark):
     ids = sorted(r["id"] for r in hits.collect())
     assert len(ids) == 33
     assert ids[:20] == [1, 8, 36, 37, 38, 40, 43, 44, 49, 51, 58, 67, 70, 73, 76, 78, 81, 82, 84, 89]
+
+
+def test_index_sizes_of_a_text_table(spark):
+    from pyspark.sql import functions as F
+
+    from tests.conftest import data_dir
+
+    docs = spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet")
+    arts = docs.select(docs["doc_id"].alias("id"), docs["text"]).where("text is not null")
+    pairs = IX.posting_pairs(arts)
+    df = S.term_df_from_pairs(pairs)
+    r = df.agg(F.count("*").alias("terms"), F.sum("df").alias("pairs"), F.max("df").alias("longest"),
+               F.sum((F.col("df") >= 2).cast("int")).alias("df2")).first()
+    assert (r["terms"], r["df2"], r["pairs"], r["longest"]) == (18974, 6871, 44344, 126)
