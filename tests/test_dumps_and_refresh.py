@@ -202,3 +202,23 @@ def test_both_dump_readers_agree(spark, tmp_path):
     assert by_source == by_text
     assert [(r[0], r[6]) for r in by_source] == [
         (1, "a & b"), (2, "#REDIRECT [[A]]"), (3, None), (4, "plain"), (None, "bad id"), (6, "new"), (7, None)]
+
+
+def test_pages_written_as_xml_read_back_identically(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from pagedex.sources.xml_dump import read_xml_pages
+
+    arts = corpus.load_articles(spark, data_dir("sf0.01"))
+    page = arts.select(
+        F.col("id").cast("string").alias("id"), "title", F.col("ns").cast("string").alias("ns"),
+        F.array(F.struct(F.col("rev_id").cast("string").alias("id"),
+                         F.date_format("rev_ts", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("timestamp"),
+                         F.struct(F.col("text").alias("_VALUE")).alias("text"))).alias("revision"))
+    path = os.path.join(tmp_path, "dump")
+    page.write.format("xml").option("rootTag", "mediawiki").option("rowTag", "page").save(path)
+    expected = {(r["id"], r["title"], r["rev_id"], (r["text"].strip(" \t\n\r") or None))
+                for r in arts.collect()}
+    for got_df in (read_xml_pages(spark, path), parse_fragments(read_dump_files(spark, path))):
+        got = {(r["id"], r["title"], r["rev_id"], r["text"]) for r in got_df.collect()}
+        assert got == expected
