@@ -80,6 +80,22 @@ def extract_keywords_small_vocab(spark: SparkSession, data_dir: str, vocab_size:
     return keyword_model(spark, data_dir, vocab_size=vocab_size).top_terms()
 
 
+def keyword_drift(spark: SparkSession, data_dir: str, k: int = K.DEFAULT_TOP_K) -> DataFrame:
+    """How the change feed moves each article's top terms: ``id, term, old_rank, new_rank``.
+
+    For articles that are keyword documents both in the dump and after the
+    feed, one row per term in either top ``k`` whose rank differs; a term
+    that entered or left the top ``k`` has a null rank on that side.
+    """
+    old = keyword_model(spark, data_dir).top_terms(k).select("id", "term", F.col("rank").alias("old_rank"))
+    new = (KeywordModel(current_feed_articles(spark, data_dir)).top_terms(k)
+           .select("id", "term", F.col("rank").alias("new_rank")))
+    both_ids = old.select("id").distinct().join(new.select("id").distinct(), "id")
+    return (old.join(new, ["id", "term"], "full").join(both_ids, "id", "left_semi")
+            .where(~F.col("old_rank").eqNullSafe(F.col("new_rank")))
+            .select("id", "term", "old_rank", "new_rank"))
+
+
 def refresh_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top terms recomputed on the articles after the change feed is applied."""
     return KeywordModel(current_feed_articles(spark, data_dir)).top_terms()
@@ -103,5 +119,14 @@ TOP_TERMS_NESTED_SQL = _KW + """SELECT d.id, coalesce(t.top_terms, []) AS top_te
 TOP_TERMS_SMALL_VOCAB_SQL = (f"WITH {ARTICLES},\n{keyword_ctes(vocab_size=1000)}\n"
                              "SELECT id, rank::BIGINT AS rank, term, round(score, 6) AS score FROM ranked WHERE rank <= 100")
 
+KEYWORD_DRIFT_SQL = (f"WITH {ARTICLES},\n{EVENTS},\n{FEED_APPLIED},\n{keyword_ctes()},\n"
+                     f"{keyword_ctes('applied', prefix='new_')}\n"
+                     """SELECT coalesce(o.id, n.id) AS id, coalesce(o.term, n.term) AS term,
+       o.rank::BIGINT AS old_rank, n.rank::BIGINT AS new_rank
+FROM (SELECT * FROM ranked WHERE rank <= 100) o
+FULL JOIN (SELECT * FROM new_ranked WHERE rank <= 100) n ON o.id = n.id AND o.term = n.term
+WHERE coalesce(o.id, n.id) IN (SELECT id FROM ranked) AND coalesce(o.id, n.id) IN (SELECT id FROM new_ranked)
+  AND o.rank IS DISTINCT FROM n.rank""")
+
 REFRESHED_TOP_TERMS_SQL = (f"WITH {ARTICLES},\n{EVENTS},\n{FEED_APPLIED},\n{keyword_ctes('applied')}\n"
                            "SELECT id, rank::BIGINT AS rank, term, round(score, 6) AS score FROM ranked WHERE rank <= 100")

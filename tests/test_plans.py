@@ -17,7 +17,7 @@ QUERIES = [
     corpus.long_posting_lists, corpus.drop_redirects, corpus.article_extracts, corpus.result_links,
     corpus.latest_page_versions, corpus.page_quality_report, corpus.redirect_targets,
     keywords.vocabulary, keywords.term_frequencies, keywords.tfidf_scores, keywords.extract_keywords,
-    keywords.top_terms_nested, keywords.refresh_keywords, search.query_terms, search.and_search,
+    keywords.top_terms_nested, keywords.refresh_keywords, keywords.keyword_drift, search.query_terms, search.and_search,
     search.first_hits, search.search, search.search_analyzed, search.search_all_hits,
     search.search_published_index, search.lost_hits_from_cap, search.zero_hit_queries,
     search.query_hit_counts, search.popular_queries, search.query_term_stats, serving.publish_index, serving.cap_postings,

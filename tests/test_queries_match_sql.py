@@ -33,6 +33,7 @@ CASES = {
     "top_terms_nested": (keywords.top_terms_nested, keywords.TOP_TERMS_NESTED_SQL),
     "extract_keywords_small_vocab": (keywords.extract_keywords_small_vocab, keywords.TOP_TERMS_SMALL_VOCAB_SQL),
     "refresh_keywords": (keywords.refresh_keywords, keywords.REFRESHED_TOP_TERMS_SQL),
+    "keyword_drift": (keywords.keyword_drift, keywords.KEYWORD_DRIFT_SQL),
     "query_terms": (search.query_terms, search.QUERY_TERMS_SQL),
     "and_search": (search.and_search, search.AND_SEARCH_SQL),
     "first_hits": (search.first_hits, search.FIRST_HITS_SQL),
