@@ -157,3 +157,22 @@ def test_unmarked_directories_are_not_listed(spark):
     assert storage.list_snapshots(spark, root) == []
     jobs.build_index_snapshot(spark, data_dir("sf0.001"), root, epoch=1700000002)
     assert [e for e, _ in storage.list_snapshots(spark, root)] == [1700000002]
+
+
+def test_command_line_runs_jobs_and_queries(spark, capsys):
+    from pagedex.__main__ import main
+
+    root = tempfile.mkdtemp(prefix="pagedex-cli-")
+    main(["build-index", "--data", data_dir("sf0.001"), "--out", root, "--epoch", "1700000003"])
+    main(["query", "popular_queries", "--data", data_dir("sf0.001"), "--out", root])
+    printed = capsys.readouterr().out.split()
+    assert printed[0].endswith("1700000003_wiki_index") and printed[1].endswith("popular_queries/v=0")
+    assert spark.read.parquet(printed[1]).count() == popular_query_count(spark)
+    with pytest.raises(SystemExit):
+        main(["no-such-job", "--data", data_dir("sf0.001"), "--out", root])
+
+
+def popular_query_count(spark):
+    from pagedex.plans import search
+
+    return search.popular_queries(spark, data_dir("sf0.001")).count()
