@@ -86,3 +86,14 @@ def test_snapshot_scan_is_pruned_to_needed_columns(spark):
     assert "ReadSchema: struct<snapshot_id:bigint,shard:int,term:string,ids:array<bigint>>" in s
     s = plan_text(feed.split_camel_case(spark, data_dir("sf0.01")))
     assert "ReadSchema: struct<user_name:string>" in s
+
+
+def test_late_arrivals_never_sort_a_whole_page_in_one_window(spark):
+    import re
+
+    s = plan_text(feed.late_revisions(spark, data_dir("sf0.01")))
+    specs = re.findall(r"windowspecdefinition\(([^)]*)\)", s)
+    # The per-event window is partitioned by page and time bucket; only the
+    # per-bucket minima (one row per bucket) are windowed by page alone.
+    assert any(re.match(r"page_id#\d+L?, _b#\d+L?,", spec) for spec in specs)
+    assert re.search(r"HashAggregate\(keys=\[page_id#\d+L?, _b#\d+L?\]", s)
