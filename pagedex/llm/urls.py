@@ -21,6 +21,8 @@ ALLOW, BLOCK = "allow", "block"
 #: Host, path prefix and verdict.
 RULES = (("net", "/", BLOCK), ("example.net", "/en/", ALLOW), ("example.com", "/de/", BLOCK), ("org", "/fr/", ALLOW))
 
+#: Without a rule, only clear evidence blocks an address.
+BLOCK_SCORE = 0.7
 SIZES = (3, 4, 5)
 WEIGHTS = 1 << 16
 
@@ -33,7 +35,7 @@ UNWANTED = (
     "free-download-crack.example/keygen", "warez-torrents.example/cracked", "serial-keygen.example/full", "replica-watches.example/cheap", "payday-loans-fast.example/apply",
     "crypto-doubler.example/invest", "win-free-iphone.example/claim", "click-here-now.example/offer", "make-money-fast.example/earn", "weight-loss-miracle.example/buy-now",
     "ads-server.example/banner", "click-tracker.example/ads", "m.track-ads.example/pixel", "adult-chat.example/x", "www.adserver-track.example/count",
-    "casino-wins.example/roulette", "free-betting.example/stakes", "sports-bets-free.example/live", "the-casino.example/table", "cheap-pillstore.example/pharma",
+    "casino-wins.example/roulette", "free-betting.example/stakes", "sports-bets-free.example/live", "casino-tables.example/deal", "cheap-pillstore.example/pharma",
 )
 #: Made-up addresses of ordinary sites.
 ORDINARY = (
@@ -113,7 +115,7 @@ def judge_urls(pages: DataFrame, weights: np.ndarray, key: str = "page_id", url:
 
     The longest fitting rule decides. Without one, an address is blocked when
     the model finds it unwanted with a ``score`` (null for addresses without
-    host and path, which are allowed) of at least one half.
+    host and path, which are allowed) of at least :data:`BLOCK_SCORE`.
     """
     shared = pages.sparkSession.sparkContext.broadcast(weights)
     host, path = host_and_path(F.col(url))
@@ -126,7 +128,7 @@ def judge_urls(pages: DataFrame, weights: np.ndarray, key: str = "page_id", url:
     rule = matching_rule(F.col("page.host"), F.col("page.path"), rules)
     return scored.withColumn("rule", rule).select(
         F.col("page.key").alias(key), "page.host", "page.path", F.col("rule.rule").alias("rule"),
-        F.coalesce("rule.verdict", F.when(F.col("score") >= 0.5, BLOCK).otherwise(ALLOW)).alias("verdict"), "score",
+        F.coalesce("rule.verdict", F.when(F.col("score") >= BLOCK_SCORE, BLOCK).otherwise(ALLOW)).alias("verdict"), "score",
     )
 
 
