@@ -95,6 +95,18 @@ class Words:
     def text(self, word: int) -> bytes:
         return self.data[self.starts[word] : self.ends[word]].tobytes()
 
+    def joined(self, keep: np.ndarray) -> pa.Array:
+        """The words of each text that ``keep`` marks, with one space between them."""
+        rows = self.rows()[keep]
+        starts, ends = self.starts[keep], self.ends[keep]
+        follows = np.concatenate((rows[1:] == rows[:-1], [False]))[: len(rows)]  # a byte that is in no word follows such a word
+        chosen = covered(len(self.data), starts, ends + follows)
+        data = self.data.copy()
+        data[ends[follows]] = 32
+        sizes = per_row(chosen, self.offsets)
+        offsets = np.concatenate(([0], np.cumsum(sizes)))
+        return pa.LargeStringArray.from_buffers(len(sizes), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[chosen])).cast(pa.string())
+
     def byte_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hashes of the bytes ``data[starts[i]:ends[i]]``."""
         return _span_hashes(_BYTE_VALUES[self.data], starts, ends, _byte_powers)
@@ -172,6 +184,26 @@ def per_row(flags: np.ndarray, first: np.ndarray) -> np.ndarray:
     return sums[first[1:]] - sums[first[:-1]]
 
 
+def groups(batches, key: str):
+    """Split Arrow batches that are sorted by ``key`` into one batch per value, also where a value spans several."""
+    rest: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch.column(key).to_numpy(zero_copy_only=False)
+        edges = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
+        if rest and rest[0].column(key)[0].as_py() != keys[0]:
+            yield pa.concat_batches(rest)
+            rest = []
+        for a, b in zip(edges[:-1], edges[1:], strict=True):
+            if rest and a:
+                yield pa.concat_batches(rest)
+                rest = []
+            rest.append(batch.slice(a, b - a))
+    if rest:
+        yield pa.concat_batches(rest)
+
+
 def blocks(batches, column: str = "text", size: int = BLOCK_BYTES):
     """Cut Arrow batches into slices with about ``size`` bytes of text, at least a row each."""
     for batch in batches:

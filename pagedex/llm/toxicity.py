@@ -19,14 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagedex.llm.frames import in_fold, measure_texts, read
-from pagedex.llm.tokens import NOT_ALPHANUMERIC, per_row, split_words
+from pagedex.llm.tokens import NOT_ALPHANUMERIC, blocks, per_row, split_words
 
 STEM_LETTERS = 5
 DISCOUNT = 0.75
 #: Log-likelihood ratios up to this (in nats) also arise between two samples of ordinary text.
 MARGIN = 2.0
 #: Labelled documents that the models are fitted on, for each class.
-SAMPLE_ROWS = 3000
+SAMPLE_ROWS = 2000
 THRESHOLD = 0.7
 
 
@@ -65,11 +65,16 @@ def _scale(evidence: np.ndarray) -> np.ndarray:
     return np.log(evidence + 1e-3) - np.log(1e-3)
 
 
+def _parts(texts: pa.Array) -> list[pa.Array]:
+    return [block.column(0) for block in blocks([pa.RecordBatch.from_arrays([texts], names=["text"])])]
+
+
 def _count(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
-    words, found = stems(texts)
-    labels = toxic[words.rows()]
+    parts = [(words.hashes, found, words.counts) for words, found in map(stems, _parts(texts))]
+    whole, found, counts = (np.concatenate([np.zeros(0, kind), *(p[k] for p in parts)]) for k, kind in enumerate((np.uint64, np.uint64, np.int64)))
+    labels = np.repeat(toxic, counts)
     known, codes = np.unique(found, return_inverse=True)
-    distinct = np.unique(words.hashes, return_index=True)[1]
+    distinct = np.unique(whole, return_index=True)[1]
     shared = np.bincount(codes[distinct], minlength=len(known)) / max(len(distinct), 1)
     chances = []
     for label in (False, True):
@@ -81,19 +86,21 @@ def _count(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
 
 
 def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
-    """Count the models on three quarters of the texts and calibrate scores on the rest.
+    """Count the models on all texts and calibrate scores on a quarter that a first count leaves out.
 
-    Without texts of both classes, every score is the share of toxic texts.
+    Both classes weigh the same in the calibration, however rare toxic texts are.
     """
     rest = np.arange(len(toxic)) % 4 == 3
     model = _count(texts.filter(pa.array(~rest)), toxic[~rest])
-    x, y = _scale(model.measure(texts.filter(pa.array(rest)))), toxic[rest].astype(float)
+    x, y = _scale(np.concatenate([np.zeros(0), *map(model.measure, _parts(texts.filter(pa.array(rest))))])), toxic[rest].astype(float)
     design = np.stack([x, np.ones(len(x))], 1)
+    share = np.where(y > 0, 0.5 / max(y.sum(), 1), 0.5 / max((1 - y).sum(), 1)) * len(y)
     weights = np.zeros(2)
     for _ in range(50):  # Newton steps; the small penalty keeps separable classes finite
         p = 1 / (1 + np.exp(-np.clip(design @ weights, -40, 40)))
-        slope = design.T @ (y - p) - 0.05 * weights
-        weights = weights + np.linalg.solve((design * (p * (1 - p))[:, None]).T @ design + 0.05 * np.eye(2), slope)
+        slope = design.T @ (share * (y - p)) - 0.05 * weights
+        weights = weights + np.linalg.solve((design * (share * p * (1 - p))[:, None]).T @ design + 0.05 * np.eye(2), slope)
+    model = _count(texts, toxic)
     model.slope, model.base = float(weights[0]), float(weights[1])
     return model
 
