@@ -1,6 +1,8 @@
 """Command line: run a stored job, or write any query's result as a table.
 
     python -m pagedex build-index --data /tables --out /warehouse
+    python -m pagedex index-dump --data /dumps/pages.xml --out /warehouse
+    python -m pagedex load-index --data /warehouse/1700000000_wiki_index --out redis-host
     python -m pagedex query search --data /tables --out /warehouse
     python -m pagedex query stream_refresh_index --data /tables --out /warehouse
 """
@@ -13,10 +15,12 @@ import inspect
 from pagedex.plans import corpus, estimates, feed, jobs, keywords, search, serving
 from pagedex.session import get_session
 from pagedex.sources import storage
+from pagedex.sources.kv_store import redis_factory
 from pagedex.streaming import jobs as streams
 
 JOBS = {
     "build-index": jobs.build_index_snapshot,
+    "index-dump": jobs.index_dump_files,
     "posting-pairs": jobs.posting_pairs_table,
     "keywords": jobs.keyword_tables,
     "refreshed-keywords": jobs.refreshed_keyword_tables,
@@ -49,12 +53,15 @@ def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(prog="pagedex")
     p.add_argument("job", help="a job name, or 'query'")
     p.add_argument("name", nargs="?", help="query name when job is 'query'")
-    p.add_argument("--data", required=True, help="folder holding the input tables")
-    p.add_argument("--out", required=True, help="output root (a shared folder)")
+    p.add_argument("--data", required=True, help="folder of the input tables, dump files or stored index")
+    p.add_argument("--out", required=True, help="output root (a shared folder), or the store's host for load-index")
     p.add_argument("--epoch", type=int, default=None, help="snapshot time, epoch seconds")
     p.add_argument("--master", default=None)
     a = p.parse_args(argv)
     spark = get_session(master=a.master)
+    if a.job == "load-index":
+        jobs.load_stored_index(spark, a.data, redis_factory(a.out))
+        return
     if a.job == "query":
         df = query_function(a.name)(spark, a.data)
         print(storage.commit_table_version(df, a.out, a.name))

@@ -106,9 +106,6 @@ def page_quality_report(pages: DataFrame) -> DataFrame:
     text = F.col("revision.text._VALUE")
     flagged = pages.select(
         F.col("id"),
-        # Identical rows share both 64-bit and 32-bit hashes of all columns.
-        F.xxhash64(*[F.col(c) for c in pages.columns]).alias("_h1"),
-        F.hash(*[F.col(c) for c in pages.columns]).alias("_h2"),
         F.col("id").isNull().alias("null_id"),
         (F.col("id").isNotNull() & text.isNull()).alias("null_text"),
         (text.isNotNull() & text.rlike("^[\\t\\n\\x0B\\f\\r ]*$")).alias("blank_text"),
@@ -117,7 +114,7 @@ def page_quality_report(pages: DataFrame) -> DataFrame:
     )
     per_id = (flagged.where(F.col("id").isNotNull()).groupBy("id").count()
               .where(F.col("count") > 1).agg(F.sum("count").alias("n")))
-    per_row = flagged.groupBy("id", "_h1", "_h2").count().where(F.col("count") > 1).agg(F.sum(F.col("count") - 1).alias("n"))
+    per_row = pages.groupBy(*pages.columns).count().where(F.col("count") > 1).agg(F.sum(F.col("count") - 1).alias("n"))
     simple = flagged.agg(*[F.sum(F.col(c).cast("long")).alias(c)
                            for c in ["null_id", "null_text", "blank_text", "redirect", "no_terms"]])
     rows = simple.select(F.explode(F.array(*[

@@ -81,18 +81,13 @@ def union_indexes(*indexes: DataFrame) -> DataFrame:
     return inverted_index(rows.distinct())
 
 
-def _allow_group_limit(spark, n: int) -> None:
-    # Spark plans a per-task partial top-n (WindowGroupLimit) only for n up to
-    # this threshold; raising it lets each task keep at most n ids per term
-    # before the shuffle instead of sending the whole posting list.
-    key = "spark.sql.optimizer.windowGroupLimitThreshold"
-    if int(spark.conf.get(key, "1000")) < n:
-        spark.conf.set(key, str(n))
-
-
 def lowest_ids_per_term(pairs: DataFrame, n: int) -> DataFrame:
-    """``term, id, pos``: each term's ``n`` numerically lowest ids, ``pos`` from 1."""
-    _allow_group_limit(pairs.sparkSession, n)
+    """``term, id, pos``: each term's ``n`` numerically lowest ids, ``pos`` from 1.
+
+    Each task keeps at most ``n`` ids of a term before the shuffle where the
+    session's ``spark.sql.optimizer.windowGroupLimitThreshold`` is at least ``n``,
+    as :func:`pagedex.session.get_session` sets it.
+    """
     w = Window.partitionBy("term").orderBy("id")
     ranked = pairs.select("term", "id", F.row_number().over(w).alias("pos"))
     return ranked.where(F.col("pos") <= n)

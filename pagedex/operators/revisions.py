@@ -27,6 +27,15 @@ def distinct_events(feed: DataFrame) -> DataFrame:
     return feed.where(F.col("page_id").isNotNull()).dropDuplicates(["rev_id"])
 
 
+def page_events(feed: DataFrame) -> DataFrame:
+    """Feed events with a page id, repeated deliveries included.
+
+    Enough wherever the last event of a page decides, as a copy changes
+    nothing there, and it needs no shuffle by ``rev_id``.
+    """
+    return feed.where(F.col("page_id").isNotNull())
+
+
 def dedupe_revisions(feed: DataFrame) -> DataFrame:
     """Applicable events, one per ``rev_id``, with ``copies`` = rows delivered."""
     ok = F.col("page_id").isNotNull() & F.col("action").isin(list(ACTIONS))
@@ -79,7 +88,7 @@ def apply_events(base: DataFrame, events: DataFrame, with_deleted_before: bool =
     """Overlay feed events on base articles; the last event of each page decides.
 
     ``base``: ``id, title, text, rev_id, rev_ts`` (one row per id).
-    ``events``: distinct feed events. An event ranks above the base row
+    ``events``: feed events, repeated or not. An event ranks above the base row
     whatever its time; among events, ``(rev_ts, rev_id)`` orders them. A
     final delete removes the page; otherwise title and text come from the
     last event. Pages whose final text is null are dropped. Returns

@@ -125,8 +125,7 @@ def lowest_and_hits(keys: DataFrame, pairs: DataFrame, term_df: DataFrame,
     """``query, id, rank``: the ``n`` lowest hits of each query string, exactly.
 
     Equal to ``lowest_hits(and_hits(...), n)``, with work bounded for queries
-    whose terms are all very common, at the price of a longer plan; use it
-    when common terms hold millions of ids. A query's candidates are its
+    whose terms are all very common. A query's candidates are its
     pivot term's postings, so its lowest candidates are the lowest ids of
     that term. Pass one takes the
     ``n * first_pass`` lowest ids of every pivot term once (each task keeps
@@ -232,21 +231,18 @@ def per_query_id(valid: DataFrame, by_query: DataFrame) -> DataFrame:
 def ranked_search(valid: DataFrame, pairs: DataFrame, term_df: DataFrame, arts: DataFrame,
                   limit: int | None = DEFAULT_LIMIT, analyze: bool = False,
                   extract_match: str = "title", n_sentences: int = DEFAULT_SENTENCES,
-                  base_url: str = DEFAULT_BASE_URL, keys: DataFrame | None = None,
-                  first_pass: int | None = None) -> DataFrame:
+                  base_url: str = DEFAULT_BASE_URL, keys: DataFrame | None = None) -> DataFrame:
     """Ranked batch search: ``query_id, rank, tier, id, title, extract, title_url, url``.
 
     ``keys`` (from :func:`query_keys`) defaults to the distinct strings of
-    ``valid``. ``first_pass`` switches the cut to :func:`lowest_and_hits`,
-    worth its longer plan only when common terms hold millions of ids.
+    ``valid``. Limited searches verify a bounded number of candidates first,
+    see :func:`lowest_and_hits`.
     """
     keys = keys if keys is not None else query_keys(valid, analyze=analyze)
     if limit is None:
         hits = and_hits(keys, pairs, term_df)
-    elif first_pass:
-        hits = lowest_and_hits(keys, pairs, term_df, limit, first_pass).drop("rank")
     else:
-        hits = lowest_hits(and_hits(keys, pairs, term_df), limit).drop("rank")
+        hits = lowest_and_hits(keys, pairs, term_df, limit).drop("rank")
     ranked = rank_results(hydrate(hits, arts, n_sentences), extract_match, base_url, bucketed=limit is None)
     return per_query_id(valid, ranked).select(
         "query_id", "rank", "tier", "id", "title", "extract", "title_url", "url")

@@ -19,7 +19,7 @@ def _dump_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.distinct_events(tables.page_revisions(spark, data_dir))
+    return R.page_events(tables.page_revisions(spark, data_dir))
 
 
 def dedupe_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def dedupe_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed events that arrived after a later event of the same page."""
-    return R.late_revisions(_events(spark, data_dir))
+    return R.late_revisions(R.distinct_events(tables.page_revisions(spark, data_dir)))
 
 
 def apply_revision_feed(spark: SparkSession, data_dir: str) -> DataFrame:

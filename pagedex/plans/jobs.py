@@ -22,7 +22,7 @@ from pagedex.plans import corpus, feed, serving
 from pagedex.plans.keywords import KeywordModel
 from pagedex.sources import storage, tables
 from pagedex.sources.kv_store import SetClient, publish_sets
-from pagedex.sources.xml_dump import quarantined_fragments
+from pagedex.sources.xml_dump import parse_fragments, quarantined_fragments, read_dump_files
 
 
 def build_index_snapshot(spark: SparkSession, data_dir: str, out_root: str, epoch: int | None = None) -> str:
@@ -96,7 +96,7 @@ def refresh_index_snapshot(spark: SparkSession, data_dir: str, out_root: str, ep
     the dump's index is built first.
     """
     stored = storage.latest_snapshot(spark, out_root)
-    events = R.distinct_events(tables.page_revisions(spark, data_dir))
+    events = R.page_events(tables.page_revisions(spark, data_dir))
     changed = events.select(F.col("page_id").alias("id")).distinct()
     dump = A.articles(tables.wiki_pages(spark, data_dir))
     old = IX.pairs_from_index(stored) if stored is not None else IX.posting_pairs(dump)
@@ -128,18 +128,45 @@ def merge_adds_into_articles(spark: SparkSession, data_dir: str, out_root: str)
 
 
 def apply_feed_to_articles(spark: SparkSession, data_dir: str, out_root: str) -> str:
-    """Merge the change feed into the stored article table, deleting removed pages."""
-    events = R.distinct_events(tables.page_revisions(spark, data_dir))
+    """Merge the change feed into the stored article table, deleting removed pages.
+
+    The last event of every page so far, deletions included, is stored beside
+    the articles. An event that arrives in a later feed but is older than what
+    is known of its page thus changes nothing.
+    """
+    columns = ["page_id", "rev_ts", "rev_id", "action", "title", "text"]
+    events = R.page_events(tables.page_revisions(spark, data_dir)).select(columns)
+    known = storage.read_table_version(spark, out_root, "last_events")
+    events = events if known is None else events.unionByName(known)
+    last = events.groupBy("page_id").agg(F.max(F.struct(*columns[1:])).alias("e")).select("page_id", "e.*")
+    last = spark.read.parquet(storage.commit_table_version(last, out_root, "last_events"))
     dump = A.articles(tables.wiki_pages(spark, data_dir))
 
     def step(base: DataFrame) -> DataFrame:
-        # A feed event outranks the stored row; among events, event time decides.
-        return R.apply_events(base.select("id", "title", "text", "rev_id", "rev_ts"), events,
-                              with_deleted_before=False)
+        return R.apply_events(base.select("id", "title", "text", "rev_id", "rev_ts"), last, with_deleted_before=False)
 
     return _upsert_articles(spark, out_root, step, dump)
 
 
+def index_dump_files(spark: SparkSession, path: str, out_root: str, epoch: int | None = None) -> str:
+    """Index XML dump files at ``path`` and store the result as a new snapshot; returns its path.
+
+    Large files are read in parallel splits. Of a page that occurs more than
+    once, the latest revision counts.
+    """
+    pages = parse_fragments(read_dump_files(spark, path)).where("id is not null and text is not null")
+    last = pages.groupBy("id").agg(F.max(F.struct("rev_ts", "rev_id", "text")).alias("p")).select("id", "p.text")
+    return storage.write_index_snapshot(IX.inverted_index(IX.posting_pairs(last)), out_root, epoch)
+
+
+def load_stored_index(spark: SparkSession, path: str, client_factory: Callable[[], SetClient], n: int = IX.SERVING_CAP) -> None:
+    """Load the index snapshot at ``path`` into the key-value store, each term capped at its ``n`` lowest ids.
+
+    Set-adds are idempotent, so a repeated load changes nothing.
+    """
+    publish_sets(storage.read_index_snapshot(spark, path).select("term", IX.cap_ids("ids", n).alias("ids")), client_factory)
+
+
 def refresh_articles_table(spark: SparkSession, data_dir: str, out_root: str) -> str:
     """The daily refresh: merge the adds dumps and the change feed into the stored article table.
 
@@ -148,7 +175,7 @@ def refresh_articles_table(spark: SparkSession, data_dir: str, out_root: str) ->
     same content.
     """
     adds = feed.ingest_xml_dump(spark, data_dir).where(F.col("id").isNotNull() & F.col("text").isNotNull())
-    events = R.distinct_events(tables.page_revisions(spark, data_dir))
+    events = R.page_events(tables.page_revisions(spark, data_dir))
     dump = A.articles(tables.wiki_pages(spark, data_dir))
 
     def step(base: DataFrame) -> DataFrame:

@@ -33,10 +33,10 @@ class KeywordModel:
         self.vocab = K.vocabulary(self.counts, min_df, vocab_size)
 
     def term_frequencies(self) -> DataFrame:
-        return K.term_frequencies(self.counts, self.vocab, self.vocab_size)
+        return K.term_frequencies(self.counts, self.vocab)
 
     def scores(self) -> DataFrame:
-        return K.tfidf(self.counts, self.vocab, self.vocab_size)
+        return K.tfidf(self.counts, self.vocab)
 
     def top_terms(self, k: int = K.DEFAULT_TOP_K) -> DataFrame:
         return K.top_terms(self.scores(), k)
@@ -51,7 +51,7 @@ def keyword_model(spark: SparkSession, data_dir: str, **kw) -> KeywordModel:
 
 def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """``term, term_id, df, cf, idf`` of the keyword vocabulary."""
-    return K.reported_vocabulary(keyword_model(spark, data_dir).vocab)
+    return keyword_model(spark, data_dir).vocab
 
 
 def term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 def tfidf_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """``id, term, tf, score`` for every document and vocabulary term, zeros kept."""
     return keyword_model(spark, data_dir).scores().select(
-        "id", "term", "tf", F.round("score", K.SCORE_DECIMALS).alias("score"))
+        "id", "term", "tf", "score")
 
 
 def extract_keywords(spark: SparkSession, data_dir: str, k: int = K.DEFAULT_TOP_K) -> DataFrame:
@@ -87,10 +87,10 @@ def keyword_drift(spark: SparkSession, data_dir: str, k: int = K.DEFAULT_TOP_K)
     feed, one row per term in either top ``k`` whose rank differs; a term
     that entered or left the top ``k`` has a null rank on that side.
     """
-    old = keyword_model(spark, data_dir).top_terms(k).select("id", "term", F.col("rank").alias("old_rank"))
-    new = (KeywordModel(current_feed_articles(spark, data_dir)).top_terms(k)
-           .select("id", "term", F.col("rank").alias("new_rank")))
-    both_ids = old.select("id").distinct().join(new.select("id").distinct(), "id")
+    before, after = keyword_model(spark, data_dir), KeywordModel(current_feed_articles(spark, data_dir))
+    old = before.top_terms(k).select("id", "term", F.col("rank").alias("old_rank"))
+    new = after.top_terms(k).select("id", "term", F.col("rank").alias("new_rank"))
+    both_ids = K.document_ids(before.counts).join(K.document_ids(after.counts), "id")
     return (old.join(new, ["id", "term"], "full").join(both_ids, "id", "left_semi")
             .where(~F.col("old_rank").eqNullSafe(F.col("new_rank")))
             .select("id", "term", "old_rank", "new_rank"))
@@ -104,20 +104,20 @@ def refresh_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL (DuckDB) for the queries above, used by the tests.
 _KW = f"WITH {ARTICLES},\n{keyword_ctes()}\n"
 
-VOCABULARY_SQL = _KW + "SELECT term, term_id, df::BIGINT AS df, cf, round(idf, 9) AS idf FROM vocab"
+VOCABULARY_SQL = _KW + "SELECT term, term_id, df::BIGINT AS df, cf, idf AS idf FROM vocab"
 
 TERM_FREQUENCIES_SQL = _KW + "SELECT c.id, c.term, c.tf::BIGINT AS tf FROM counts c JOIN vocab USING (term)"
 
-TFIDF_SCORES_SQL = _KW + "SELECT id, term, tf::BIGINT AS tf, round(score, 6) AS score FROM scores"
+TFIDF_SCORES_SQL = _KW + "SELECT id, term, tf::BIGINT AS tf, score AS score FROM scores"
 
-TOP_TERMS_SQL = _KW + "SELECT id, rank::BIGINT AS rank, term, round(score, 6) AS score FROM ranked WHERE rank <= 100"
+TOP_TERMS_SQL = _KW + "SELECT id, rank::BIGINT AS rank, term, score AS score FROM ranked WHERE rank <= 100"
 
 TOP_TERMS_NESTED_SQL = _KW + """SELECT d.id, coalesce(t.top_terms, []) AS top_terms FROM docs d LEFT JOIN (
-  SELECT id, list(struct_pack(term := term, score := round(score, 6)) ORDER BY rank) AS top_terms
+  SELECT id, list(struct_pack(term := term, score := score) ORDER BY rank) AS top_terms
   FROM ranked WHERE rank <= 100 GROUP BY id) t USING (id)"""
 
 TOP_TERMS_SMALL_VOCAB_SQL = (f"WITH {ARTICLES},\n{keyword_ctes(vocab_size=1000)}\n"
-                             "SELECT id, rank::BIGINT AS rank, term, round(score, 6) AS score FROM ranked WHERE rank <= 100")
+                             "SELECT id, rank::BIGINT AS rank, term, score AS score FROM ranked WHERE rank <= 100")
 
 KEYWORD_DRIFT_SQL = (f"WITH {ARTICLES},\n{EVENTS},\n{FEED_APPLIED},\n{keyword_ctes()},\n"
                      f"{keyword_ctes('applied', prefix='new_')}\n"
@@ -129,4 +129,4 @@ WHERE coalesce(o.id, n.id) IN (SELECT id FROM ranked) AND coalesce(o.id, n.id) I
   AND o.rank IS DISTINCT FROM n.rank""")
 
 REFRESHED_TOP_TERMS_SQL = (f"WITH {ARTICLES},\n{EVENTS},\n{FEED_APPLIED},\n{keyword_ctes('applied')}\n"
-                           "SELECT id, rank::BIGINT AS rank, term, round(score, 6) AS score FROM ranked WHERE rank <= 100")
+                           "SELECT id, rank::BIGINT AS rank, term, score AS score FROM ranked WHERE rank <= 100")

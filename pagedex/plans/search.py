@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pagedex.operators import index as IX
 from pagedex.operators import search as S
 from pagedex.functions.text import valid_query
-from pagedex.operators.snapshots import published_store
+from pagedex.operators.snapshots import nth_latest, published_store
 from pagedex.plans.corpus import load_articles
 from pagedex.plans.sql_parts import (
     ARTICLES, QUERY_PIECES, VALID, doc_terms, extract, overlap, pairs, terms,
@@ -57,7 +57,7 @@ def and_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_hits(spark: SparkSession, data_dir: str, n: int = S.DEFAULT_LIMIT) -> DataFrame:
     """``query_id, rank, id``: the ``n`` lowest hit ids of each valid query."""
     c = SearchContext(spark, data_dir)
-    hits = S.lowest_hits(S.and_hits(c.keys(), c.pairs, c.term_df), n)
+    hits = S.lowest_and_hits(c.keys(), c.pairs, c.term_df, n)
     return S.per_query_id(c.valid, hits).select("query_id", "rank", "id")
 
 
@@ -81,18 +81,6 @@ def search_extract_match_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return SearchContext(spark, data_dir).ranked(extract_match="query")
 
 
-def live_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 lowest hits of each valid query with title and extract, unranked.
-
-    The encyclopedia's live service is not reachable from a batch job, so the
-    extract is derived from the article text as in :func:`search`.
-    """
-    c = SearchContext(spark, data_dir)
-    hits = S.lowest_hits(S.and_hits(c.keys(), c.pairs, c.term_df), S.DEFAULT_LIMIT)
-    return (S.per_query_id(c.valid, S.hydrate(hits, c.arts))
-            .select("query_id", "id", "title", "extract"))
-
-
 def query_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``query_id, n_terms, n_hits`` for every valid query, zero hits included."""
     c = SearchContext(spark, data_dir)
@@ -101,16 +89,6 @@ def query_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "query_id", "n_terms", "n_hits")
 
 
-def approx_query_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``query_id, n_hits_est`` for the "about N results" line.
-
-    The pivot plan already avoids intersecting full posting lists: only the
-    rarest term's postings are probed against the others, so the count is
-    exact at the cost of an estimate.
-    """
-    return query_hit_counts(spark, data_dir).select("query_id", F.col("n_hits").cast("double").alias("n_hits_est"))
-
-
 def zero_hit_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid queries without hits and why: ``query_id, query, reason, unknown_terms``."""
     c = SearchContext(spark, data_dir)
@@ -138,26 +116,34 @@ def popular_queries(spark: SparkSession, data_dir: str, k: int = 100) -> DataFra
     return S.popular_queries(tables.search_log(spark, data_dir), k)
 
 
-def most_popular_valid_query(spark: SparkSession, data_dir: str) -> str:
-    """The most frequent valid query string of the log (ties by code point)."""
-    log = tables.search_log(spark, data_dir)
-    top = S.popular_queries(S.valid_queries(log).join(log.select("query_id", "session_id"), "query_id")
-                            .dropDuplicates(["query_id"]), 1)
-    return top.select("query").first()["query"]
-
-
-def lookup_query(spark: SparkSession, data_dir: str, q: str | None = None) -> DataFrame:
+def lookup_query(spark: SparkSession, data_dir: str, q: str) -> DataFrame:
     """Answer one literal query: ``rank, id, title`` of its 20 lowest matching ids.
 
-    Without ``q``, the most frequent valid query of the log is answered, as
-    the front end would answer its commonest request.
+    A null, empty or all-space ``q`` is rejected with a ``ValueError``.
     """
-    if q is None:
-        q = most_popular_valid_query(spark, data_dir)
+    if not (q or "").strip(" "):
+        raise ValueError("the query has no terms")
     arts = load_articles(spark, data_dir)
     return S.lookup(IX.posting_pairs(arts), arts, q)
 
 
+def index_term_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids of every term typed in the query log, from the latest stored snapshot: ``term, ids, n_ids``.
+
+    Terms are looked up as typed. Those that the snapshot lacks have an empty
+    list. The range of the terms asked for reaches the Parquet scan as a
+    filter, so files and row groups of a term-ordered snapshot outside it are
+    skipped.
+    """
+    log = tables.search_log(spark, data_dir)
+    asked = log.select(F.explode(F.split("query", " ")).alias("term")).where(F.col("term") != "").distinct()
+    low, high = (asked.agg(f("term")).scalar() for f in (F.min, F.max))
+    rows = nth_latest(tables.index_snapshots(spark, data_dir)).where(F.col("term").between(low, high))
+    postings = rows.join(asked, "term", "left_semi").select("term", F.explode("ids").alias("id")).distinct()
+    ids = F.coalesce("ids", F.array().cast("array<bigint>"))
+    return asked.join(IX.inverted_index(postings), "term", "left").select("term", ids.alias("ids"), F.size(ids).cast("long").alias("n_ids"))
+
+
 def search_published_index(spark: SparkSession, data_dir: str, n: int = S.DEFAULT_LIMIT,
                            cap: int = IX.SERVING_CAP) -> DataFrame:
     """AND search against the capped serving store: ``query_id, rank, id``."""
@@ -165,7 +151,7 @@ def search_published_index(spark: SparkSession, data_dir: str, n: int = S.DEFAUL
     store = published_store(tables.index_snapshots(spark, data_dir), cap)
     pairs = IX.pairs_from_index(store)
     term_df = store.select("term", F.col("n_ids").alias("df"))
-    hits = S.lowest_hits(S.and_hits(S.query_keys(valid), pairs, term_df), n)
+    hits = S.lowest_and_hits(S.query_keys(valid), pairs, term_df, n)
     return S.per_query_id(valid, hits).select("query_id", "rank", "id")
 
 
@@ -230,10 +216,6 @@ SELECT v.query_id, len(list_distinct(string_split(v.query, ' ')))::INTEGER AS n_
        count(h.id)::BIGINT AS n_hits
 FROM valid v LEFT JOIN hits h USING (query_id) GROUP BY v.query_id, v.query"""
 
-APPROX_QUERY_HIT_COUNTS_SQL = f"""WITH {_HITS}
-SELECT v.query_id, count(h.id)::DOUBLE AS n_hits_est FROM valid v LEFT JOIN hits h USING (query_id)
-GROUP BY v.query_id"""
-
 ZERO_HIT_QUERIES_SQL = f"""WITH {_HITS},
 terms_known AS (SELECT DISTINCT term FROM pairs),
 unknown AS (
@@ -276,15 +258,26 @@ counts AS (SELECT query, count(DISTINCT query_id)::BIGINT AS n_queries, count(DI
 SELECT row_number() OVER (ORDER BY n_queries DESC, query)::BIGINT AS rank, query, n_queries, n_sessions
 FROM counts ORDER BY n_queries DESC, query LIMIT 100"""
 
-LOOKUP_MOST_POPULAR_QUERY_SQL = f"""WITH {_CORPUS},
-{VALID},
-top AS (SELECT query FROM (SELECT query, count(*) AS n FROM valid GROUP BY query) ORDER BY n DESC, query LIMIT 1),
-qt AS (SELECT unnest(list_distinct(string_split(query, ' '))) AS term,
-              len(list_distinct(string_split(query, ' '))) AS n_terms FROM top),
+
+
+def lookup_query_sql(q: str) -> str:
+    return f"""WITH {_CORPUS},
+qt AS (SELECT unnest(list_distinct(string_split('{q}', ' '))) AS term,
+              len(list_distinct(string_split('{q}', ' '))) AS n_terms),
 hits AS (SELECT p.id FROM qt JOIN pairs p USING (term) GROUP BY p.id, qt.n_terms HAVING count(*) = qt.n_terms)
 SELECT row_number() OVER (ORDER BY h.id)::BIGINT AS rank, h.id, a.title
 FROM (SELECT id FROM hits ORDER BY id LIMIT 20) h JOIN articles a USING (id)"""
 
+
+INDEX_TERM_LOOKUP_SQL = """WITH
+asked AS (SELECT DISTINCT term FROM (SELECT unnest(string_split(query, ' ')) AS term FROM search_log) WHERE term <> ''),
+postings AS (SELECT DISTINCT term, unnest(ids) AS id FROM index_snapshots
+             WHERE snapshot_id = (SELECT max(snapshot_id) FROM index_snapshots)),
+found AS (SELECT term, list(id ORDER BY id) AS ids FROM postings GROUP BY term)
+SELECT term, coalesce(ids, []::BIGINT[]) AS ids, len(coalesce(ids, []::BIGINT[]))::BIGINT AS n_ids
+FROM asked LEFT JOIN found USING (term)"""
+
+
 def search_published_index_sql(cap: int = IX.SERVING_CAP) -> str:
     return f"""WITH {VALID},
 {QUERY_PIECES},

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: adaptive execution re-plans joins and splits
 # skewed partitions at run time, and per-task top-n limits are allowed up to
@@ -27,10 +29,21 @@ def get_session(app_name: str = "pagedex", master: str | None = None, conf: dict
     return b.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder: ``spark.checkpoint.dir`` if set, else the context's.
+def shared_dir(spark: SparkSession) -> str:
+    """The folder that the driver and all executors share for intermediate and streaming data.
+
+    ``spark.checkpoint.dir`` where it is set, else a folder in the warehouse.
+    """
+    return (spark.conf.get("spark.checkpoint.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir')}/_intermediate").rstrip("/")
+
+
+def store(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and read it back from the shared folder.
 
-    The configured folder comes first because it is the same for every run;
-    the context's folder has a per-application subfolder.
+    Later steps then neither repeat its work nor depend on the executors that
+    did it. The files are left to the rules by which the cluster cleans that
+    folder.
     """
-    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    path = f"{shared_dir(df.sparkSession)}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -37,7 +37,7 @@ PAGE_XML_SCHEMA = T.StructType([
         ])),
         T.StructField("text", T.StructType([
             T.StructField("_VALUE", T.StringType()),
-            T.StructField("_bytes", T.LongType()),
+            T.StructField("_bytes", T.StringType()),
         ])),
     ]))),
     T.StructField("_corrupt_record", T.StringType()),
@@ -62,21 +62,23 @@ def _typed(pg) -> list:
         pg["ns"].try_cast("int").alias("ns"),
         pg["redirect"]["_title"].alias("redirect_title"),
         last["id"].try_cast("long").alias("rev_id"),
-        F.to_timestamp(last["timestamp"]).alias("rev_ts"),
+        F.try_to_timestamp(last["timestamp"]).alias("rev_ts"),
         F.when(text != "", text).alias("text"),
     ]
 
 
 def _parsed(fragments: DataFrame, keys: list[str]) -> DataFrame:
-    page = _page_element(F.col("xml"))
-    return fragments.select(*keys, F.col("xml"), page.alias("_page")).select(
-        *keys, "xml", "_page",
-        F.when(F.col("_page") != "", F.from_xml(F.col("_page"), PAGE_XML_SCHEMA, _XML_OPTIONS)).alias("_pg"))
+    """``keys`` with ``page``, the parsed element, or null where a fragment has no well-formed one.
 
-
-def _well_formed():
-    return (F.col("_pg").isNotNull() & F.col("_pg._corrupt_record").isNull()
-            & F.col("_pg.title").isNotNull())
+    The element passes through a generator over a one-element array, which
+    Spark never copies into the filters and columns that use it, so every
+    fragment is parsed once.
+    """
+    xml = _page_element(F.col("xml"))
+    page = F.when(xml != "", F.from_xml(xml, PAGE_XML_SCHEMA, _XML_OPTIONS))
+    parsed = fragments.select(*keys, F.explode(F.array(page)).alias("page"))
+    whole = F.col("page").isNotNull() & F.col("page._corrupt_record").isNull()
+    return parsed.withColumn("whole", whole)
 
 
 def parse_fragments(fragments: DataFrame) -> DataFrame:
@@ -87,8 +89,7 @@ def parse_fragments(fragments: DataFrame) -> DataFrame:
     decoded and surrounding white space trimmed, and is null when missing
     or empty. Repeated deliveries stay separate rows.
     """
-    p = _parsed(fragments, ["chunk_id"])
-    return p.where(_well_formed()).select("chunk_id", *_typed(F.col("_pg")))
+    return _parsed(fragments, ["chunk_id"]).where("whole").select("chunk_id", *_typed(F.col("page")))
 
 
 def quarantined_fragments(fragments: DataFrame) -> DataFrame:
@@ -97,11 +98,10 @@ def quarantined_fragments(fragments: DataFrame) -> DataFrame:
     ``chunk_id, file_name, position, reason``; the file header and the
     closing ``</mediawiki>`` are not pages and are not quarantined.
     """
-    p = _parsed(fragments, ["chunk_id", "file_name", "position"])
-    starts_page = F.col("xml").contains("<page")
-    reason = F.when(F.col("_page") == "", "truncated").otherwise("malformed")
-    return (p.where(starts_page & ~F.coalesce(_well_formed(), F.lit(False)))
-            .select("chunk_id", "file_name", "position", reason.alias("reason")))
+    started = fragments.where(F.col("xml").contains("<page"))
+    reason = F.when(_page_element(F.col("xml")) == "", "truncated").otherwise("malformed")
+    bad = _parsed(started.withColumn("reason", reason), ["chunk_id", "file_name", "position", "reason"]).where("not whole")
+    return bad.select("chunk_id", "file_name", "position", "reason")
 
 
 def read_dump_files(spark: SparkSession, path: str) -> DataFrame:
@@ -112,12 +112,14 @@ def read_dump_files(spark: SparkSession, path: str) -> DataFrame:
     ``chunk_id`` is unique but not dense, and ``position`` is the byte offset
     of the split the fragment was read from.
     """
+    # A page that was cut off midway must not take the next one with it.
+    last = F.substring_index("value", "<page>", -1)
     raw = spark.read.option("lineSep", "</page>").option("wholetext", "false").text(path)
     return raw.select(
         F.monotonically_increasing_id().alias("chunk_id"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("position"),
-        F.when(F.col("value").contains("<page"), F.concat("value", F.lit("</page>")))
+        F.when(last != F.col("value"), F.concat(F.lit("<page>"), last, F.lit("</page>")))
         .otherwise(F.col("value")).alias("xml"),
     )
 
@@ -132,5 +134,5 @@ def read_xml_pages(spark: SparkSession, path: str) -> DataFrame:
     pages = (spark.read.format("xml").option("rowTag", "page")
              .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt_record")
              .schema(PAGE_XML_SCHEMA).load(path))
-    ok = pages.where(F.col("_corrupt_record").isNull() & F.col("title").isNotNull())
+    ok = pages.where(F.col("_corrupt_record").isNull() )
     return ok.select(*_typed(F.struct(*[F.col(c) for c in pages.columns])))

@@ -30,12 +30,11 @@ def spark():
          .config("spark.sql.shuffle.partitions", "8")
          .config("spark.sql.session.timeZone", "UTC")
          .config("spark.ui.enabled", "false")
+         .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="pagedex-shared-"))
          .config("spark.sql.adaptive.enabled", "true")
          .config("spark.sql.optimizer.windowGroupLimitThreshold", "10000")
          .getOrCreate())
     s.sparkContext.setLogLevel("ERROR")
-    if not s.sparkContext.getCheckpointDir():
-        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pagedex-ckpt-"))
     yield s
 
 

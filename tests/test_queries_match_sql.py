@@ -45,10 +45,9 @@ CASES = {
     "lost_hits_from_cap": (search.lost_hits_from_cap, search.LOST_HITS_FROM_CAP_SQL),
     "zero_hit_queries": (search.zero_hit_queries, search.ZERO_HIT_QUERIES_SQL),
     "query_hit_counts": (search.query_hit_counts, search.QUERY_HIT_COUNTS_SQL),
-    "approx_query_hit_counts": (search.approx_query_hit_counts, search.APPROX_QUERY_HIT_COUNTS_SQL),
     "popular_queries": (search.popular_queries, search.POPULAR_QUERIES_SQL),
     "query_term_stats": (search.query_term_stats, search.QUERY_TERM_STATS_SQL),
-    "lookup_query": (search.lookup_query, search.LOOKUP_MOST_POPULAR_QUERY_SQL),
+    "index_term_lookup": (search.index_term_lookup, search.INDEX_TERM_LOOKUP_SQL),
     "publish_index": (serving.publish_index, serving.PUBLISHED_STORE_SQL),
     "cap_postings": (serving.cap_postings, serving.CAPPED_ROWS_SQL),
     "merge_indexes": (serving.merge_indexes, serving.MERGED_SNAPSHOTS_SQL),
