@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
@@ -11,6 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pagedex.llm.tokens import blocks
+from pagedex.session import store
+
+__all__ = ["in_fold", "measure_texts", "read", "store"]
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,21 +41,3 @@ def measure_texts(
             yield pa.RecordBatch.from_arrays([block.column(0), *measure(block.column(1))], names=schema.names)
 
     return rows.mapInArrow(run, schema)
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """A new folder that the driver and all executors see."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir')}/_intermediate"
-    return f"{root.rstrip('/')}/{uuid.uuid4().hex}"
-
-
-def store(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and read it back from the shared folder.
-
-    Later steps then neither repeat its work nor depend on the executors that
-    did it. The files stay in the cluster's checkpoint folder, which is cleaned
-    by the cluster's own rules.
-    """
-    path = shared_folder(df.sparkSession)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
