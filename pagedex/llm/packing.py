@@ -154,6 +154,15 @@ def pack(pieces: DataFrame, key: str = "doc_id", size: int = SEQUENCE_TOKENS, gr
     return dealt.groupBy("_group").applyInPandas(run, schema)
 
 
+def packed_tokens(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The token ids of every piece of every document, with its place in a sequence.
+
+    Pieces are placed by their lengths alone; their ids join the result afterwards.
+    """
+    pieces = store(token_pieces(docs, tokenizer, key, text).withColumn("piece", F.monotonically_increasing_id()))
+    return pieces.select("piece", "ids").join(pack(pieces.drop("ids"), key), "piece").drop("piece")
+
+
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 

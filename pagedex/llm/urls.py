@@ -45,12 +45,16 @@ ORDINARY = (
     "theatre.example/fr/414", "blog.hinterland.example/de/612", "therein.example/en/676", "school.example/students/timetable", "www.government.example/en/services/tax",
     "science.journal.example/volume/12/paper", "music.orchestra.example/concerts", "blog.nation.example/es/533", "www.anthem.example/en/334", "station.example/en/853",
     "football.club.example/results", "parliament.example/debates/1998", "m.booksellers.example/fiction", "bakery.example/about", "maps.example/region/north",
+    "some-thoughts.example/notes", "handsome.example/fashion", "www.thistle.example/plants", "m.table-tennis.example/clubs", "blog.pebble.example/beach",
+    "thames.example/boats", "others.example/letters", "northern-lights.example/photos", "the-hens.example/farm", "wholesome.example/bread",
+    "anthology.example/poems", "www.batheshop.example/towels", "method.example/lessons", "m.honest.example/reviews", "garden-net.example/trees",
+    "noble.example/castles", "stone.example/walls", "www.lighthouse.example/coast", "mathematics.example/proofs", "season.example/fruit",
     "thither.example/en/217", "the-three-hills.example/walks", "blog.heather.example/fr/90", "m.thatcher.example/en/7.html", "www.tradition.example/crafts",
 )
 
 
 #: Paths found on sites of either kind; they teach the model that such paths say nothing.
-COMMON_PATHS = ("/", "/en/104", "/fr/37.html", "/de/582/", "/es/9", "/en/761.html", "/de/218", "/en/950/")
+COMMON_PATHS = ("", "/", "/en/104", "/fr/37.html", "/de/582/", "/es/9", "/en/761.html", "/de/218", "/en/950/")
 
 
 def labelled_addresses() -> tuple[list[str], list[bool]]:
