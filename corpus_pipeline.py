@@ -34,7 +34,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every piece of every document, with its place in a training sequence."""
-    return packing.pack(store(packing.token_pieces(docs, packing.default_tokenizer())))
+    return packing.packed_tokens(docs, packing.default_tokenizer())
 
 
 STAGES = [
