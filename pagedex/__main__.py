@@ -3,6 +3,7 @@
     python -m pagedex build-index --data /tables --out /warehouse
     python -m pagedex index-dump --data /dumps/pages.xml --out /warehouse
     python -m pagedex load-index --data /warehouse/1700000000_wiki_index --out redis-host
+    python -m pagedex sync-store --data /tables --out /warehouse --host redis-host
     python -m pagedex query search --data /tables --out /warehouse
     python -m pagedex query stream_refresh_index --data /tables --out /warehouse
 """
@@ -12,7 +13,7 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from pagedex.plans import corpus, estimates, feed, jobs, keywords, search, serving
+from pagedex.plans import corpus, discovery, estimates, feed, jobs, keywords, search, serving
 from pagedex.session import get_session
 from pagedex.sources import storage
 from pagedex.sources.kv_store import redis_factory
@@ -38,7 +39,7 @@ JOBS = {
     "stale-postings": jobs.stale_postings_table,
 }
 
-QUERY_MODULES = (corpus, keywords, search, serving, feed, estimates, streams)
+QUERY_MODULES = (corpus, keywords, search, discovery, serving, feed, estimates, streams)
 
 
 def query_function(name: str):
@@ -56,12 +57,18 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--data", required=True, help="folder of the input tables, dump files or stored index")
     p.add_argument("--out", required=True, help="output root (a shared folder), or the store's host for load-index")
     p.add_argument("--epoch", type=int, default=None, help="snapshot time, epoch seconds")
+    p.add_argument("--host", default=None, help="the store's host for sync-store")
     p.add_argument("--master", default=None)
     a = p.parse_args(argv)
     spark = get_session(master=a.master)
     if a.job == "load-index":
         jobs.load_stored_index(spark, a.data, redis_factory(a.out))
         return
+    if a.job == "sync-store":
+        if a.host is None:
+            raise SystemExit("sync-store needs --host")
+        print(jobs.sync_store(spark, a.data, a.out, redis_factory(a.host), a.epoch))
+        return
     if a.job == "query":
         df = query_function(a.name)(spark, a.data)
         print(storage.commit_table_version(df, a.out, a.name))

@@ -18,10 +18,11 @@ from pagedex.operators import index as IX
 from pagedex.operators import keywords as K
 from pagedex.operators import revisions as R
 from pagedex.operators.search import invalid_queries
+from pagedex.operators.snapshots import store_changes
 from pagedex.plans import corpus, feed, serving
 from pagedex.plans.keywords import KeywordModel
 from pagedex.sources import storage, tables
-from pagedex.sources.kv_store import SetClient, publish_sets
+from pagedex.sources.kv_store import SetClient, apply_changes, publish_sets
 from pagedex.sources.xml_dump import parse_fragments, quarantined_fragments, read_dump_files
 
 
@@ -167,6 +168,21 @@ def load_stored_index(spark: SparkSession, path: str, client_factory: Callable[[
     publish_sets(storage.read_index_snapshot(spark, path).select("term", IX.cap_ids("ids", n).alias("ids")), client_factory)
 
 
+def sync_store(spark: SparkSession, data_dir: str, out_root: str, client_factory: Callable[[], SetClient],
+               epoch: int | None = None, n: int = IX.SERVING_CAP) -> str:
+    """Index the current articles as a new snapshot and bring the published store in line with it.
+
+    Returns the snapshot's path. Additions and removals can be applied again
+    after a stop.
+    """
+    index = IX.inverted_index(IX.posting_pairs(feed.current_articles(spark, data_dir)))
+    path = storage.write_index_snapshot(index, out_root, epoch)
+    target = storage.read_index_snapshot(spark, path).select("term", F.explode(IX.cap_ids("ids", n)).alias("id"))
+    stored = IX.pairs_from_index(serving.publish_index(spark, data_dir, n))
+    apply_changes(store_changes(stored, target), client_factory)
+    return path
+
+
 def refresh_articles_table(spark: SparkSession, data_dir: str, out_root: str) -> str:
     """The daily refresh: merge the adds dumps and the change feed into the stored article table.
 

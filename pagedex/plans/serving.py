@@ -61,6 +61,16 @@ def purge_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return SN.purge_list(store, current_articles(spark, data_dir))
 
 
+def sync_store(spark: SparkSession, data_dir: str, n: int = IX.SERVING_CAP) -> DataFrame:
+    """Ids to add to and remove from the published store, per term, to match the current articles.
+
+    ``term, add_ids, remove_ids, n_ids``; a term keeps its ``n`` lowest ids.
+    """
+    stored = _snaps(spark, data_dir).select("term", F.explode(IX.cap_ids("ids", n)).alias("id"))
+    target = IX.lowest_ids_per_term(IX.posting_pairs(current_articles(spark, data_dir)), n)
+    return SN.store_changes(stored, target)
+
+
 # Reference SQL (DuckDB) for the queries above, used by the tests.
 _LATEST = "latest_snap AS (SELECT * FROM index_snapshots WHERE snapshot_id = (SELECT max(snapshot_id) FROM index_snapshots))"
 

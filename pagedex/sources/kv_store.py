@@ -9,9 +9,11 @@ order. Ids are sent as decimal strings.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import islice
 from typing import Any, Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 class SetClient(Protocol):
@@ -19,6 +21,8 @@ class SetClient(Protocol):
 
     def add_members(self, batch: list[tuple[str, list[str]]]) -> None: ...
 
+    def remove_members(self, batch: list[tuple[str, list[str]]]) -> None: ...
+
     def close(self) -> None: ...
 
 
@@ -28,22 +32,29 @@ def publish_sets(index: DataFrame, client_factory: Callable[[], SetClient], batc
     ``client_factory`` is called once per partition on the executors and must
     be picklable. Rows are sent in batches of ``batch_size`` terms.
     """
+    changes = index.select("term", F.col("ids").alias("add_ids"), F.array().cast("array<bigint>").alias("remove_ids"))
+    apply_changes(changes, client_factory, batch_size)
+
+
+def apply_changes(changes: DataFrame, client_factory: Callable[[], SetClient], batch_size: int = 500) -> None:
+    """Add each row's ``add_ids`` to the store set named by its ``term`` and take ``remove_ids`` out of it.
+
+    Applying the same changes again leaves the store as it is.
+    """
 
     def load(rows) -> None:
         client = client_factory()
         try:
-            batch: list[tuple[str, list[str]]] = []
-            for row in rows:
-                batch.append((row["term"], [str(i) for i in row["ids"]]))
-                if len(batch) >= batch_size:
-                    client.add_members(batch)
-                    batch = []
-            if batch:
-                client.add_members(batch)
+            while batch := list(islice(rows, batch_size)):
+                added, removed = ([(row["term"], [str(i) for i in row[column]]) for row in batch if row[column]] for column in ("add_ids", "remove_ids"))
+                if added:
+                    client.add_members(added)
+                if removed:
+                    client.remove_members(removed)
         finally:
             client.close()
 
-    index.select("term", "ids").foreachPartition(load)
+    changes.select("term", "add_ids", "remove_ids").foreachPartition(load)
 
 
 class RedisSetClient:
@@ -61,6 +72,12 @@ class RedisSetClient:
                 pipe.sadd(key, *members)
         pipe.execute()
 
+    def remove_members(self, batch: list[tuple[str, list[str]]]) -> None:
+        pipe = self._r.pipeline(transaction=False)
+        for key, members in batch:
+            pipe.srem(key, *members)
+        pipe.execute()
+
     def close(self) -> None:
         self._r.close()
 

@@ -6,6 +6,7 @@ import glob
 import json
 import os
 import tempfile
+import time
 import uuid
 
 import pytest
@@ -17,14 +18,18 @@ from tests.conftest import data_dir, rows_of_spark
 
 
 class FileSetClient:
-    """Stand-in for a key-value store: each client writes its set-adds to its own file."""
+    """Stand-in for a key-value store: each client writes its changes to its own file."""
 
     def __init__(self, folder: str) -> None:
-        self._f = open(os.path.join(folder, f"adds-{uuid.uuid4().hex}.jsonl"), "w")
+        self._f = open(os.path.join(folder, f"{time.time_ns()}-{uuid.uuid4().hex}.jsonl"), "w")
 
     def add_members(self, batch):
         for key, members in batch:
-            self._f.write(json.dumps([key, members]) + "\n")
+            self._f.write(json.dumps([key, members, []]) + "\n")
+
+    def remove_members(self, batch):
+        for key, members in batch:
+            self._f.write(json.dumps([key, [], members]) + "\n")
 
     def close(self):
         self._f.close()
@@ -38,12 +43,12 @@ def file_client_factory(folder: str):
 
 def store_contents(folder: str) -> dict[str, list[int]]:
     sets: dict[str, set[str]] = {}
-    for path in glob.glob(os.path.join(folder, "*.jsonl")):
+    for path in sorted(glob.glob(os.path.join(folder, "*.jsonl"))):
         with open(path) as f:
             for line in f:
-                key, members = json.loads(line)
-                sets.setdefault(key, set()).update(members)
-    return {k: sorted(int(m) for m in v) for k, v in sets.items()}
+                key, added, removed = json.loads(line)
+                sets[key] = (sets.get(key, set()) | set(added)) - set(removed)
+    return {k: sorted(int(m) for m in v) for k, v in sets.items() if v}
 
 
 def test_snapshot_is_written_once_sorted_and_read_back(spark):

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import pytest
 
-from pagedex.plans import corpus, estimates, feed, keywords, search, serving
+from pagedex.plans import corpus, discovery, estimates, feed, keywords, search, serving
 from tests.conftest import assert_same, data_dir
 
 CASES = {
@@ -48,6 +48,8 @@ CASES = {
     "popular_queries": (search.popular_queries, search.POPULAR_QUERIES_SQL),
     "query_term_stats": (search.query_term_stats, search.QUERY_TERM_STATS_SQL),
     "index_term_lookup": (search.index_term_lookup, search.INDEX_TERM_LOOKUP_SQL),
+    "relevance_search": (discovery.relevance_search, discovery.RELEVANCE_SEARCH_SQL),
+    "suggest_queries": (discovery.suggest_queries, discovery.SUGGEST_QUERIES_SQL),
     "publish_index": (serving.publish_index, serving.PUBLISHED_STORE_SQL),
     "cap_postings": (serving.cap_postings, serving.CAPPED_ROWS_SQL),
     "merge_indexes": (serving.merge_indexes, serving.MERGED_SNAPSHOTS_SQL),
