@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import pytest
 
@@ -79,10 +80,15 @@ def test_keywords(arts):
     top = {}
     for r in sorted(model.top_terms().collect(), key=lambda r: (r["id"], r["rank"])):
         top.setdefault(r["id"], []).append((r["term"], r["score"]))
-    assert top == {1: [("solar", 0.81093), ("power", 0.364643)],
-                   2: [("wind", 1.386294), ("power", 0.182322)],
-                   4: [("wind", 0.693147), ("solar", 0.405465), ("power", 0.364643)],
-                   10: [("solar", 0.405465), ("power", 0.182322)]}
+    # Five documents; solar is in three, power in four, wind in two.
+    solar, power, wind = math.log(6 / 4), math.log(6 / 5), math.log(6 / 3)
+    expected = {1: [("solar", 2 * solar), ("power", 2 * power)],
+                2: [("wind", 2 * wind), ("power", power)],
+                4: [("wind", wind), ("solar", solar), ("power", 2 * power)],
+                10: [("solar", solar), ("power", power)]}
+    assert {i: [t for t, _ in terms] for i, terms in top.items()} == {i: [t for t, _ in terms] for i, terms in expected.items()}
+    for i, terms in expected.items():
+        assert [s for _, s in top[i]] == pytest.approx([s for _, s in terms], rel=1e-12)
     nested = {r["id"]: r["top_terms"] for r in model.top_terms_nested().collect()}
     assert sorted(nested) == [1, 2, 4, 7, 10] and nested[7] == []
 
@@ -93,7 +99,8 @@ def test_zero_scores_are_kept(spark):
     rows = [(i, f"T{i}", 0, None, (i, None, ts, None, None, (t, None))) for i, t in texts]
     model = KeywordModel(A.articles(spark.createDataFrame(rows, WIKI_PAGES)))
     top = sorted((r["id"], r["term"], r["score"]) for r in model.top_terms().collect())
-    assert top == [(1, "xx", 0.0), (1, "yy", 0.287682), (2, "xx", 0.0), (2, "yy", 0.287682), (3, "xx", 0.0)]
+    yy = pytest.approx(math.log(4 / 3), rel=1e-12)
+    assert top == [(1, "xx", 0.0), (1, "yy", yy), (2, "xx", 0.0), (2, "yy", yy), (3, "xx", 0.0)]
 
 
 def test_any_table_of_text_can_be_searched(spark):
