@@ -156,6 +156,22 @@ def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+_ARROW_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+
+
+def _mark_spans(hit: np.ndarray, first: np.ndarray, spans: pa.Array) -> None:
+    """Mark the words in each text's ``spans`` too."""
+    for start, own in zip(first[:-1].tolist(), spans.to_pylist(), strict=True):
+        for span in own:
+            hit[start + span["start"] : start + span["end"]] = True
+
+
+def _spans(hit: np.ndarray, first: np.ndarray) -> pa.Array:
+    """The runs of marked words in each text."""
+    texts = [hit[a:b] for a, b in zip(first[:-1], first[1:], strict=True)]
+    return pa.array([[{"start": a, "end": b} for a, b in zip(*(x.tolist() for x in _runs(flags)), strict=True)] if flags.any() else [] for flags in texts], _ARROW_SPANS)
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text", window: int = WINDOW) -> DataFrame:
     """Passages of each document that benchmark items contain.
 
@@ -176,15 +192,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
             for block in blocks(batches):
                 words = split_words(block.column(1), NOT_ALPHANUMERIC, lower=True)
                 hit, items = shared.value.find(words.hashes, words.first)
-                spans = []
-                for r, (old, known) in enumerate(zip(block.column(3).to_pylist(), block.column(4).to_pylist(), strict=True)):
-                    flags = hit[words.first[r] : words.first[r + 1]]
-                    for span in old:
-                        flags[span["start"] : span["end"]] = True
-                    spans.append([{"start": a, "end": b} for a, b in zip(*(x.tolist() for x in _runs(flags)), strict=True)] if flags.any() else [])
-                    items[r] = sorted(items[r].union(known))
+                _mark_spans(hit, words.first, block.column(3))
+                items = [sorted(new.union(known)) for new, known in zip(items, block.column(4).to_pylist(), strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [block.column(0), block.column(1), pa.array(words.counts, pa.int64()), pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), pa.array(items, pa.list_(pa.string()))],
+                    [block.column(0), block.column(1), pa.array(words.counts, pa.int64()), _spans(hit, words.first), pa.array(items, pa.list_(pa.string()))],
                     names=block.schema.names,
                 )
 
@@ -197,18 +208,21 @@ def remove_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item
 
     Documents of which benchmark passages cover more than ``max_coverage`` of
     the words are dropped; all others stay, with everything around the
-    passages unchanged. Null texts stay null.
+    passages unchanged. Null texts stay null. The passages of all items are
+    found in the whole texts before any is cut.
     """
-    at = docs.columns.index(text)
-    cleaned = docs
-    for n, automaton in enumerate(item_automata(benchmark, item, item_text, window)):
-        shared = docs.sparkSession.sparkContext.broadcast(automaton)
+    at, last = docs.columns.index(text), len(docs.columns)
 
-        def run(batches, shared=shared):
+    def step(shared, cut: bool):
+        def run(batches):
             for block in blocks(batches, text):
                 column = block.column(at)
                 words = split_words(column, NOT_ALPHANUMERIC, lower=True)
                 hit, _ = shared.value.find(words.hashes, words.first)
+                _mark_spans(hit, words.first, block.column(last))
+                if not cut:
+                    yield block.set_column(last, block.schema.field(last).with_type(_ARROW_SPANS), _spans(hit, words.first))
+                    continue
                 share = per_row(hit, words.first) / np.maximum(words.counts, 1)
                 texts = column.to_pylist()
                 for r in np.flatnonzero((share > 0) & (share <= max_coverage)):
@@ -219,11 +233,18 @@ def remove_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item
                         kept.append(raw[done : words.starts[low + a] - base])
                         done = words.ends[low + b - 1] - base
                     texts[r] = b"".join([*kept, raw[done:]]).decode()
-                block = block.set_column(at, block.schema.field(at), pa.array(texts, column.type))
-                yield block.filter(pa.array(share <= max_coverage))
+                arrays = [pa.array(texts, column.type) if k == at else block.column(k) for k in range(last)]
+                yield pa.RecordBatch.from_arrays(arrays, names=block.schema.names[:last]).filter(pa.array(share <= max_coverage))
 
-        cleaned = (store(cleaned) if n else cleaned).mapInArrow(run, docs.schema)
-    return cleaned
+        return run
+
+    marked, shared = docs.select("*", F.array().cast(_SPANS).alias("_leaks")), None
+    for automaton in item_automata(benchmark, item, item_text, window):
+        if shared is not None:
+            marked = store(marked.mapInArrow(step(shared, cut=False), marked.schema))
+        shared = docs.sparkSession.sparkContext.broadcast(automaton)
+    # The last automaton's pass also cuts, so that no text passes through Python twice for it.
+    return docs if shared is None else marked.mapInArrow(step(shared, cut=True), docs.schema)
 
 
 def benchmark_leaks(spark, folder: str) -> DataFrame:

@@ -62,6 +62,18 @@ def test_removal_cuts_passages_and_keeps_the_rest(spark):
     assert {r.doc_id: r.text for r in out.collect()} == {0: f"{around}\n(!) {around}", 2: around, 3: None, 4: ""}
 
 
+@pytest.mark.parametrize("size", [decontamination.AUTOMATON_WORDS, 12])
+def test_removal_is_the_same_for_items_in_several_automata(spark, monkeypatch, size):
+    monkeypatch.setattr(decontamination.item_automata, "__defaults__", ("item_id", "text", 10, size))
+    a, b, c = (" ".join(f"{x}{k}" for k in range(12)) for x in "abc")
+    overlapping = " ".join([*a.split()[6:], *b.split()[:6]])
+    around = " ".join(f"o{k}" for k in range(16))
+    bench = spark.createDataFrame([(1, a), (2, overlapping), (3, b), (4, c)], "item_id long, text string").coalesce(1)
+    # The first has 12 leaked words of each of two items among 40; in the second, two items share words.
+    docs = documents(spark, [f"{a} {around} {c}", f"{around} {a} {' '.join(b.split()[:6])} {around}"])
+    assert {r.doc_id: r.text for r in decontamination.remove_leaks(docs, bench).collect()} == {1: f"{around}  {around}"}
+
+
 def test_empty_tables(spark):
     docs, bench = documents(spark, ["a b"]), spark.createDataFrame([], "item_id long, text string")
     assert decontamination.find_leaks(docs, bench).first().spans == []
