@@ -6,6 +6,9 @@ a similar line is untouched. Lines are posted under the hash of each segment,
 together with the line's length, and probe the postings of all lengths in reach
 with those substrings that such an alignment still allows. Lines that meet are
 verified by a banded bit-parallel edit distance.
+
+Lines of less than ``MIN_BYTES`` repeat an earlier one only if they equal it: two
+edits would make different names, numbers and headings the same.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from pagedex.llm.tokens import LINE_BREAK, blocks, covered, mix, per_row, split_
 
 #: Edits are insertions, deletions and substitutions of UTF-8 bytes.
 EDITS = 2
-#: Shorter lines, such as headings and names, recur for good reasons and stay.
+#: Shorter lines must be equal to count as repeats.
 MIN_BYTES = 24
 #: A document that loses more than this share of its text is a copy with changes, and goes as a whole.
 MAX_LOST = 0.8
@@ -29,7 +32,7 @@ MAX_LOST = 0.8
 BATCH_LINES = 20_000
 
 
-def _lines(column: pa.Array):
+def _long_lines(column: pa.Array):
     lines = split_words(column, LINE_BREAK)
     return lines, np.flatnonzero(lines.ends - lines.starts >= MIN_BYTES)
 
@@ -165,20 +168,20 @@ def find_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
 
     def places(batches):
         for block in blocks(batches):
-            lines, which = _lines(block.column(1))
-            row = lines.rows()[which]
-            yield pa.RecordBatch.from_arrays([block.column(0).take(pa.array(row)), pa.array((which - lines.first[row]).astype(np.int32)), pa.array((lines.hashes[which] & ~np.uint64(1)).view(np.int64))], names=["doc", "at", "member"])
+            lines = split_words(block.column(1), LINE_BREAK)
+            row = lines.rows()
+            yield pa.RecordBatch.from_arrays([block.column(0).take(pa.array(row)), pa.array((np.arange(len(row)) - lines.first[row]).astype(np.int32)), pa.array((lines.hashes & ~np.uint64(1)).view(np.int64))], names=["doc", "at", "member"])
 
     def probes(batches):
         for block in blocks(batches):
-            lines, which = _lines(block.column(1))
+            lines, which = _long_lines(block.column(1))
             which = which[np.unique(lines.hashes[which], return_index=True)[1]]
             keys, marks = _probes(lines, which)
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(marks.view(np.int64))], names=["group", "mark"])
 
     def contents(batches):
         for block in blocks(batches):
-            lines, which = _lines(block.column(1))
+            lines, which = _long_lines(block.column(1))
             which = which[np.unique(lines.hashes[which], return_index=True)[1]]
             keep = np.zeros(len(lines.hashes), bool)
             keep[which] = True
