@@ -22,7 +22,7 @@ from pagedex.llm.frames import read, store
 from pagedex.llm.links import comparison_blocks, connected_components
 from pagedex.llm.tokens import LINE_BREAK, blocks, covered, mix, per_row, split_words, text_bytes
 
-#: Edits are insertions, deletions and substitutions of UTF-8 bytes.
+#: Edits are insertions, deletions and substitutions of characters.
 EDITS = 2
 #: Shorter lines must be equal to count as repeats.
 MIN_BYTES = 24
@@ -37,6 +37,17 @@ def _long_lines(column: pa.Array):
     return lines, np.flatnonzero(lines.ends - lines.starts >= MIN_BYTES)
 
 
+def _characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each character of UTF-8 ``data`` begins, and its bytes as one number."""
+    begins = np.flatnonzero(data & 0xC0 != 0x80)
+    sizes = np.diff(np.append(begins, len(data)))
+    values = data[begins].astype(np.uint32)
+    for k in range(1, 4):
+        more = np.flatnonzero(sizes > k)
+        values[more] = values[more] << np.uint32(8) | data[begins[more] + k]
+    return begins, values
+
+
 def _segments(length: np.ndarray, edits: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Start and size of each of the ``edits + 1`` segments of lines of these lengths; later ones take the remainder."""
     parts = edits + 1
@@ -51,7 +62,9 @@ def _probes(lines, which: np.ndarray, edits: int = EDITS) -> tuple[np.ndarray, n
     The mark is the line's hash with its last bit set for a posting. A line's
     own segments serve as postings and as probes for lines of its length.
     """
-    starts, lengths = lines.starts[which], lines.ends[which] - lines.starts[which]
+    begins = np.append(_characters(lines.data)[0], len(lines.data))
+    starts = np.searchsorted(begins, lines.starts[which])
+    lengths = np.searchsorted(begins, lines.ends[which]) - starts
     marks = lines.hashes[which] & ~np.uint64(1)
     keys, owners = [], []
     for shorter in range(edits + 1):
@@ -61,16 +74,16 @@ def _probes(lines, which: np.ndarray, edits: int = EDITS) -> tuple[np.ndarray, n
             for shift in range(max(-k, shorter - (edits - k)), min(k, shorter + (edits - k)) + 1):
                 begin = at + shift
                 fits = (begin >= 0) & (begin + size <= lengths)
-                found = lines.byte_hashes((starts + begin)[fits], (starts + begin + size)[fits])
+                found = lines.byte_hashes(begins[(starts + begin)[fits]], begins[(starts + begin + size)[fits]])
                 keys.append(mix(found + target[fits].astype(np.uint64) * np.uint64(edits + 1) + np.uint64(k)))
                 owners.append(marks[fits] | np.uint64(shorter == 0 and shift == 0))
     return np.concatenate(keys), np.concatenate(owners)
 
 
 def within_edits(data: np.ndarray, a: np.ndarray, a_size: np.ndarray, b: np.ndarray, b_size: np.ndarray, edits: int = EDITS) -> np.ndarray:
-    """Which pairs of byte strings ``data[a:a+a_size]`` and ``data[b:b+b_size]`` are at most ``edits`` edits apart.
+    """Which pairs of strings ``data[a:a+a_size]`` and ``data[b:b+b_size]`` are at most ``edits`` edits apart.
 
-    All pairs advance together, one byte of ``b`` at a time. For each number
+    All pairs advance together, one character of ``b`` at a time. For each number
     of edits, the bits of a word say which diagonals of the band around the
     main one are reached; only ``2 * edits + 1`` of them can matter.
     """
@@ -91,15 +104,15 @@ def within_edits(data: np.ndarray, a: np.ndarray, a_size: np.ndarray, b: np.ndar
             alive, reached = alive[go], [r[go] for r in reached]
             if not len(alive):
                 break
-        byte, same = data[b[alive] + step], np.zeros(len(alive), np.uint64)
+        character, same = data[b[alive] + step], np.zeros(len(alive), np.uint64)
         for diagonal in range(2 * edits + 1):
             at = step + diagonal - edits
             inside = (at >= 0) & (at < a_size[alive])
-            same |= (inside & (data[np.where(inside, a[alive] + at, 0)] == byte)).astype(np.uint64) << np.uint64(diagonal)
+            same |= (inside & (data[np.where(inside, a[alive] + at, 0)] == character)).astype(np.uint64) << np.uint64(diagonal)
         before = reached
         reached = [before[0] & same]
         for d in range(1, edits + 1):
-            # An edit replaces the byte, skips it, or skips one of the other string.
+            # An edit replaces the character, skips it, or skips one of the other string.
             now = (before[d] & same) | before[d - 1] | (before[d - 1] >> one) | reached[d - 1]
             reached.append((now | reached[d - 1] << one) & band)
         step += 1
@@ -109,6 +122,8 @@ def within_edits(data: np.ndarray, a: np.ndarray, a_size: np.ndarray, b: np.ndar
 def _verify(block: np.ndarray, column: pa.Array) -> np.ndarray:
     """For each line the first one of its block that it is tied to; lines come sorted by block."""
     data, offsets = text_bytes(column)
+    begins, data = _characters(data)
+    offsets = np.searchsorted(begins, offsets)
     sizes = np.diff(offsets)
     first = np.searchsorted(block, block, "left")
     last = np.searchsorted(block, block, "right")
