@@ -45,10 +45,10 @@ def byte_level_encoding(definition: str):
     import tiktoken
 
     model = json.loads(definition)
-    special = {t["content"] for t in model["added_tokens"]}
+    special = {t["content"]: t["id"] for t in model["added_tokens"]}
     of = _byte_characters()
     ranks = {bytes(of[c] for c in token): n for token, n in model["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", size: int = SEQUENCE_TOKENS, end: int = END_TOKEN) -> DataFrame:
@@ -69,7 +69,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str
         for block in blocks(batches):
             row, start, length, crc, total, pieces = [], [], [], [], [], []
             for r, content in enumerate(block.column(1).to_pylist()):
-                ids = np.append(encoding.encode_to_numpy(content or "", disallowed_special=()), end).astype("<u4")
+                ids = np.append(encoding.encode_to_numpy(content or "", allowed_special="all"), end).astype("<u4")
                 for at in range(0, len(ids), size):
                     piece = ids[at : at + size]
                     row.append(r)

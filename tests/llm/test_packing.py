@@ -14,7 +14,6 @@ TEXTS = [*sentences(11, 60, 300, 5, 900), *ODD_TEXTS, "it's  we'll\t12345 <|endo
 
 def test_pieces_round_trip_and_sequences_have_no_gaps(spark):
     tokenizer = Tokenizer.from_file(packing.default_tokenizer())
-    tokenizer.encode_special_tokens = True
     rows = packing.packed_tokens(documents(spark, TEXTS), packing.default_tokenizer()).collect()
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
