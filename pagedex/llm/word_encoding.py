@@ -30,6 +30,7 @@ from pagedex.llm.tokens import blocks
 TABLE_WORDS, WORD_BYTES = 500_000, 48
 #: Text bytes, and token ids, that a task looks at together.
 BLOCK_BYTES, BLOCK_IDS = 16 << 20, 4 << 20
+WORDS_AT_ONCE = 5000
 #: Classes of word frequency for each doubling of the count.
 CLASSES = 4
 
@@ -59,8 +60,10 @@ def load_definition(path: str) -> str:
 
 
 def _encode_words(definition: str, words: pa.Array) -> pa.ListArray:
-    found = [x.ids for x in _tokenizer(definition).encode_batch(words.to_pylist(), add_special_tokens=False)]
-    return pa.array(found, _TOKENS)
+    """Ids of each word. The library returns far more than ids, so few words at a time are in its hands."""
+    tokenizer = _tokenizer(definition)
+    parts = [pa.array([x.ids for x in tokenizer.encode_batch(words.slice(at, WORDS_AT_ONCE).to_pylist(), add_special_tokens=False)], _TOKENS) for at in range(0, len(words), WORDS_AT_ONCE)]
+    return pa.concat_arrays([pa.array([], _TOKENS), *parts])
 
 
 def _words(texts: pa.Array) -> pa.ListArray:
