@@ -102,33 +102,25 @@ def word_table(docs: DataFrame, definition: str, text: str = "text", size: int =
     return counted.where(frequency >= float(least)).mapInArrow(encode, "word string, n long, ids array<int>")
 
 
-def encode_documents(docs: DataFrame, definition: str, key: str = "doc_id", text: str = "text", size: int = TABLE_WORDS) -> DataFrame:
-    """Token ids of each whole text: ``key, ids``, without special tokens but for those that stand in the text.
-
-    Null, empty and blank texts have no ids. Every row of ``docs`` gives one
-    row, repeated keys too. ``definition`` comes from :func:`load_definition`.
-    """
-    table = word_table(docs, definition, text, size).select("word", "ids").toArrow().combine_chunks()
-    shared = docs.sparkSession.sparkContext.broadcast(table)
+def _encoder(docs: DataFrame, definition: str, text: str, size: int):
+    """A step that turns batches of ``key, text`` into batches of ``key, ids``."""
+    table = word_table(docs, definition, text, size).select("word", "ids").toArrow()
+    shared = docs.sparkSession.sparkContext.broadcast([pa.concat_arrays([pa.array([], kind), *table.column(k).chunks]) for k, kind in enumerate((pa.string(), _TOKENS))])
 
     def run(batches):
-        table = shared.value
-        known, known_ids = (pa.concat_arrays(table.column(k).chunks) if table.num_rows else pa.array([], kind) for k, kind in enumerate((pa.string(), _TOKENS)))
+        known, known_ids = shared.value
         for block in blocks(batches, size=BLOCK_BYTES):
             words = _words(block.column(1))
             coded = words.flatten().dictionary_encode()
             at = pc.index_in(coded.dictionary, value_set=known)
-            rare = coded.dictionary.filter(at.is_null())
             # The ids of the block's distinct words: those from the table first, then the rare ones.
-            ids = pa.concat_arrays([known_ids.take(at.drop_null()).cast(_TOKENS), _encode_words(definition, rare)])
-            missing = at.is_null().to_numpy(zero_copy_only=False)
-            place = np.where(missing, len(missing) - missing.sum() + np.cumsum(missing) - 1, np.cumsum(~missing) - 1)
+            ids = pa.concat_arrays([known_ids.take(at.drop_null()), _encode_words(definition, coded.dictionary.filter(at.is_null()))])
+            rare = at.is_null().to_numpy(zero_copy_only=False)
+            place = np.where(rare, len(rare) - rare.sum() + np.cumsum(rare) - 1, np.cumsum(~rare) - 1)
             tokens = ids.take(pa.array(place[coded.indices.to_numpy()]))
-            offsets = tokens.offsets.take(words.offsets)
-            yield pa.RecordBatch.from_arrays([block.column(0), pa.ListArray.from_arrays(offsets, tokens.flatten())], names=[key, "ids"])
+            yield pa.RecordBatch.from_arrays([block.column(0), pa.ListArray.from_arrays(tokens.offsets.take(words.offsets), tokens.flatten())], names=[block.schema.names[0], "ids"])
 
-    rows = docs.select(F.col(key), F.col(text).cast("string").alias("text"))
-    return rows.mapInArrow(run, T.StructType([rows.schema[0], *T.StructType.fromDDL("ids array<int>").fields]))
+    return run
 
 
 def _slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
@@ -141,16 +133,10 @@ def _slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
         at = to
 
 
-def decode_documents(encoded: DataFrame, definition: str, ids: str = "ids") -> DataFrame:
-    """``encoded`` with a column ``decoded``: the vocabulary's pieces for its ``ids``, with a space between them.
-
-    Special tokens are kept. Ids that the vocabulary lacks are left out, and no
-    ids, or null, give an empty text. A column called ``decoded`` is replaced.
-    """
+def _decoder(definition: str, at: int):
+    """A step that adds ``decoded`` to batches whose column ``at`` holds ids."""
     tokenizer = _tokenizer(definition)
     pieces = pa.array([tokenizer.id_to_token(k) for k in range(tokenizer.get_vocab_size())], pa.string())
-    rows = encoded.drop("decoded")
-    at = rows.columns.index(ids)
 
     def run(batches):
         for batch in batches:
@@ -159,15 +145,44 @@ def decode_documents(encoded: DataFrame, definition: str, ids: str = "ids") -> D
                 flat = lists.flatten()
                 inside = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(pieces)))
                 found = pieces.take(pc.if_else(inside, flat, pa.scalar(None, flat.type)))
-                lengths = pc.list_value_length(lists).to_numpy()
-                offsets = np.concatenate(([0], np.cumsum(lengths)))
+                offsets = np.concatenate(([0], np.cumsum(pc.list_value_length(lists).to_numpy())))
                 if found.null_count:
                     kept = np.concatenate(([0], np.cumsum(found.is_valid().to_numpy(zero_copy_only=False))))
                     offsets, found = kept[offsets], found.drop_null()
                 joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), found), " ")
                 yield pa.RecordBatch.from_arrays([*part.columns, joined], names=[*part.schema.names, "decoded"])
 
-    return rows.mapInArrow(run, T.StructType([*rows.schema.fields, T.StructField("decoded", T.StringType())]))
+    return run
+
+
+def encode_documents(docs: DataFrame, definition: str, key: str = "doc_id", text: str = "text", size: int = TABLE_WORDS, decoded: bool = False) -> DataFrame:
+    """Token ids of each whole text: ``key, ids``, without special tokens but for those that stand in the text.
+
+    Null, empty and blank texts have no ids. Every row of ``docs`` gives one
+    row, repeated keys too. ``definition`` comes from :func:`load_definition`.
+    ``decoded`` adds what :func:`decode_documents` makes of the ids, in the same
+    pass.
+    """
+    rows = docs.select(F.col(key), F.col(text).cast("string").alias("text"))
+    encode, fields = _encoder(docs, definition, text, size), "ids array<int>"
+    run = encode
+    if decoded:
+        decode, fields = _decoder(definition, 1), "ids array<int>, decoded string"
+
+        def run(batches):
+            return decode(encode(batches))
+
+    return rows.mapInArrow(run, T.StructType([rows.schema[0], *T.StructType.fromDDL(fields).fields]))
+
+
+def decode_documents(encoded: DataFrame, definition: str, ids: str = "ids") -> DataFrame:
+    """``encoded`` with a column ``decoded``: the vocabulary's pieces for its ``ids``, with a space between them.
+
+    Special tokens are kept. Ids that the vocabulary lacks are left out, and no
+    ids, or null, give an empty text. A column called ``decoded`` is replaced.
+    """
+    rows = encoded.drop("decoded")
+    return rows.mapInArrow(_decoder(definition, rows.columns.index(ids)), T.StructType([*rows.schema.fields, T.StructField("decoded", T.StringType())]))
 
 
 def default_tokenizer() -> str:
@@ -178,7 +193,6 @@ def default_tokenizer() -> str:
 def encoded_documents(spark, folder: str) -> DataFrame:
     """Digests of each document's token ids and of what they decode to: ``doc_id, n_tokens, ids_sha256, decoded_sha256``."""
     definition = load_definition(default_tokenizer())
-    both = decode_documents(encode_documents(read(spark, folder, "documents"), definition), definition)
-    return both.select(
+    return encode_documents(read(spark, folder, "documents"), definition, decoded=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )

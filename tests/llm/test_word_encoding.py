@@ -20,6 +20,7 @@ def test_ids_and_decoded_texts_equal_the_library(spark, size):
     docs = documents(spark, TEXTS)
     assert word_encoding.word_table(docs, definition, size=size).count() <= size
     rows = word_encoding.decode_documents(word_encoding.encode_documents(docs, definition, size=size), definition).collect()
+    assert sorted(rows) == sorted(word_encoding.encode_documents(docs, definition, size=size, decoded=True).collect())
     assert sorted(r.doc_id for r in rows) == list(range(len(TEXTS)))
     for r in rows:
         want = tokenizer.encode(TEXTS[r.doc_id] or "", add_special_tokens=False).ids
