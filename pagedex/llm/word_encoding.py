@@ -29,7 +29,7 @@ from pagedex.llm.tokens import blocks
 #: Rows of the joined word table at most, and bytes of a word in it.
 TABLE_WORDS, WORD_BYTES = 500_000, 48
 #: Text bytes, and token ids, that a task looks at together.
-BLOCK_BYTES, BLOCK_IDS = 16 << 20, 4 << 20
+BLOCK_BYTES, BLOCK_IDS = 8 << 20, 4 << 20
 WORDS_AT_ONCE = 5000
 #: Classes of word frequency for each doubling of the count.
 CLASSES = 4
