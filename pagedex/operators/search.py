@@ -7,10 +7,11 @@ A table of logged queries is answered as one Spark job:
    evaluated once and joined back to its ids at the end.
 2. Each query's terms are looked up in the term statistics; a query with an
    unknown term has no hits. Its rarest term becomes the *pivot*.
-3. Candidates are the pivot's postings; every other term is then checked by
-   a semi-join on ``(term, id)``. That key spreads evenly, so a very common
-   term is never gathered in one task, and the work per query is bounded by
-   its rarest term rather than by the sum of all its posting lists.
+3. Candidates are the pivot's ids, as bitmaps of 64 neighbouring ids; they are
+   intersected with the same ids of every other term, joined on ``(term,
+   word)``. That key spreads evenly, so a very common term is never gathered in
+   one task, and the work per query is bounded by its rarest term rather than
+   by the sum of all its posting lists.
 4. The cut to the lowest ids runs per query string before any article text
    is touched, and extracts are computed once per distinct hit id.
 """
@@ -24,7 +25,10 @@ from pagedex.functions.text import (
     DEFAULT_BASE_URL, document_terms, intro_extract, query_pieces, result_url,
     title_slug, valid_query, word_overlap,
 )
-from pagedex.operators.index import lowest_ids_per_term
+from pagedex.operators.bitmaps import ids_of_words
+
+#: A pivot term's rows are dealt into this many shares, so that a very common one is joined by as many tasks.
+PIVOT_SHARES = 16
 
 DEFAULT_LIMIT = 20
 DEFAULT_SENTENCES = 10
@@ -89,68 +93,82 @@ def _query_plans(keys: DataFrame, term_df: DataFrame) -> DataFrame:
                     F.array_remove("_all", F.col("_p.term")).alias("others")))
 
 
-def _candidates(plans: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``query, id, others``: the pivot's postings of each query."""
-    return (plans.join(pairs.withColumnRenamed("term", "pivot"), "pivot")
-            .select("query", "id", "others"))
+def _spread(plans: DataFrame) -> DataFrame:
+    """Each query plan once for every share of its pivot's rows, see :data:`PIVOT_SHARES`."""
+    return plans.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(PIVOT_SHARES - 1))))
+
+
+def _share(word: str = "word"):
+    return F.pmod(F.col(word), F.lit(PIVOT_SHARES)).cast("int").alias("_share")
+
+
+def _candidates(plans: DataFrame, words: DataFrame) -> DataFrame:
+    """``query, word, bits, others``: the ids of each query's pivot."""
+    of_pivot = words.select(F.col("term").alias("pivot"), "word", "bits", _share())
+    return _spread(plans).join(of_pivot, ["pivot", "_share"]).select("query", "word", "bits", "others")
 
 
-def _verified(cand: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Candidates holding every one of their ``others`` terms: ``query, id``.
+def _verified(cand: DataFrame, words: DataFrame) -> DataFrame:
+    """What is left of the candidates in every one of their ``others`` terms: ``query, word, bits``.
 
-    Each (candidate, other term) becomes one probe row, checked by a semi-join
-    on ``(term, id)``, a key that spreads evenly whatever the term.
+    Each candidate row is joined with the same 64 ids of every other term, on
+    ``(term, word)``, a key that spreads evenly whatever the term, and the
+    bitmaps that meet are intersected.
     """
-    single = cand.where(F.size("others") == 0).select("query", "id")
+    single = cand.where(F.size("others") == 0).select("query", "word", "bits")
     probes = cand.where(F.size("others") > 0).select(
-        "query", "id", F.size("others").alias("_k"), F.explode("others").alias("term"))
-    confirmed = (probes.join(pairs, ["term", "id"], "left_semi")
-                 .groupBy("query", "id", "_k").agg(F.count(F.lit(1)).alias("_n"))
-                 .where(F.col("_n") == F.col("_k")).select("query", "id"))
-    return single.unionByName(confirmed)
+        "query", "word", "bits", F.size("others").alias("_k"), F.explode("others").alias("term"))
+    met = probes.join(words.withColumnRenamed("bits", "_own"), ["term", "word"])
+    shared = (met.groupBy("query", "word", "_k")
+              .agg(F.count(F.lit(1)).alias("_n"), F.bit_and(F.col("bits").bitwiseAND(F.col("_own"))).alias("bits"))
+              .where((F.col("_n") == F.col("_k")) & (F.col("bits") != 0)).select("query", "word", "bits"))
+    return single.unionByName(shared)
 
 
-def and_hits(keys: DataFrame, pairs: DataFrame, term_df: DataFrame) -> DataFrame:
+def and_hits(keys: DataFrame, words: DataFrame, term_df: DataFrame) -> DataFrame:
     """``query, id`` for every page holding all terms of each query string.
 
-    ``keys``: ``query, terms, n_terms``; ``pairs``: distinct ``term, id``
-    postings; ``term_df``: ``term, df`` for the same index. A query with no
-    terms or with any unknown term has no hits.
+    ``keys``: ``query, terms, n_terms``; ``words``: the postings as
+    :func:`~pagedex.operators.bitmaps.bitmap_words`; ``term_df``: ``term, df``
+    for the same index. A query with no terms or with any unknown term has no
+    hits.
     """
-    return _verified(_candidates(_query_plans(keys, term_df), pairs), pairs)
+    return ids_of_words(_verified(_candidates(_query_plans(keys, term_df), words), words), "query")
 
 
-def lowest_and_hits(keys: DataFrame, pairs: DataFrame, term_df: DataFrame,
-                    n: int = 20, first_pass: int = 8) -> DataFrame:
+def lowest_and_hits(keys: DataFrame, words: DataFrame, term_df: DataFrame,
+                    n: int = 20, first_pass: int = 2) -> DataFrame:
     """``query, id, rank``: the ``n`` lowest hits of each query string, exactly.
 
     Equal to ``lowest_hits(and_hits(...), n)``, with work bounded for queries
     whose terms are all very common. A query's candidates are its
-    pivot term's postings, so its lowest candidates are the lowest ids of
-    that term. Pass one takes the
-    ``n * first_pass`` lowest ids of every pivot term once (each task keeps
-    at most that many per term before the shuffle) and verifies them for
-    each query. A query is finished when that yields ``n`` hits or when its
-    pivot has no more ids: its ``n`` lowest hits are then among them. Pass
-    two builds and verifies the remaining candidates of the unfinished
-    queries only. Queries whose terms are all common thus cost a bounded
-    number of probes instead of their whole posting lists.
+    pivot term's ids, so its lowest candidates are the lowest ids of
+    that term. Pass one takes the ``n * first_pass`` lowest bitmap rows of
+    every pivot term once (each task keeps at most that many per term before
+    the shuffle) and verifies them for each query. A query is finished when
+    that yields ``n`` hits or when its pivot has no more ids: its ``n`` lowest
+    hits are then among them. Pass two builds and verifies the remaining
+    candidates of the unfinished queries only. Queries whose terms are all
+    common thus cost a bounded number of probes instead of their whole posting
+    lists.
     """
     plans = _query_plans(keys, term_df)
     size = n * first_pass
     pivots = plans.select(F.col("pivot").alias("term")).distinct()
-    heads = lowest_ids_per_term(pairs.join(pivots, "term", "left_semi"), size + 1)
+    order = Window.partitionBy("term").orderBy("word")
+    heads = (words.join(pivots, "term", "left_semi").withColumn("pos", F.row_number().over(order))
+             .where(F.col("pos") <= size + 1))
     first = plans.join(heads.withColumnRenamed("term", "pivot"), "pivot")
-    hits1 = _verified(first.where(F.col("pos") <= size).select("query", "id", "others"), pairs)
-    found1 = hits1.groupBy("query").agg(F.count(F.lit(1)).alias("_h"))
+    hits1 = _verified(first.where(F.col("pos") <= size).select("query", "word", "bits", "others"), words)
+    found1 = hits1.groupBy("query").agg(F.sum(F.bit_count("bits")).alias("_h"))
     summary = (first.groupBy("query")
-               .agg(F.max("pos").alias("_m"), F.max(F.when(F.col("pos") == size, F.col("id"))).alias("_last"))
+               .agg(F.max("pos").alias("_m"), F.max(F.when(F.col("pos") == size, F.col("word"))).alias("_last"))
                .join(found1, "query", "left"))
     unfinished = (summary.where((F.col("_m") > size) & (F.coalesce(F.col("_h"), F.lit(0)) < n))
                   .select("query", "_last"))
-    rest = (_candidates(plans.join(unfinished.select("query"), "query", "left_semi"), pairs)
-            .join(unfinished, "query").where(F.col("id") > F.col("_last")).drop("_last"))
-    return lowest_hits(hits1.unionByName(_verified(rest, pairs)), n)
+    rest = (_candidates(plans.join(unfinished.select("query"), "query", "left_semi"), words)
+            .join(unfinished, "query").where(F.col("word") > F.col("_last")).drop("_last"))
+    return lowest_hits(ids_of_words(hits1.unionByName(_verified(rest, words)), "query"), n)
 
 
 def lowest_hits(hits: DataFrame, n: int | None = DEFAULT_LIMIT, key: str = "query") -> DataFrame:
@@ -228,7 +246,7 @@ def per_query_id(valid: DataFrame, by_query: DataFrame) -> DataFrame:
     return valid.join(by_query, "query").drop("query")
 
 
-def ranked_search(valid: DataFrame, pairs: DataFrame, term_df: DataFrame, arts: DataFrame,
+def ranked_search(valid: DataFrame, words: DataFrame, term_df: DataFrame, arts: DataFrame,
                   limit: int | None = DEFAULT_LIMIT, analyze: bool = False,
                   extract_match: str = "title", n_sentences: int = DEFAULT_SENTENCES,
                   base_url: str = DEFAULT_BASE_URL, keys: DataFrame | None = None) -> DataFrame:
@@ -240,9 +258,9 @@ def ranked_search(valid: DataFrame, pairs: DataFrame, term_df: DataFrame, arts:
     """
     keys = keys if keys is not None else query_keys(valid, analyze=analyze)
     if limit is None:
-        hits = and_hits(keys, pairs, term_df)
+        hits = and_hits(keys, words, term_df)
     else:
-        hits = lowest_and_hits(keys, pairs, term_df, limit).drop("rank")
+        hits = lowest_and_hits(keys, words, term_df, limit).drop("rank")
     ranked = rank_results(hydrate(hits, arts, n_sentences), extract_match, base_url, bucketed=limit is None)
     return per_query_id(valid, ranked).select(
         "query_id", "rank", "tier", "id", "title", "extract", "title_url", "url")

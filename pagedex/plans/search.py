@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from pagedex.operators import index as IX
 from pagedex.operators import search as S
+from pagedex.operators.bitmaps import bitmap_words, document_frequencies, ids_of_words
 from pagedex.functions.text import valid_query
 from pagedex.operators.snapshots import nth_latest, published_store
 from pagedex.plans.corpus import load_articles
 from pagedex.plans.sql_parts import (
     ARTICLES, QUERY_PIECES, VALID, doc_terms, extract, overlap, pairs, terms,
 )
+from pagedex.session import store
 from pagedex.sources import tables
 
 
@@ -26,21 +28,21 @@ class SearchContext:
         # the per-id de-duplication first.
         self.valid_rows = self.log.select("query").where(valid_query("query"))
         self.arts = load_articles(spark, data_dir)
-        # One shuffle on (term, id), a key without hot values, feeds the term
-        # statistics, the pivot join and the verification semi-join, so the
-        # corpus is tokenized once and Spark reuses the exchange.
-        self.pairs = IX.posting_pairs(self.arts).repartition("term", "id")
-        self.term_df = S.term_df_from_pairs(self.pairs)
+        # The term statistics, the pivot join and the intersection all read the
+        # index. It is stored once, as bitmaps, so that the corpus is tokenized
+        # once however Spark arranges those joins.
+        self.words = store(bitmap_words(IX.posting_pairs(self.arts)))
+        self.term_df = document_frequencies(self.words)
 
     def keys(self, analyze: bool = False) -> DataFrame:
         return S.query_keys(self.valid_rows, analyze=analyze)
 
     def hits(self, analyze: bool = False) -> DataFrame:
-        return S.and_hits(self.keys(analyze), self.pairs, self.term_df)
+        return S.and_hits(self.keys(analyze), self.words, self.term_df)
 
     def ranked(self, **kw) -> DataFrame:
         keys = self.keys(kw.get("analyze", False))
-        return S.ranked_search(self.valid, self.pairs, self.term_df, self.arts, keys=keys, **kw)
+        return S.ranked_search(self.valid, self.words, self.term_df, self.arts, keys=keys, **kw)
 
 
 def query_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +59,7 @@ def and_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_hits(spark: SparkSession, data_dir: str, n: int = S.DEFAULT_LIMIT) -> DataFrame:
     """``query_id, rank, id``: the ``n`` lowest hit ids of each valid query."""
     c = SearchContext(spark, data_dir)
-    hits = S.lowest_and_hits(c.keys(), c.pairs, c.term_df, n)
+    hits = S.lowest_and_hits(c.keys(), c.words, c.term_df, n)
     return S.per_query_id(c.valid, hits).select("query_id", "rank", "id")
 
 
@@ -85,7 +87,7 @@ def query_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``query_id, n_terms, n_hits`` for every valid query, zero hits included."""
     c = SearchContext(spark, data_dir)
     keys = c.keys()
-    return S.per_query_id(c.valid, S.hit_counts(keys, S.and_hits(keys, c.pairs, c.term_df))).select(
+    return S.per_query_id(c.valid, S.hit_counts(keys, S.and_hits(keys, c.words, c.term_df))).select(
         "query_id", "n_terms", "n_hits")
 
 
@@ -93,15 +95,15 @@ def zero_hit_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid queries without hits and why: ``query_id, query, reason, unknown_terms``."""
     c = SearchContext(spark, data_dir)
     keys = c.keys()
-    return S.zero_hit_queries(c.valid, keys, S.and_hits(keys, c.pairs, c.term_df), c.term_df)
+    return S.zero_hit_queries(c.valid, keys, S.and_hits(keys, c.words, c.term_df), c.term_df)
 
 
 def lost_hits_from_cap(spark: SparkSession, data_dir: str, n: int = IX.SERVING_CAP) -> DataFrame:
     """Per valid query, the hits a cap of ``n`` ids per term would hide."""
     c = SearchContext(spark, data_dir)
     keys = c.keys()
-    limits = IX.long_posting_lists_from_pairs(c.pairs, n).select("term", "max_kept_id")
-    lost = S.lost_hits_from_cap(keys, S.and_hits(keys, c.pairs, c.term_df), limits)
+    limits = IX.long_posting_lists_from_pairs(ids_of_words(c.words, "term"), n).select("term", "max_kept_id")
+    lost = S.lost_hits_from_cap(keys, S.and_hits(keys, c.words, c.term_df), limits)
     return S.per_query_id(c.valid, lost).select("query_id", "n_full", "n_capped", "first_lost_id")
 
 
@@ -148,10 +150,10 @@ def search_published_index(spark: SparkSession, data_dir: str, n: int = S.DEFAUL
                            cap: int = IX.SERVING_CAP) -> DataFrame:
     """AND search against the capped serving store: ``query_id, rank, id``."""
     valid = S.valid_queries(tables.search_log(spark, data_dir))
-    store = published_store(tables.index_snapshots(spark, data_dir), cap)
-    pairs = IX.pairs_from_index(store)
-    term_df = store.select("term", F.col("n_ids").alias("df"))
-    hits = S.lowest_and_hits(S.query_keys(valid), pairs, term_df, n)
+    published = published_store(tables.index_snapshots(spark, data_dir), cap)
+    words = bitmap_words(IX.pairs_from_index(published))
+    term_df = published.select("term", F.col("n_ids").alias("df"))
+    hits = S.lowest_and_hits(S.query_keys(valid), words, term_df, n)
     return S.per_query_id(valid, hits).select("query_id", "rank", "id")
 
 

@@ -10,6 +10,7 @@ import pytest
 
 from pagedex.operators import search as S
 from pagedex.plans import corpus, estimates, feed, jobs, keywords, search, serving
+from pagedex.session import store
 from tests.conftest import data_dir
 
 QUERIES = [
@@ -53,9 +54,14 @@ def test_build_index_tokenizes_once(spark):
     assert s.count("regexp_extract_all") == 1
 
 
-def test_search_tokenizes_the_corpus_once(spark):
-    s = plan_text(search.and_search(spark, data_dir("sf0.01")), executed=True)
-    assert s.count("explode(array_distinct(filter(regexp_extract_all") == 1
+@pytest.mark.parametrize("fn", [search.and_search, search.search, search.search_all_hits, search.first_hits])
+def test_search_tokenizes_the_corpus_once(spark, monkeypatch, fn):
+    """For the stored index, and never again in the search itself."""
+    tokens, stored = "explode(array_distinct(filter(regexp_extract_all", []
+    monkeypatch.setattr(search, "store", lambda df: stored.append(plan_text(df)) or store(df))
+    s = plan_text(fn(spark, data_dir("sf0.01")), executed=True)
+    assert [p.count(tokens) for p in stored] == [1]
+    assert tokens not in s
 
 
 def test_keyword_documents_tokenize_once(spark):

@@ -10,6 +10,7 @@ import pytest
 from pagedex.operators import articles as A
 from pagedex.operators import index as IX
 from pagedex.operators import search as S
+from pagedex.operators.bitmaps import bitmap_words, document_frequencies
 from pagedex.plans.keywords import KeywordModel
 from pagedex.sources.tables import WIKI_PAGES
 
@@ -46,8 +47,8 @@ def test_index(arts):
 
 def _search(spark, arts, queries, **kw):
     valid = S.valid_queries(spark.createDataFrame(list(enumerate(queries)), "query_id long, query string"))
-    pairs = IX.posting_pairs(arts)
-    res = S.ranked_search(valid, pairs, S.term_df_from_pairs(pairs), arts, **kw).collect()
+    words = bitmap_words(IX.posting_pairs(arts))
+    res = S.ranked_search(valid, words, document_frequencies(words), arts, **kw).collect()
     out = {}
     for r in sorted(res, key=lambda r: (r["query_id"], r["rank"])):
         out.setdefault(queries[r["query_id"]], []).append(f"{r['id']}:{r['tier']}")
@@ -108,9 +109,9 @@ def test_any_table_of_text_can_be_searched(spark):
 
     docs = spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet")
     arts = docs.select(docs["doc_id"].alias("id"), docs["text"]).where("text is not null")
-    pairs = IX.posting_pairs(arts)
+    words = bitmap_words(IX.posting_pairs(arts))
     valid = spark.createDataFrame([(1, "er tion ing")], "query_id long, query string")
-    hits = S.and_hits(S.query_keys(valid), pairs, S.term_df_from_pairs(pairs))
+    hits = S.and_hits(S.query_keys(valid), words, document_frequencies(words))
     ids = sorted(r["id"] for r in hits.collect())
     assert len(ids) == 33
     assert ids[:20] == [1, 8, 36, 37, 38, 40, 43, 44, 49, 51, 58, 67, 70, 73, 76, 78, 81, 82, 84, 89]
