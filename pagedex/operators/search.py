@@ -26,6 +26,7 @@ from pagedex.functions.text import (
     title_slug, valid_query, word_overlap,
 )
 from pagedex.operators.bitmaps import ids_of_words
+from pagedex.session import store
 
 #: A pivot term's rows are dealt into this many shares, so that a very common one is joined by as many tasks.
 PIVOT_SHARES = 16
@@ -150,25 +151,26 @@ def lowest_and_hits(keys: DataFrame, words: DataFrame, term_df: DataFrame,
     hits are then among them. Pass two builds and verifies the remaining
     candidates of the unfinished queries only. Queries whose terms are all
     common thus cost a bounded number of probes instead of their whole posting
-    lists.
+    lists. The steps between are stored, as each is read several times.
     """
-    plans = _query_plans(keys, term_df)
+    plans = store(_query_plans(keys, term_df))
     size = n * first_pass
     pivots = plans.select(F.col("pivot").alias("term")).distinct()
     order = Window.partitionBy("term").orderBy("word")
     heads = (words.join(pivots, "term", "left_semi").withColumn("pos", F.row_number().over(order))
              .where(F.col("pos") <= size + 1))
-    first = plans.join(heads.withColumnRenamed("term", "pivot"), "pivot")
-    hits1 = _verified(first.where(F.col("pos") <= size).select("query", "word", "bits", "others"), words)
-    found1 = hits1.groupBy("query").agg(F.sum(F.bit_count("bits")).alias("_h"))
-    summary = (first.groupBy("query")
-               .agg(F.max("pos").alias("_m"), F.max(F.when(F.col("pos") == size, F.col("word"))).alias("_last"))
-               .join(found1, "query", "left"))
-    unfinished = (summary.where((F.col("_m") > size) & (F.coalesce(F.col("_h"), F.lit(0)) < n))
-                  .select("query", "_last"))
-    rest = (_candidates(plans.join(unfinished.select("query"), "query", "left_semi"), words)
-            .join(unfinished, "query").where(F.col("word") > F.col("_last")).drop("_last"))
-    return lowest_hits(ids_of_words(hits1.unionByName(_verified(rest, words)), "query"), n)
+    first = store(plans.join(heads.withColumnRenamed("term", "pivot"), "pivot"))
+    hits = store(_verified(first.where(F.col("pos") <= size).select("query", "word", "bits", "others"), words))
+    found = hits.groupBy("query").agg(F.sum(F.bit_count("bits")).alias("_h"))
+    longer = first.where(F.col("pos") > size).select("query")
+    last = first.where(F.col("pos") == size).select("query", F.col("word").alias("_last"))
+    unfinished = store(last.join(longer, "query", "left_semi").join(found, "query", "left")
+                       .where(F.coalesce("_h", F.lit(0)) < n).select("query", "_last"))
+    if not unfinished.isEmpty():
+        rest = _candidates(plans.join(unfinished, "query", "left_semi"), words)
+        rest = rest.join(unfinished, "query").where(F.col("word") > F.col("_last")).drop("_last")
+        hits = hits.unionByName(_verified(rest, words))
+    return lowest_hits(ids_of_words(hits, "query"), n)
 
 
 def lowest_hits(hits: DataFrame, n: int | None = DEFAULT_LIMIT, key: str = "query") -> DataFrame:
