@@ -5,7 +5,8 @@ row per posting) spreads a very common term over many tasks and is what
 joins and set operations work on. The array layout (``term, ids``) is what
 the serving store and snapshots hold; building it puts each term's ids in one
 row, so the rows are produced from distinct postings with map-side
-combining before the shuffle.
+combining before the shuffle. Snapshots hold the array layout in blocks
+(``term, low, high, ids``), so that none of their rows grows with the corpus.
 """
 
 from __future__ import annotations
@@ -18,6 +19,11 @@ from pagedex.functions.text import document_terms
 # Ids kept per term when an index is loaded into the serving store.
 SERVING_CAP = 10_000
 
+#: Numbers in the id range of one posting block, at most 1 MB of ids.
+BLOCK_IDS = 1 << 17
+#: Terms of a lookup that are handed to the scan of a stored index.
+PUSHED_TERMS = 1000
+
 
 def posting_pairs(arts: DataFrame) -> DataFrame:
     """Distinct ``term, id`` postings of articles that are unique by ``id``.
@@ -43,6 +49,42 @@ def inverted_index(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("term").agg(F.sort_array(F.collect_list("id")).alias("ids"))
 
 
+def posting_blocks(pairs: DataFrame, width: int = BLOCK_IDS) -> DataFrame:
+    """``term, low, high, ids``: each term's ids in ascending order, in rows of bounded size.
+
+    A row holds the ids of one range of ``width`` numbers, and the lowest and
+    highest of them. So no row, and no task, ever holds all ids of a very common
+    term. ``pairs`` are distinct ``term, id`` postings.
+    """
+    rows = pairs.groupBy("term", F.floor(F.col("id") / F.lit(width)).alias("_range")).agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    return rows.select("term", F.element_at("ids", 1).alias("low"), F.element_at("ids", -1).alias("high"), "ids")
+
+
+def lowest_ids_of_blocks(blocks: DataFrame, n: int = SERVING_CAP) -> DataFrame:
+    """The ``n`` lowest ids of each term of an index in :func:`posting_blocks`: ``term, ids``, one row per block that has some.
+
+    Only the blocks' sizes are ranked. An index with one row per term works as well.
+    """
+    first = F.element_at("ids", 1)
+    before = F.coalesce(F.sum(F.size("ids")).over(Window.partitionBy("term").orderBy(first).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    left = F.lit(n) - before
+    return blocks.select("term", "ids", left.alias("_left")).where("_left > 0").select("term", F.slice("ids", F.lit(1), F.col("_left").cast("int")).alias("ids"))
+
+
+def rows_of_terms(index: DataFrame, asked: DataFrame, pushed: int = PUSHED_TERMS) -> DataFrame:
+    """Rows of a stored ``index`` whose ``term`` is among those of ``asked``.
+
+    Up to ``pushed`` terms are handed to the scan. A snapshot's files hold
+    neighbouring terms with a Bloom filter each, so those with none of the
+    terms aren't read. More terms than that are in most of its files anyway and
+    are joined.
+    """
+    terms = [r["term"] for r in asked.select("term").where("term is not null").distinct().limit(pushed + 1).collect()]
+    if len(terms) > pushed:
+        return index.join(asked, "term", "left_semi")
+    return index.where(F.col("term").isin(terms))
+
+
 def pairs_from_index(index: DataFrame) -> DataFrame:
     """Row layout from an array-layout index: one ``term, id`` row per posting."""
     return index.select("term", F.explode("ids").alias("id"))

@@ -27,8 +27,8 @@ from pagedex.sources.xml_dump import parse_fragments, quarantined_fragments, rea
 
 
 def build_index_snapshot(spark: SparkSession, data_dir: str, out_root: str, epoch: int | None = None) -> str:
-    """Build the article index and store it as ``<out_root>/<epoch>_wiki_index``."""
-    return storage.write_index_snapshot(corpus.build_index(spark, data_dir), out_root, epoch)
+    """Build the article index and store it as ``<out_root>/<epoch>_wiki_index``, in blocks of bounded size."""
+    return storage.write_index_snapshot(IX.posting_blocks(corpus.posting_pairs(spark, data_dir)), out_root, epoch)
 
 
 def posting_pairs_table(spark: SparkSession, data_dir: str, out_root: str) -> str:
@@ -67,14 +67,14 @@ def refreshed_keyword_tables(spark: SparkSession, data_dir: str, out_root: str,
 
 def merged_snapshot(spark: SparkSession, data_dir: str, out_root: str, epoch: int | None = None) -> str:
     """Merge every stored snapshot into a new snapshot sorted by term."""
-    merged = serving.merge_indexes(spark, data_dir).select("term", "ids")
-    return storage.write_index_snapshot(merged, out_root, epoch)
+    merged = IX.pairs_from_index(tables.index_snapshots(spark, data_dir)).distinct()
+    return storage.write_index_snapshot(IX.posting_blocks(merged), out_root, epoch)
 
 
 def publish_to_table_snapshot(spark: SparkSession, data_dir: str, out_root: str, epoch: int | None = None) -> str:
     """Merge a fresh index with the latest stored snapshot into a new snapshot; the old one is untouched."""
-    merged = serving.publish_index_to_table(spark, data_dir).select("term", "ids")
-    return storage.write_index_snapshot(merged, out_root, epoch)
+    merged = serving.merged_with_latest(spark, data_dir)
+    return storage.write_index_snapshot(IX.posting_blocks(merged), out_root, epoch)
 
 
 def publish_snapshots(spark: SparkSession, snapshots: DataFrame, client_factory: Callable[[], SetClient],
@@ -102,7 +102,7 @@ def refresh_index_snapshot(spark: SparkSession, data_dir: str, out_root: str, ep
     dump = A.articles(tables.wiki_pages(spark, data_dir))
     old = IX.pairs_from_index(stored) if stored is not None else IX.posting_pairs(dump)
     current = R.apply_events(dump, events, with_deleted_before=False)
-    index = IX.inverted_index(feed.refresh_pairs(old, current, changed))
+    index = IX.posting_blocks(feed.refresh_pairs(old, current, changed))
     return storage.write_index_snapshot(index, out_root, epoch)
 
 
@@ -157,7 +157,7 @@ def index_dump_files(spark: SparkSession, path: str, out_root: str, epoch: int |
     """
     pages = parse_fragments(read_dump_files(spark, path)).where("id is not null and text is not null")
     last = pages.groupBy("id").agg(F.max(F.struct("rev_ts", "rev_id", "text")).alias("p")).select("id", "p.text")
-    return storage.write_index_snapshot(IX.inverted_index(IX.posting_pairs(last)), out_root, epoch)
+    return storage.write_index_snapshot(IX.posting_blocks(IX.posting_pairs(last)), out_root, epoch)
 
 
 def load_stored_index(spark: SparkSession, path: str, client_factory: Callable[[], SetClient], n: int = IX.SERVING_CAP) -> None:
@@ -165,7 +165,7 @@ def load_stored_index(spark: SparkSession, path: str, client_factory: Callable[[
 
     Set-adds are idempotent, so a repeated load changes nothing.
     """
-    publish_sets(storage.read_index_snapshot(spark, path).select("term", IX.cap_ids("ids", n).alias("ids")), client_factory)
+    publish_sets(IX.lowest_ids_of_blocks(storage.read_index_snapshot(spark, path), n), client_factory)
 
 
 def sync_store(spark: SparkSession, data_dir: str, out_root: str, client_factory: Callable[[], SetClient],
@@ -175,9 +175,9 @@ def sync_store(spark: SparkSession, data_dir: str, out_root: str, client_factory
     Returns the snapshot's path. Additions and removals can be applied again
     after a stop.
     """
-    index = IX.inverted_index(IX.posting_pairs(feed.current_articles(spark, data_dir)))
+    index = IX.posting_blocks(IX.posting_pairs(feed.current_articles(spark, data_dir)))
     path = storage.write_index_snapshot(index, out_root, epoch)
-    target = storage.read_index_snapshot(spark, path).select("term", F.explode(IX.cap_ids("ids", n)).alias("id"))
+    target = IX.pairs_from_index(IX.lowest_ids_of_blocks(storage.read_index_snapshot(spark, path), n))
     stored = IX.pairs_from_index(serving.publish_index(spark, data_dir, n))
     apply_changes(store_changes(stored, target), client_factory)
     return path
@@ -203,7 +203,7 @@ def refresh_articles_table(spark: SparkSession, data_dir: str, out_root: str) ->
 
 def index_from_adds_snapshot(spark: SparkSession, data_dir: str, out_root: str, epoch: int | None = None) -> str:
     """Store the index of the articles after the adds dumps are merged in, as a new snapshot."""
-    return storage.write_index_snapshot(feed.refresh_index_from_adds(spark, data_dir), out_root, epoch)
+    return storage.write_index_snapshot(IX.posting_blocks(IX.posting_pairs(feed.merge_dump_into_pages(spark, data_dir))), out_root, epoch)
 
 
 def ingest_dump_tables(spark: SparkSession, data_dir: str, out_root: str) -> tuple[str, str]:

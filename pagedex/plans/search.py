@@ -133,15 +133,13 @@ def index_term_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids of every term typed in the query log, from the latest stored snapshot: ``term, ids, n_ids``.
 
     Terms are looked up as typed. Those that the snapshot lacks have an empty
-    list. The range of the terms asked for reaches the Parquet scan as a
-    filter, so files and row groups of a term-ordered snapshot outside it are
-    skipped.
+    list. Where the terms asked for are few, the scan skips stored data that
+    holds none of them, see :func:`pagedex.operators.index.rows_of_terms`.
     """
     log = tables.search_log(spark, data_dir)
     asked = log.select(F.explode(F.split("query", " ")).alias("term")).where(F.col("term") != "").distinct()
-    low, high = (asked.agg(f("term")).scalar() for f in (F.min, F.max))
-    rows = nth_latest(tables.index_snapshots(spark, data_dir)).where(F.col("term").between(low, high))
-    postings = rows.join(asked, "term", "left_semi").select("term", F.explode("ids").alias("id")).distinct()
+    rows = IX.rows_of_terms(nth_latest(tables.index_snapshots(spark, data_dir)), asked)
+    postings = IX.pairs_from_index(rows).distinct()
     ids = F.coalesce("ids", F.array().cast("array<bigint>"))
     return asked.join(IX.inverted_index(postings), "term", "left").select("term", ids.alias("ids"), F.size(ids).cast("long").alias("n_ids"))
 

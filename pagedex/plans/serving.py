@@ -47,11 +47,15 @@ def stale_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return SN.stale_postings(SN.nth_latest(_snaps(spark, data_dir)), load_articles(spark, data_dir))
 
 
+def merged_with_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings of a fresh index and of the latest stored snapshot together: distinct ``term, id``."""
+    old = IX.pairs_from_index(SN.nth_latest(_snaps(spark, data_dir)))
+    return old.unionByName(IX.posting_pairs(load_articles(spark, data_dir))).distinct()
+
+
 def publish_index_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fresh index merged with the latest stored snapshot: ``term, ids, n_ids``."""
-    old = IX.pairs_from_index(SN.nth_latest(_snaps(spark, data_dir)))
-    new = IX.posting_pairs(load_articles(spark, data_dir))
-    merged = IX.inverted_index(old.unionByName(new).distinct())
+    merged = IX.inverted_index(merged_with_latest(spark, data_dir))
     return merged.select("term", "ids", F.size("ids").cast("long").alias("n_ids"))
 
 

@@ -12,6 +12,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from pagedex.operators import index as IX
 from pagedex.plans import corpus, feed, jobs, serving
 from pagedex.sources import storage, tables
 from tests.conftest import data_dir, rows_of_spark
@@ -51,6 +52,11 @@ def store_contents(folder: str) -> dict[str, list[int]]:
     return {k: sorted(int(m) for m in v) for k, v in sets.items() if v}
 
 
+def whole_lists(snapshot):
+    """One row per term from a snapshot's blocks."""
+    return IX.inverted_index(IX.pairs_from_index(snapshot))
+
+
 def test_snapshot_is_written_once_sorted_and_read_back(spark):
     d = data_dir("sf0.01")
     root = tempfile.mkdtemp(prefix="pagedex-snap-")
@@ -58,7 +64,7 @@ def test_snapshot_is_written_once_sorted_and_read_back(spark):
     assert path.endswith("/1700000000_wiki_index")
     assert [e for e, _ in storage.list_snapshots(spark, root)] == [1700000000]
     back = storage.read_index_snapshot(spark, path)
-    assert rows_of_spark(back) == rows_of_spark(corpus.build_index(spark, d))
+    assert rows_of_spark(whole_lists(back)) == rows_of_spark(corpus.build_index(spark, d))
     # Files hold contiguous, ordered term ranges.
     ranges = (back.withColumn("f", F.input_file_name()).groupBy("f")
               .agg(F.min("term").alias("lo"), F.max("term").alias("hi")).orderBy("lo").collect())
@@ -74,7 +80,7 @@ def test_refresh_from_stored_snapshot_equals_refresh_index(spark):
     root = tempfile.mkdtemp(prefix="pagedex-snap-")
     jobs.build_index_snapshot(spark, d, root, epoch=1)
     path = jobs.refresh_index_snapshot(spark, d, root, epoch=2)
-    assert rows_of_spark(storage.read_index_snapshot(spark, path)) == rows_of_spark(feed.refresh_index(spark, d))
+    assert rows_of_spark(whole_lists(storage.read_index_snapshot(spark, path))) == rows_of_spark(feed.refresh_index(spark, d))
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -152,7 +158,7 @@ def test_refreshed_keywords_and_adds_index_are_stored(spark):
     _, top = jobs.refreshed_keyword_tables(spark, d, root)
     assert rows_of_spark(spark.read.parquet(top)) == rows_of_spark(keywords.refresh_keywords(spark, d))
     snap = jobs.index_from_adds_snapshot(spark, d, root, epoch=5)
-    assert rows_of_spark(storage.read_index_snapshot(spark, snap)) == rows_of_spark(feed.refresh_index_from_adds(spark, d))
+    assert rows_of_spark(whole_lists(storage.read_index_snapshot(spark, snap))) == rows_of_spark(feed.refresh_index_from_adds(spark, d))
 
 
 def test_unmarked_directories_are_not_listed(spark):
