@@ -37,9 +37,14 @@ def _long_lines(column: pa.Array):
     return lines, np.flatnonzero(lines.ends - lines.starts >= MIN_BYTES)
 
 
+def _character_begins(data: np.ndarray) -> np.ndarray:
+    """Where each character of UTF-8 ``data`` begins."""
+    return np.flatnonzero(data & 0xC0 != 0x80)
+
+
 def _characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each character of UTF-8 ``data`` begins, and its bytes as one number."""
-    begins = np.flatnonzero(data & 0xC0 != 0x80)
+    begins = _character_begins(data)
     sizes = np.diff(np.append(begins, len(data)))
     values = data[begins].astype(np.uint32)
     for k in range(1, 4):
@@ -62,7 +67,7 @@ def _probes(lines, which: np.ndarray, edits: int = EDITS) -> tuple[np.ndarray, n
     The mark is the line's hash with its last bit set for a posting. A line's
     own segments serve as postings and as probes for lines of its length.
     """
-    begins = np.append(_characters(lines.data)[0], len(lines.data))
+    begins = np.append(_character_begins(lines.data), len(lines.data))
     starts = np.searchsorted(begins, lines.starts[which])
     lengths = np.searchsorted(begins, lines.ends[which]) - starts
     marks = lines.hashes[which] & ~np.uint64(1)

@@ -9,6 +9,7 @@ lower-casing A-Z byte by byte is exact for any text.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -57,10 +58,16 @@ class _Powers:
 _byte_powers, _word_powers = _Powers(_BASE), _Powers(_WORD_BASE)
 
 
-def _span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, powers: _Powers) -> np.ndarray:
-    up, down = powers.get(len(values) + 1)
+def _rolling_sums(values: np.ndarray, powers: _Powers) -> np.ndarray:
+    """Sums from which the hash of any span of ``values`` follows."""
+    up, _ = powers.get(len(values) + 1)
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * up[: len(values)], out=sums[1:])
+    return sums
+
+
+def _span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray, powers: _Powers) -> np.ndarray:
+    _, down = powers.get(len(sums))
     found = sums[ends]
     found -= sums[starts]
     found *= down[starts]
@@ -84,6 +91,14 @@ class Words:
     first: np.ndarray
     offsets: np.ndarray
 
+    @cached_property
+    def _byte_sums(self) -> np.ndarray:
+        return _rolling_sums(_BYTE_VALUES[self.data], _byte_powers)
+
+    @cached_property
+    def _word_sums(self) -> np.ndarray:
+        return _rolling_sums(self.hashes, _word_powers)
+
     @property
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
@@ -109,7 +124,7 @@ class Words:
 
     def byte_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hashes of the bytes ``data[starts[i]:ends[i]]``."""
-        return _span_hashes(_BYTE_VALUES[self.data], starts, ends, _byte_powers)
+        return _span_hashes(self._byte_sums, starts, ends, _byte_powers)
 
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Starts of the runs of ``size`` words inside one text, and the runs' hashes."""
@@ -122,7 +137,7 @@ class Words:
 
     def span_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hashes of the word sequences ``starts[i]:ends[i]``, equal for equal words wherever they stand."""
-        return _span_hashes(self.hashes, starts, ends, _word_powers)
+        return _span_hashes(self._word_sums, starts, ends, _word_powers)
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -156,8 +171,10 @@ def split_words(column: pa.Array, separators: bytes = WHITE_SPACE, lower: bool =
     after[:-1] = inside[1:]
     after[edges[edges > 0] - 1] = False
     ends = np.flatnonzero(inside & ~after) + 1
-    hashes = _span_hashes(_BYTE_VALUES[data], starts, ends, _byte_powers) if hashed else np.zeros(0, np.uint64)
-    return Words(data, starts, ends, hashes, np.searchsorted(starts, offsets), offsets)
+    words = Words(data, starts, ends, np.zeros(0, np.uint64), np.searchsorted(starts, offsets), offsets)
+    if hashed:
+        words.hashes = words.byte_hashes(starts, ends)
+    return words
 
 
 def repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
