@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagedex.llm.frames import in_fold, measure_texts, read
@@ -23,7 +23,7 @@ ORDER = 4
 DISCOUNT = 0.75
 #: Labelled documents of each language that the models are fitted on.
 SAMPLE_ROWS = 400
-#: The prediction for texts that are null, have no letter or fit no model.
+#: The prediction for texts that are null or have no letter.
 UNKNOWN = "und"
 #: Languages beyond this many are a sign of a wrong label column.
 MAX_LANGUAGES = 500
@@ -95,18 +95,22 @@ class LanguageModels:
         sums += np.bincount(rows, minlength=len(column))[:, None] * np.log(UNSEEN)
         return -sums / np.maximum(counts, 1)[:, None] / np.log(2), counts
 
-    def predict(self, column: pa.Array) -> tuple[list[str], np.ndarray]:
-        """The language of each text and the confidence in it, 0 for ``und``."""
+    def predict(self, column: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The closest language of each text, the confidence in it, and whether the text is in none.
+
+        Texts without a letter are ``und``, with confidence 0.
+        """
         if not self.languages:
-            return [UNKNOWN] * len(column), np.zeros(len(column))
+            return [UNKNOWN] * len(column), np.zeros(len(column)), np.ones(len(column), bool)
         bits, counts = self.bits(column)
         best = bits.argmin(1)
         lead = np.minimum(counts, 200)[:, None] * (bits - bits.min(1, keepdims=True)) * np.log(2)
         score = 1 / np.exp(-lead).sum(1)
-        known = counts > 1
+        written = np.asarray(pc.match_substring_regex(pc.fill_null(column, ""), r"\pL"))
+        rejected = ~written
         if self.limits is not None:
-            known &= bits.min(1) <= self.limits[best] + 8 / np.sqrt(np.maximum(counts, 1))
-        return [self.languages[k] if ok else UNKNOWN for k, ok in zip(best.tolist(), known.tolist(), strict=True)], np.where(known, score, 0.0)
+            rejected |= bits.min(1) > self.limits[best] + 8 / np.sqrt(np.maximum(counts, 1))
+        return [self.languages[k] if ok else UNKNOWN for k, ok in zip(best.tolist(), written.tolist(), strict=True)], np.where(written, score, 0.0), rejected
 
 
 def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -170,48 +174,48 @@ def labelled_sample(docs: DataFrame, key: str = "doc_id", text: str = "text", la
     languages = [r[0] for r in docs.where(F.col(label).isNotNull()).select(label).distinct().limit(MAX_LANGUAGES + 1).collect()]
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"{label} has more than {MAX_LANGUAGES} values")
-    order = [F.xxhash64(F.col(key).cast("string")), key]
-    texts: dict[str, pa.Array] = {}
-    for language in sorted(languages):
-        picked = docs.where((F.col(label) == language) & F.col(text).isNotNull()).select(F.col(key)).orderBy(*order).limit(rows)
-        found = docs.where(F.col(label) == language).join(F.broadcast(picked.distinct()), key, "left_semi")
-        table = found.select(F.xxhash64(F.col(key).cast("string")).alias("order"), F.col(text).cast("string").alias("text")).toArrow().sort_by("order")
-        column = table.column("text").cast(pa.large_string())
-        if len(column):
-            texts[language] = pa.concat_arrays(column.chunks)
-    return texts
+    labelled = docs.where(F.col(label).isNotNull() & F.col(text).isNotNull()).select(
+        F.col(key).alias("key"), F.col(label).alias("label"), F.xxhash64(F.col(key).cast("string")).alias("order"), F.col(text).cast("string").alias("text")
+    )
+    # Tasks cut each language to its first rows before the shuffle, so a frequent one is no burden.
+    first = F.row_number().over(Window.partitionBy("label").orderBy("order", "key"))
+    picked = labelled.select("key", "label", "order").withColumn("n", first).where(F.col("n") <= rows).select("key", "label").distinct()
+    table = labelled.join(F.broadcast(picked), ["key", "label"], "left_semi").select("label", "order", "text").toArrow().sort_by([("label", "ascending"), ("order", "ascending")])
+    labels, column = table.column("label"), table.column("text").cast(pa.large_string())
+    return {language: pa.concat_arrays(column.filter(pc.equal(labels, language)).chunks) for language in labels.unique().to_pylist()}
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: its key, ``lang_pred`` and ``score``.
+    """One row per document: its key, ``lang_pred``, ``score`` and ``rejected``.
 
-    Null texts, texts without a letter and texts unlike all languages are
-    ``und`` with score 0.
+    Null texts and texts without a letter are ``und`` with score 0. These and
+    texts unlike all languages are ``rejected``; the latter still get the
+    closest language.
     """
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def measure(column):
-        languages, scores = shared.value.predict(column)
-        return [pa.array(languages, pa.string()), pa.array(scores, pa.float64())]
+        languages, scores, rejected = shared.value.predict(column)
+        return [pa.array(languages, pa.string()), pa.array(scores, pa.float64()), pa.array(rejected)]
 
-    return measure_texts(docs, measure, "lang_pred string, score double", key, text)
+    return measure_texts(docs, measure, "lang_pred string, score double, rejected boolean", key, text)
 
 
 def keep_identified(docs: DataFrame, models: LanguageModels, text: str = "text") -> DataFrame:
-    """The documents in a known language, in the columns of ``docs``."""
+    """The documents in a known language, in the columns of ``docs``; those with null texts or no letter go, repeated rows stay."""
     at, shared = docs.columns.index(text), docs.sparkSession.sparkContext.broadcast(models)
 
     def run(batches):
         for block in blocks(batches, text):
-            languages, _ = shared.value.predict(block.column(at))
-            yield block.filter(pa.array([x != UNKNOWN for x in languages]))
+            _, _, rejected = shared.value.predict(block.column(at))
+            yield block.filter(pa.array(~rejected))
 
     return docs.mapInArrow(run, docs.schema)
 
 
 def document_languages(spark, folder: str) -> DataFrame:
-    """The language of every document by models that never saw the held-out quarter: ``doc_id, held_out, lang_pred, score``."""
+    """The language of every document by models that never saw the held-out quarter: ``doc_id, held_out, lang_pred, score, rejected``."""
     docs = read(spark, folder, "documents")
     held_out = in_fold("doc_id", 4, 2)
     found = identify_languages(docs, fit(labelled_sample(docs.where(~held_out))))
-    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import zlib
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -40,15 +41,24 @@ def _byte_characters() -> dict[str, int]:
 
 
 @lru_cache(maxsize=1)
-def byte_level_encoding(definition: str):
-    """A fast encoder with the ids of a byte-level BPE tokenizer, from the text of its JSON file."""
+def byte_level_encoder(definition: str) -> Callable[[str], np.ndarray]:
+    """A fast function from a text to the ids of a byte-level BPE tokenizer, given the text of its JSON file."""
     import tiktoken
+    from tokenizers import Tokenizer
 
     model = json.loads(definition)
     special = {t["content"]: t["id"] for t in model["added_tokens"]}
     of = _byte_characters()
     ranks = {bytes(of[c] for c in token): n for token, n in model["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    fast, exact = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special), Tokenizer.from_str(definition)
+
+    def encode(content: str) -> np.ndarray:
+        try:
+            return fast.encode_to_numpy(content, allowed_special="all")
+        except ValueError:  # runs of about a million spaces are too long for the split pattern
+            return np.array(exact.encode(content, add_special_tokens=False).ids, np.uint32)
+
+    return encode
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", size: int = SEQUENCE_TOKENS, end: int = END_TOKEN) -> DataFrame:
@@ -65,11 +75,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str
     schema = T.StructType([rows.schema[0], *T._parse_datatype_string("start long, length long, ids_crc32 long, doc_tokens long, ids array<int>").fields])
 
     def run(batches):
-        encoding = byte_level_encoding(definition.value)
+        encode = byte_level_encoder(definition.value)
         for block in blocks(batches):
             row, start, length, crc, total, pieces = [], [], [], [], [], []
             for r, content in enumerate(block.column(1).to_pylist()):
-                ids = np.append(encoding.encode_to_numpy(content or "", allowed_special="all"), end).astype("<u4")
+                ids = np.append(encode(content or ""), end).astype("<u4")
                 for at in range(0, len(ids), size):
                     piece = ids[at : at + size]
                     row.append(r)

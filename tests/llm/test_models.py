@@ -43,9 +43,12 @@ def test_texts_in_no_known_language_are_rejected(spark):
     texts = [english * 5, german * 5] * 8
     docs = documents(spark, texts, {i: ("en", "de")[i % 2] for i in range(16)})
     models = languages.fit(languages.labelled_sample(docs))
-    odd = documents(spark, ["The bird sat and looked.", "Das Haus und der Hund", None, "", "12 !?", "\u4e2d\u6587\u5b57\u6bcd" * 30, "zxqj kvwq " * 30])
-    got = {r.doc_id: r.lang_pred for r in languages.identify_languages(odd, models).collect()}
-    assert got == {0: "en", 1: "de", 2: "und", 3: "und", 4: "und", 5: "und", 6: "und"}
+    odd = documents(spark, ["The bird sat and looked.", "Das Haus und der Hund", None, "", "12 !?", "\u4e2d\u6587\u5b57\u6bcd" * 30, "zxqj kvwq " * 30, "\u0301"])
+    got = {r.doc_id: r for r in languages.identify_languages(odd, models).collect()}
+    assert [got[i].lang_pred for i in range(5)] == ["en", "de", "und", "und", "und"]
+    assert {got[5].lang_pred, got[6].lang_pred} <= {"en", "de"}
+    assert got[7].lang_pred == "und"
+    assert [got[i].rejected for i in range(8)] == [False, False, True, True, True, True, True, True]
     kept = languages.keep_identified(odd, models)
     assert kept.schema == odd.schema
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1]

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 from pagedex.llm import packing
 from tests.llm.rows import ODD_TEXTS, documents, sentences
 
-TEXTS = [*sentences(11, 60, 300, 5, 900), *ODD_TEXTS, "it's  we'll\t12345 <|endoftext|> naïve 中文字 \r\n\r\n x  ", "long words " * 4000]
+TEXTS = [*sentences(11, 60, 300, 5, 900), *ODD_TEXTS, "it's  we'll\t12345 <|endoftext|> naïve 中文字 \r\n\r\n x  ", "long words " * 4000, " " * 1_500_000 + "x"]
 
 
 def test_pieces_round_trip_and_sequences_have_no_gaps(spark):
