@@ -125,7 +125,7 @@ KEYWORD_DRIFT_SQL = (f"WITH {ARTICLES},\n{EVENTS},\n{FEED_APPLIED},\n{keyword_ct
        o.rank::BIGINT AS old_rank, n.rank::BIGINT AS new_rank
 FROM (SELECT * FROM ranked WHERE rank <= 100) o
 FULL JOIN (SELECT * FROM new_ranked WHERE rank <= 100) n ON o.id = n.id AND o.term = n.term
-WHERE coalesce(o.id, n.id) IN (SELECT id FROM ranked) AND coalesce(o.id, n.id) IN (SELECT id FROM new_ranked)
+WHERE coalesce(o.id, n.id) IN (SELECT id FROM docs) AND coalesce(o.id, n.id) IN (SELECT id FROM new_docs)
   AND o.rank IS DISTINCT FROM n.rank""")
 
 REFRESHED_TOP_TERMS_SQL = (f"WITH {ARTICLES},\n{EVENTS},\n{FEED_APPLIED},\n{keyword_ctes('applied')}\n"
