@@ -1,11 +1,10 @@
 """Toxicity scores from two class-conditional Kneser-Ney models.
 
-One model is counted on toxic texts, one on ordinary ones. Both predict the
-stems of words (their first letters, so that inflected and compounded forms
-count together), and both fall back on the same continuation counts: how many
-different words a stem begins in either class. A stem that is rare everywhere
-thus has nearly the same probability in both, and only expressions that one
-class clearly prefers tell them apart.
+One model is counted on toxic texts, one on ordinary ones. Both predict words
+and fall back on the same continuation counts: after how many different words a
+word stands in either class. A word that is rare everywhere thus has nearly the
+same probability in both. A text's score compares its log-likelihoods under both
+models, divided by its number of words.
 """
 
 from __future__ import annotations
@@ -19,42 +18,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagedex.llm.frames import in_fold, measure_texts, read
-from pagedex.llm.tokens import NOT_ALPHANUMERIC, blocks, per_row, split_words
+from pagedex.llm.tokens import NOT_ALPHANUMERIC, Words, blocks, mix, per_row, split_words
 
-STEM_LETTERS = 5
 DISCOUNT = 0.75
-#: Log-likelihood ratios up to this (in nats) also arise between two samples of ordinary text.
-MARGIN = 2.0
+#: Log-likelihoods of a word that differ by up to this (in nats) also arise between two samples of ordinary text; they count as equal.
+MARGIN = 3.0
 #: Labelled documents that the models are fitted on, for each class.
 SAMPLE_ROWS = 2000
 THRESHOLD = 0.7
 
 
-def stems(column: pa.Array, letters: int = STEM_LETTERS):
-    """The words of each text, in lower case, and the hashes of their first ``letters`` characters."""
-    words = split_words(pc.utf8_lower(column.cast(pa.large_string())), NOT_ALPHANUMERIC)
-    characters = np.flatnonzero((words.data & 0xC0) != 0x80)
-    after = np.searchsorted(characters, words.starts) + letters
-    ends = np.minimum(np.append(characters, len(words.data))[np.minimum(after, len(characters))], words.ends)
-    return words, words.byte_hashes(words.starts, ends)
+def _words(column: pa.Array) -> Words:
+    """The words of each text, in lower case."""
+    return split_words(pc.utf8_lower(column.cast(pa.large_string())), NOT_ALPHANUMERIC)
 
 
 @dataclass
 class ToxicityModel:
-    """Stems with clear evidence in ascending order of their hashes, and a logistic calibration."""
+    """Words whose log-likelihoods differ between the classes, in ascending order of their hashes, and a logistic calibration.
 
-    stems: np.ndarray
+    ``evidence`` is the toxic log-likelihood less the ordinary one, drawn
+    towards 0 by :data:`MARGIN`.
+    """
+
+    words: np.ndarray
     evidence: np.ndarray
     slope: float = 0.0
     base: float = 0.0
 
     def measure(self, column: pa.Array) -> np.ndarray:
-        """Evidence for toxicity per word of each text; 0 for texts without words."""
-        words, found = stems(column)
-        if not len(self.stems) or not len(found):
+        """Difference of each text's two log-likelihoods per word; 0 for texts without words."""
+        words = _words(column)
+        if not len(self.words) or not len(words.hashes):
             return np.zeros(len(column))
-        at = np.minimum(np.searchsorted(self.stems, found), len(self.stems) - 1)
-        weights = np.where(self.stems[at] == found, self.evidence[at], 0.0)
+        at = np.minimum(np.searchsorted(self.words, words.hashes), len(self.words) - 1)
+        weights = np.where(self.words[at] == words.hashes, self.evidence[at], 0.0)
         return per_row(np.round(weights * 1e6).astype(np.int64), words.first) / 1e6 / np.maximum(words.counts, 1)
 
     def score(self, column: pa.Array) -> np.ndarray:
@@ -62,7 +60,8 @@ class ToxicityModel:
 
 
 def _scale(evidence: np.ndarray) -> np.ndarray:
-    return np.log(evidence + 1e-3) - np.log(1e-3)
+    """Small differences spread out, large ones drawn together, on either side of 0."""
+    return np.arcsinh(evidence * 100)
 
 
 def _parts(texts: pa.Array) -> list[pa.Array]:
@@ -70,19 +69,19 @@ def _parts(texts: pa.Array) -> list[pa.Array]:
 
 
 def _count(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
-    parts = [(words.hashes, found, words.counts) for words, found in map(stems, _parts(texts))]
-    whole, found, counts = (np.concatenate([np.zeros(0, kind), *(p[k] for p in parts)]) for k, kind in enumerate((np.uint64, np.uint64, np.int64)))
+    parts = [(w.hashes, np.concatenate(([0], w.hashes[:-1])).astype(np.uint64)[: len(w.hashes)], w.counts) for w in map(_words, _parts(texts))]
+    found, before, counts = (np.concatenate([np.zeros(0, kind), *(p[k] for p in parts)]) for k, kind in enumerate((np.uint64, np.uint64, np.int64)))
     labels = np.repeat(toxic, counts)
     known, codes = np.unique(found, return_inverse=True)
-    distinct = np.unique(whole, return_index=True)[1]
+    distinct = np.unique(mix(before) ^ found, return_index=True)[1]
     shared = np.bincount(codes[distinct], minlength=len(known)) / max(len(distinct), 1)
     chances = []
     for label in (False, True):
-        counts = np.bincount(codes[labels == label], minlength=len(known))
-        chances.append((np.maximum(counts - DISCOUNT, 0) + DISCOUNT * np.count_nonzero(counts) * shared) / max(counts.sum(), 1))
-    ratio = np.log(np.maximum(chances[1], 1e-300)) - np.log(np.maximum(chances[0], 1e-300)) if labels.any() and not labels.all() else np.zeros(len(known))
-    clear = ratio > MARGIN
-    return ToxicityModel(known[clear], ratio[clear] - MARGIN)
+        uses = np.bincount(codes[labels == label], minlength=len(known))
+        chances.append((np.maximum(uses - DISCOUNT, 0) + DISCOUNT * np.count_nonzero(uses) * shared) / max(uses.sum(), 1))
+    ratio = np.log(chances[1]) - np.log(chances[0]) if labels.any() and not labels.all() else np.zeros(len(known))
+    differs = np.abs(ratio) > MARGIN
+    return ToxicityModel(known[differs], (ratio - np.sign(ratio) * MARGIN)[differs])
 
 
 def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
@@ -121,7 +120,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, key: str = "doc_id", tex
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: its key and ``score``, from 0 (ordinary) to 1 (toxic). Null counts as empty text."""
+    """One row per document: its key and ``score``, from 0 (ordinary) to 1 (toxic).
+
+    Null, empty and wordless texts count as evidence for neither class and get
+    the calibration's base score. Repeated rows are scored alike, each once; an
+    empty table gives no rows.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return measure_texts(docs, lambda column: [pa.array(shared.value.score(column))], "score double", key, text)
 

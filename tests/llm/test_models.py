@@ -1,7 +1,11 @@
 """Held-out accuracy of the trained classifiers, on given and on made-up rows."""
 
+import math
 import os
+from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,3 +77,29 @@ def test_rules_decide_and_the_model_judges_the_rest(spark):
     pages = spark.createDataFrame([(i, u, "x") for i, u in enumerate(cases)], "page_id long, url string, host string")
     got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in urls.judge_urls(pages, weights).collect()}
     assert [got[i] for i in range(len(cases))] == list(cases.values())
+
+
+def test_toxicity_counts_match_plain_ones():
+    """The evidence of every word, computed from the definition on made-up texts."""
+    texts = ["bad bad bad Bad word here", "good day good day good day", None, "", "bad word bad", "good morning here"] * 3
+    toxic = np.array([True, False, False, True, True, False] * 3)
+    words = [(t or "").lower().split() for t in texts]
+    uses = [Counter(w for ws, label in zip(words, toxic, strict=True) if label == k for w in ws) for k in (False, True)]
+    flat = [w for ws in words for w in ws]
+    follows = Counter(w for _, w in set(zip([None, *flat], flat, strict=False)))
+
+    def chance(word, k):
+        n, kinds = sum(uses[k].values()), len(uses[k])
+        return (max(uses[k][word] - toxicity.DISCOUNT, 0) + toxicity.DISCOUNT * kinds * follows[word] / sum(follows.values())) / n
+
+    model = toxicity._count(pa.array(texts, pa.string()), toxic)
+    for word in set(flat):
+        ratio = math.log(chance(word, True) / chance(word, False))
+        want = math.copysign(max(abs(ratio) - toxicity.MARGIN, 0), ratio)
+        assert model.measure(pa.array([word]))[0] == pytest.approx(want, abs=1e-5)
+
+
+def test_toxicity_of_an_empty_table(spark):
+    docs = documents(spark, ["a"]).limit(0)
+    model = toxicity.fit(pa.array([], pa.string()), np.zeros(0, bool))
+    assert toxicity.score_toxicity(docs, model).collect() == []
