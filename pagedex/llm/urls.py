@@ -26,35 +26,33 @@ BLOCK_SCORE = 0.7
 SIZES = (3, 4, 5)
 WEIGHTS = 1 << 16
 
-#: Made-up addresses of sites that a text corpus is better off without.
+#: Made-up addresses of sites that a text corpus is better off without: gambling, medicines, adult, pirated, fraudulent and advertising ones.
 UNWANTED = (
-    "casino-royal.example/slots/win", "www.win-casino-online.example/bonus", "poker-bonus.example/free-spins", "mega-jackpot.example/play", "best-betting-tips.example/en/odds",
-    "cheap-pills-store.example/buy", "pills-online.example/discount", "buy-viagra.example/order", "cheap-meds.example/pharmacy", "discount-pharmacy.example/cheap-pills",
-    "spam-farm.example/page", "link-farm.example/links", "seo-spam.example/backlinks", "free-traffic-farm.example/click", "content-farm.example/spam",
-    "xxx-videos.example/hot", "hot-adult-cams.example/live", "porn-tube.example/watch", "sexy-singles.example/dating", "adult-xxx.example/free",
-    "free-download-crack.example/keygen", "warez-torrents.example/cracked", "serial-keygen.example/full", "replica-watches.example/cheap", "payday-loans-fast.example/apply",
-    "crypto-doubler.example/invest", "win-free-iphone.example/claim", "click-here-now.example/offer", "make-money-fast.example/earn", "weight-loss-miracle.example/buy-now",
-    "ads-server.example/banner", "click-tracker.example/ads", "m.track-ads.example/pixel", "adult-chat.example/x", "www.adserver-track.example/count",
-    "casino-wins.example/roulette", "free-betting.example/stakes", "sports-bets-free.example/live", "casino-tables.example/deal", "cheap-pillstore.example/pharma",
+    "royal-casino.example/roulette", "www.onlinecasino24.example/bonus", "luckyslots.example/jackpot", "pokerstakes.example/sign-up", "sportsbetting-odds.example/live", "bingo-bonus.example/free-spins", "casinobonus.example", "bet365days.example/wager",
+    "buy-viagra-online.example/order", "discountpharmacy.example/no-prescription", "dietpills.example/order-now", "cheapmeds.example/tablets", "pillshop.example/cialis", "slimming-pills.example/buy", "cheap-steroids.example/shop",
+    "xxxvideos.example/hot", "adult-webcams.example/live", "freeporn.example/watch", "sexdating.example/singles", "escort-girls.example/nude",
+    "crackedsoftware.example/keygen", "warez-download.example/full-crack", "torrent-movies.example/free-download", "serialkeys.example/activation",
+    "replica-watches.example/cheap", "payday-loans.example/apply", "bitcoin-doubler.example/invest", "win-a-phone.example/claim-prize", "getrichquick.example/earn-money", "free-giftcards.example/winner",
+    "adserver.example/banner", "ads.clicktracking.example/pixel", "popup-ads.example/click", "tracking-pixel.example/collect", "banner-ads.example/serve",
+    "spamlinks.example/backlinks", "buy-backlinks.example/seo", "linkfarm.example/directory", "spam-blog.example/auto-posts", "cheap-traffic.example/buy-clicks",
 )
 #: Made-up addresses of ordinary sites.
 ORDINARY = (
-    "www.city-library.example/en/catalogue", "blog.gardening.example/en/2021/roses", "news.morning-post.example/world/article", "university.example/research/physics", "docs.software.example/en/manual/install",
-    "m.weather.example/en/forecast", "recipes.kitchen.example/fr/tarte", "history.museum.example/de/ausstellung", "forum.cycling.example/thread/1834", "www.hospital.example/patients/visiting",
-    "en.encyclopedia.example/wiki/River", "travel.guide.example/es/madrid", "blog.threading.example/en/471", "m.thethings.example/en/25", "www.othernation.example/en/148.html",
-    "theatre.example/fr/414", "blog.hinterland.example/de/612", "therein.example/en/676", "school.example/students/timetable", "www.government.example/en/services/tax",
-    "science.journal.example/volume/12/paper", "music.orchestra.example/concerts", "blog.nation.example/es/533", "www.anthem.example/en/334", "station.example/en/853",
-    "football.club.example/results", "parliament.example/debates/1998", "m.booksellers.example/fiction", "bakery.example/about", "maps.example/region/north",
-    "some-thoughts.example/notes", "handsome.example/fashion", "www.thistle.example/plants", "m.table-tennis.example/clubs", "blog.pebble.example/beach",
-    "thames.example/boats", "others.example/letters", "northern-lights.example/photos", "the-hens.example/farm", "wholesome.example/bread",
-    "anthology.example/poems", "www.batheshop.example/towels", "method.example/lessons", "m.honest.example/reviews", "garden-net.example/trees",
-    "noble.example/castles", "stone.example/walls", "www.lighthouse.example/coast", "mathematics.example/proofs", "season.example/fruit",
-    "thither.example/en/217", "the-three-hills.example/walks", "blog.heather.example/fr/90", "m.thatcher.example/en/7.html", "www.tradition.example/crafts",
+    "www.citylibrary.example/catalogue", "gardening-notes.example/roses", "morningpost.example/world", "physics.university.example/research", "docs.webframework.example/install", "weather.example/forecast",
+    "kitchen-recipes.example/tarte", "museum.example/exhibitions", "cycling-forum.example/threads", "hospital.example/visiting-hours", "encyclopedia.example/wiki/River", "travelguide.example/madrid",
+    "theatre.example/programme", "primaryschool.example/timetable", "www.government.example/services/tax", "sciencejournal.example/volume/12", "orchestra.example/concerts", "footballclub.example/results",
+    "parliament.example/debates", "bookshop.example/fiction", "bakery.example/bread", "maps.example/region", "m.railway.example/stations", "blog.knitting.example/patterns",
+    "chess-players.example/openings", "birdwatching.example/species", "farmersmarket.example/vegetables", "photography.example/landscapes", "dictionary.example/words", "opensource.example/projects",
+    "astronomy.example/planets", "history-archive.example/letters", "architecture.example/bridges", "lawfirm.example/contracts", "localnews.example/council", "mountain-huts.example/walks",
+    "dentist.example/appointments", "shipping-company.example/freight", "choir.example/rehearsals", "watercolour.example/painting", "veterinary.example/cats", "insurance.example/claims",
+    "translation.example/languages", "computer-club.example/meetings", "foodblog.example/soups", "m.cinema.example/films", "poetry.example/poems", "carpentry.example/tools", "furniture.example/tables", "charity.example/donate",
+    "lakes-and-rivers.example/fishing", "horses.example/riding", "potatoes.example/harvest", "islands.example/ferries", "glasshouse.example/seeds", "churches.example/organs", "tomatoes.example/sauces", "warehouses.example/storage",
+    "evolution.example/fossils", "volunteers.example/projects", "economics.example/lectures", "lightning.example/storms", "highschool.example/students", "clothes.example/sewing", "shoes.example/repairs", "heritage.example/monuments",
+    "chemistry.example/elements", "electricity.example/meters", "wildlife.example/wolves", "airport.example/arrivals", "guitar-lessons.example/chords", "mathematics.example/proofs", "philosophy.example/essays", "nursing.example/training",
+    "coffee.example/roasting", "pottery.example/glazes", "skating.example/rinks", "engineering.example/turbines", "newspaper.example/archive", "cheese.example/dairies", "camping.example/tents", "bicycles.example/wheels",
 )
-
-
 #: Paths found on sites of either kind; they teach the model that such paths say nothing.
-COMMON_PATHS = ("", "/", "/en/104", "/fr/37.html", "/de/582/", "/es/9", "/en/761.html", "/de/218", "/en/950/")
+COMMON_PATHS = ("", "/", "/index.html", "/about", "/contact", "/news/2021/04/12", "/page/3", "/article/58213.html", "/en/", "/category/item-7")
 
 
 def labelled_addresses() -> tuple[list[str], list[bool]]:

@@ -103,3 +103,16 @@ def test_toxicity_of_an_empty_table(spark):
     docs = documents(spark, ["a"]).limit(0)
     model = toxicity.fit(pa.array([], pa.string()), np.zeros(0, bool))
     assert toxicity.score_toxicity(docs, model).collect() == []
+
+
+def test_addresses_unlike_the_labelled_ones_are_told_apart(spark):
+    """Made-up hosts, none of which is a labelled example."""
+    unwanted = ["megacasino", "pharmacy-pills", "hotsex-videos", "crack-keygens", "online-poker", "spamdirectory", "viagra4you", "porn-webcams", "betting-bonus", "clickads"]
+    ordinary = ["beekeeping", "volcanoes", "sailing-school", "geology.institute", "violin-makers", "townhall", "swimming", "plumber", "grammar", "lighthouses", "opera", "tea-house", "kindergarten", "robotics", "cathedral"]
+    hosts = [f"{host}.example" for host in unwanted + ordinary]
+    assert not set(hosts) & {address.partition("/")[0] for address, _ in zip(*urls.labelled_addresses(), strict=True)}
+    pages = spark.createDataFrame([(i, f"https://{host}/page/{i}") for i, host in enumerate(hosts)], "page_id long, url string")
+    blocked = {r.page_id for r in urls.judge_urls(pages, urls.fit(*urls.labelled_addresses())).collect() if r.verdict == "block"}
+    assert len([i for i in blocked if i < len(unwanted)]) >= 8
+    assert not [hosts[i] for i in blocked if i >= len(unwanted)]
+    assert urls.judge_urls(pages.limit(0), urls.fit(*urls.labelled_addresses())).collect() == []
