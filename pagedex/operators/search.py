@@ -243,9 +243,20 @@ def rank_results(hydrated: DataFrame, extract_match: str = "title",
                     result_url("title", "id", base_url).alias("url")))
 
 
-def per_query_id(valid: DataFrame, by_query: DataFrame) -> DataFrame:
-    """Join results computed per query string back to every query id holding it."""
-    return valid.join(by_query, "query").drop("query")
+def per_query_id(valid: DataFrame, by_query: DataFrame, rows: int = 10_000) -> DataFrame:
+    """Join results computed per query string back to every query id holding it.
+
+    A string that more than ``rows`` ids and a thousandth of the log hold is
+    dealt over several join keys, each with its own copy of the string's
+    results. There are fewer than 1,000 such strings, so they are broadcast.
+    """
+    share = F.greatest(F.lit(rows), valid.agg(F.count("*")).scalar() / 1000)
+    often = valid.groupBy("query").agg(F.count("*").alias("n")).where(F.col("n") > share)
+    often = F.broadcast(often.select("query", F.ceil(F.col("n") / share).cast("int").alias("keys")))
+    keys = F.coalesce("keys", F.lit(1))
+    ids = valid.join(often, "query", "left").withColumn("key", F.pmod(F.xxhash64("query_id"), keys).cast("int")).drop("keys")
+    results = by_query.join(often, "query", "left").withColumn("key", F.explode(F.sequence(F.lit(0), keys - 1))).drop("keys")
+    return ids.join(results, ["query", "key"]).drop("query", "key")
 
 
 def ranked_search(valid: DataFrame, words: DataFrame, term_df: DataFrame, arts: DataFrame,
