@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 import tempfile
 
 import pytest
@@ -64,6 +65,17 @@ def test_search_tokenizes_the_corpus_once(spark, monkeypatch, fn):
     assert tokens not in s
 
 
+@pytest.mark.parametrize("fn", [search.first_hits])
+def test_search_broadcasts_only_frequent_queries(spark, monkeypatch, fn):
+    """Hits, postings and articles grow with the corpus, so the driver never gathers them."""
+    stored = []
+    monkeypatch.setattr(S, "store", lambda df: stored.append(plan_text(df)) or store(df))
+    s = plan_text(fn(spark, data_dir("sf0.01")))
+    assert stored and not any("BroadcastExchange" in p for p in stored)
+    # The frequent query strings go to the log and to the results.
+    assert s.count("BroadcastHashJoin") == 2
+
+
 def test_keyword_documents_tokenize_once(spark):
     s = plan_text(corpus.drop_redirects(spark, data_dir("sf0.01")), executed=True)
     assert s.count("regexp_extract_all") == 1
@@ -95,8 +107,6 @@ def test_snapshot_scan_is_pruned_to_needed_columns(spark):
 
 
 def test_late_arrivals_never_sort_a_whole_page_in_one_window(spark):
-    import re
-
     s = plan_text(feed.late_revisions(spark, data_dir("sf0.01")))
     specs = re.findall(r"windowspecdefinition\(([^)]*)\)", s)
     # The per-event window is partitioned by page and time bucket; only the
