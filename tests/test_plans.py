@@ -65,7 +65,7 @@ def test_search_tokenizes_the_corpus_once(spark, monkeypatch, fn):
     assert tokens not in s
 
 
-@pytest.mark.parametrize("fn", [search.first_hits, search.search, search.search_analyzed, search.search_extract_match_query])
+@pytest.mark.parametrize("fn", [search.first_hits, search.search, search.search_analyzed, search.search_extract_match_query, search.search_published_index])
 def test_search_broadcasts_only_frequent_queries(spark, monkeypatch, fn):
     """Hits, postings and articles grow with the corpus, so the driver never gathers them."""
     stored = []
