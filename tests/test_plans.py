@@ -76,6 +76,18 @@ def test_search_broadcasts_only_frequent_queries(spark, monkeypatch, fn):
     assert s.count("BroadcastHashJoin") == 2
 
 
+@pytest.mark.parametrize("fn", [search.query_hit_counts])
+def test_hits_are_counted_where_the_postings_are(spark, monkeypatch, fn):
+    stored = []
+    monkeypatch.setattr(S, "store", lambda df: stored.append(plan_text(df)) or store(df))
+    fn(spark, data_dir("sf0.01"))
+    counted = [p for p in stored if "bit_and(" in p]
+    assert len(counted) == 1
+    # Only index, query plans and finished counts are shuffled, never the candidates.
+    moved = re.findall(r"Exchange hashpartitioning\((\w+)#.*(ENSURE_REQUIREMENTS|REPARTITION)", counted[0])
+    assert sorted(set(moved)) == [("query", "ENSURE_REQUIREMENTS"), ("share", "REPARTITION")]
+
+
 def test_keyword_documents_tokenize_once(spark):
     s = plan_text(corpus.drop_redirects(spark, data_dir("sf0.01")), executed=True)
     assert s.count("regexp_extract_all") == 1
