@@ -76,7 +76,7 @@ def test_search_broadcasts_only_frequent_queries(spark, monkeypatch, fn):
     assert s.count("BroadcastHashJoin") == 2
 
 
-@pytest.mark.parametrize("fn", [search.query_hit_counts])
+@pytest.mark.parametrize("fn", [search.query_hit_counts, search.zero_hit_queries])
 def test_hits_are_counted_where_the_postings_are(spark, monkeypatch, fn):
     stored = []
     monkeypatch.setattr(S, "store", lambda df: stored.append(plan_text(df)) or store(df))
