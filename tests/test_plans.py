@@ -6,6 +6,7 @@ import contextlib
 import io
 import re
 import tempfile
+from functools import partial
 
 import pytest
 
@@ -76,7 +77,7 @@ def test_search_broadcasts_only_frequent_queries(spark, monkeypatch, fn):
     assert s.count("BroadcastHashJoin") == 2
 
 
-@pytest.mark.parametrize("fn", [search.query_hit_counts, search.zero_hit_queries])
+@pytest.mark.parametrize("fn", [search.query_hit_counts, search.zero_hit_queries, partial(search.lost_hits_from_cap, n=20)])
 def test_hits_are_counted_where_the_postings_are(spark, monkeypatch, fn):
     stored = []
     monkeypatch.setattr(S, "store", lambda df: stored.append(plan_text(df)) or store(df))
