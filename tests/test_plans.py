@@ -11,7 +11,7 @@ from functools import partial
 import pytest
 
 from pagedex.operators import search as S
-from pagedex.plans import corpus, estimates, feed, jobs, keywords, search, serving
+from pagedex.plans import corpus, discovery, estimates, feed, jobs, keywords, search, serving
 from pagedex.session import store
 from tests.conftest import data_dir
 
@@ -77,7 +77,7 @@ def test_search_broadcasts_only_frequent_queries(spark, monkeypatch, fn):
     assert s.count("BroadcastHashJoin") == 2
 
 
-@pytest.mark.parametrize("fn", [search.query_hit_counts, search.zero_hit_queries, partial(search.lost_hits_from_cap, n=20)])
+@pytest.mark.parametrize("fn", [search.query_hit_counts, search.zero_hit_queries, partial(search.lost_hits_from_cap, n=20), discovery.suggest_queries])
 def test_hits_are_counted_where_the_postings_are(spark, monkeypatch, fn):
     stored = []
     monkeypatch.setattr(S, "store", lambda df: stored.append(plan_text(df)) or store(df))
