@@ -1,19 +1,19 @@
 """Score texts with a hierarchical Pitman-Yor language model of the whole corpus.
 
 Restaurants form three levels. Every document is one, in which later uses of a
-word mostly repeat the earlier ones. A word that is new to the document is drawn
-from the restaurant of its context, the word before it, and that from the
-corpus. Every word has a context restaurant.
+word mostly repeat the earlier ones. A use that repeats none is drawn from the
+restaurant of its context, the word before it, and that from the corpus. Every
+word has a context restaurant.
 
 The tables of one level are the customers of the next. Their numbers are sampled
-by Gibbs sweeps: given the parents' current distributions each document's words
-are seated anew, then each context's, and the seating gives the corpus its next
-counts. Scores use the average over the last sweeps.
-
-Seatings depend on a word only through how often documents use it and what
-stands before its first use, so the corpus is gathered as counts of documents by
-these, which tasks sum up before anything is shuffled. Each word's sweeps then
-run where its counts are.
+by Gibbs sweeps: given the parents' current distributions each use of a word is
+seated anew in its document, then in its context, and the seating gives the
+corpus its next counts. Scores use the average over the last sweeps.
+
+The seat of a use depends on the word, the word before it and how often the
+document used the word earlier, so the corpus is gathered as counts of these,
+which tasks sum up before anything is shuffled. Each word's sweeps then run
+where its counts are.
 """
 
 from __future__ import annotations
@@ -57,6 +57,14 @@ def _uses(tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return order, begins, np.diff(np.append(begins, len(order)))
 
 
+def _earlier(tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """How often its text has used each token before."""
+    order, begins, uses = _uses(tokens, first)
+    earlier = np.zeros(len(tokens), np.int64)
+    earlier[order] = np.arange(len(order)) - np.repeat(begins, uses)
+    return earlier
+
+
 def _previous(tokens: np.ndarray) -> np.ndarray:
     """The token before each one; a text begins after the end of another."""
     return np.concatenate(([END], tokens[:-1]))
@@ -67,34 +75,33 @@ def _pairs(previous: np.ndarray, words: np.ndarray) -> np.ndarray:
     return mix(previous * np.uint64(3) + words)
 
 
-def _summed(word: np.ndarray, context: np.ndarray, uses: np.ndarray, n_docs: np.ndarray) -> list[np.ndarray]:
+def _summed(word: np.ndarray, context: np.ndarray, earlier: np.ndarray, uses: np.ndarray) -> list[np.ndarray]:
     """The distinct rows of the first three columns, with the sums of the last."""
-    by = np.lexsort((uses, context, word))
-    word, context, uses = word[by], context[by], uses[by]
+    by = np.lexsort((earlier, context, word))
+    word, context, earlier = word[by], context[by], earlier[by]
     new = np.ones(len(word), bool)
-    new[1:] = (word[1:] != word[:-1]) | (context[1:] != context[:-1]) | (uses[1:] != uses[:-1])
+    new[1:] = (word[1:] != word[:-1]) | (context[1:] != context[:-1]) | (earlier[1:] != earlier[:-1])
     at = np.flatnonzero(new)
-    return [word[at], context[at], uses[at], np.add.reduceat(n_docs[by], at)]
+    return [word[at], context[at], earlier[at], np.add.reduceat(uses[by], at)]
 
 
 def word_uses(docs: DataFrame, text: str = "text") -> DataFrame:
-    """How many documents use each word how often, and after what first: ``word, context, uses, n_docs``.
+    """How often each word follows each other word: ``word, context, earlier, uses``.
 
-    ``context`` is the word before the first use. Each task sums up its counts,
-    so other tasks may have more for the same word, context and uses. Null
-    texts hold the end token alone.
+    Every use in every text counts, with the word before it as its ``context``.
+    Uses are counted apart by how often their text used the word ``earlier``.
+    Each task sums up its counts, so other tasks may have more for the same
+    word, context and earlier uses. Null texts hold the end token alone.
     """
 
     def run(batches):
         def batch(parts):
-            return pa.RecordBatch.from_arrays([pa.array(x) for x in _summed(*map(np.concatenate, zip(*parts, strict=True)))], names=["word", "context", "uses", "n_docs"])
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in _summed(*map(np.concatenate, zip(*parts, strict=True)))], names=["word", "context", "earlier", "uses"])
 
         parts, waiting = [], 0
         for block in blocks(batches):
             tokens, first = _tokens(block.column(0))
-            order, begins, uses = _uses(tokens, first)
-            opens = order[begins]
-            parts.append(_summed(tokens[opens].view(np.int64), _previous(tokens)[opens].view(np.int64), uses.astype(np.int32), np.ones(len(uses), np.int64)))
+            parts.append(_summed(tokens.view(np.int64), _previous(tokens).view(np.int64), _earlier(tokens, first).astype(np.int32), np.ones(len(tokens), np.int64)))
             waiting += len(parts[-1][0])
             if waiting >= 4 * BATCH_COUNTS:
                 yield batch(parts)
@@ -102,23 +109,22 @@ def word_uses(docs: DataFrame, text: str = "text") -> DataFrame:
         if parts:
             yield batch(parts)
 
-    return docs.select(F.col(text).cast("string").alias("text")).mapInArrow(run, "word long, context long, uses int, n_docs long")
+    return docs.select(F.col(text).cast("string").alias("text")).mapInArrow(run, "word long, context long, earlier int, uses long")
 
 
-def _sit(customers: np.ndarray, restaurants: np.ndarray, chance: np.ndarray, discount: float, strength: np.ndarray, draws: np.random.Generator) -> np.ndarray:
-    """Sample the number of tables at which ``restaurants`` equal ones seat ``customers`` each for a word of this chance.
+def _sit(customers: np.ndarray, chance: np.ndarray, discount: float, strength: np.ndarray, draws: np.random.Generator) -> np.ndarray:
+    """Sample the number of tables at which restaurants seat ``customers`` each for a word of this chance.
 
     Customers come one by one at first, and later in parties of a sixteenth of
     those seated, which all see the tables that stood before them.
     """
-    tables = restaurants.astype(float)
+    tables = np.minimum(customers, 1).astype(float)
     active, seated = np.flatnonzero(customers > 1), 1
     while len(active):
         party = max(1, seated // 16)
-        mean = tables[active] / restaurants[active]
-        fresh = (strength[active] + discount * mean) * chance[active]
-        coming = restaurants[active] * np.minimum(party, customers[active] - seated)
-        tables[active] += draws.binomial(coming, fresh / (fresh + seated - discount * np.minimum(mean, seated)))
+        fresh = (strength[active] + discount * tables[active]) * chance[active]
+        coming = np.minimum(party, customers[active] - seated)
+        tables[active] += draws.binomial(coming, fresh / (fresh + seated - discount * np.minimum(tables[active], seated)))
         seated += party
         active = active[customers[active] > seated]
     return tables
@@ -126,8 +132,7 @@ def _sit(customers: np.ndarray, restaurants: np.ndarray, chance: np.ndarray, dis
 
 def _seat_words(rows: pa.RecordBatch, total: int) -> pa.RecordBatch:
     """Seat the words of ``rows``, which are sorted by word and context; see ``seat``."""
-    word, context, uses, n_docs, guests, dishes, whole = (rows.column(k).to_numpy() for k in range(7))
-    uses = uses.astype(np.int64)
+    word, context, earlier, uses, guests, dishes, whole = (rows.column(k).to_numpy() for k in range(7))
     new_word = np.ones(len(word), bool)
     new_word[1:] = word[1:] != word[:-1]
     new = new_word.copy()
@@ -137,20 +142,23 @@ def _seat_words(rows: pa.RecordBatch, total: int) -> pa.RecordBatch:
     weight, room = strength + discount * dishes[new], guests[new] + strength
     # Seeded by the data, so a task that runs again draws the same seats.
     draws = np.random.Generator(np.random.PCG64(int(np.bitwise_xor.reduce(mix(word.view(np.uint64)[new] ^ mix(context.view(np.uint64)[new]))))))
-    customers, tables = np.bincount(pair, n_docs), np.ones(len(of))
+    count = np.bincount(pair, uses).astype(np.int64)
+    customers = np.bincount(pair, np.where(earlier == 0, uses, 0))
+    tables = np.minimum(customers, 1)
     # Contexts are in the order of their hashes, so a part of a word's contexts is a fair sample of all.
-    scale = whole[new_word] / np.bincount(of, customers)
-    sums, own = np.zeros((2, len(of))), np.full(len(word), DOCUMENT[1])
+    scale = whole[new_word] / np.bincount(of, count)
+    # As in the scores, a document has one table for a word that it used before; first uses are always passed on.
+    again, sums = np.maximum(earlier - DOCUMENT[0], 0), np.zeros((2, len(of)))
     for sweep in range(SWEEPS):
         corpus = np.minimum(np.maximum(np.bincount(of, tables) * scale - CORPUS[0], 0.1) / (total + CORPUS[1]), 1)[of]
         chance = np.minimum((customers - discount * tables + weight * corpus) / room, 1)
-        customers = np.bincount(pair, _sit(uses, n_docs, chance[pair], DOCUMENT[0], own, draws))
-        tables = _sit(customers.astype(np.int64), np.ones(len(of), np.int64), corpus, discount, weight, draws)
+        fresh = (DOCUMENT[1] + DOCUMENT[0]) * chance[pair]
+        customers = np.bincount(pair, draws.binomial(uses, fresh / (fresh + again)))
+        tables = _sit(customers.astype(np.int64), corpus, discount, weight, draws)
         if sweep >= BURN_IN:
             sums += (customers, tables)
     customers, tables = sums / (SWEEPS - BURN_IN)
     keys = _pairs(context.view(np.uint64)[new], word.view(np.uint64)[new]).view(np.int64)
-    count = np.bincount(pair, uses * n_docs).astype(np.int64)
     return pa.RecordBatch.from_arrays([pa.array(x) for x in (word[new], context[new], keys, count, customers, tables)], names=["word", "context", "key", "count", "customers", "tables"])
 
 
@@ -158,16 +166,18 @@ def seat(counts: DataFrame) -> DataFrame:
     """Sample the context and corpus restaurants from ``word_uses``: ``word, context, key, count, customers, tables``.
 
     There is one row for each pair of a context and a word, with the pair's
-    ``key``, the uses of the word in documents where it first follows the
-    context, and the word's customers and tables in the context's restaurant.
+    ``key``, the uses of the word after the context, and the word's customers
+    and tables in the context's restaurant.
     The tables are averages over the kept sweeps, as are the customers. While
     words are seated apart, each restaurant's size is taken as the least it can
     be. A word with very many contexts is seated in parts.
     """
     total = counts.agg(F.approx_count_distinct(F.struct("context", "word"))).first()[0]
     of_context = Window.partitionBy("context")
-    of_word = Window.partitionBy("word").orderBy("context", "uses", "n_docs").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sized = counts.select("*", F.sum("n_docs").over(of_context).alias("guests"), F.approx_count_distinct("word").over(of_context).alias("dishes"))
+    of_word = Window.partitionBy("word").orderBy("context", "earlier", "uses").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    opens = F.col("earlier") == 0
+    guests, dishes = F.sum(F.when(opens, F.col("uses")).otherwise(0)), F.approx_count_distinct(F.when(opens, F.col("word")))
+    sized = counts.select("*", guests.over(of_context).alias("guests"), dishes.over(of_context).alias("dishes"))
 
     def run(batches):
         waiting, size = [], 0
@@ -186,7 +196,7 @@ def seat(counts: DataFrame) -> DataFrame:
         if size:
             yield _seat_words(pa.concat_batches(waiting), total)
 
-    return sized.select("*", F.sum("n_docs").over(of_word).alias("whole")).mapInArrow(run, "word long, context long, key long, count long, customers double, tables double")
+    return sized.select("*", F.sum("uses").over(of_word).alias("whole")).mapInArrow(run, "word long, context long, key long, count long, customers double, tables double")
 
 
 @dataclass
@@ -265,9 +275,7 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
             tokens, first = _tokens(block.column(1))
             n_texts, lengths = len(block), np.diff(first)
             rows = np.repeat(np.arange(n_texts), lengths)
-            order, begins, uses = _uses(tokens, first)
-            earlier = np.zeros(len(tokens), np.int64)
-            earlier[order] = np.arange(len(order)) - np.repeat(begins, uses)
+            earlier = _earlier(tokens, first)
             new = earlier == 0
             place = np.arange(len(tokens)) - first[rows]
             different = np.cumsum(new) - new

@@ -78,6 +78,30 @@ def test_every_preceding_word_is_a_context(spark):
     assert scores[0] > scores[1] + 0.5
 
 
+def test_every_position_counts(spark):
+    texts = ["a b a c b a b", "b a b", None, "a a a a"]
+    want = Counter()
+    for text in texts:
+        seen, before = Counter(), None
+        for word in tokens(text):
+            want[word, before, seen[word]] += 1
+            seen[word] += 1
+            before = word
+    names = {int(h.view(np.int64)): w for w, h in hashes(["a", "b", "c"]).items()}
+    got = Counter()
+    for r in language_model.word_uses(documents(spark, texts)).collect():
+        got[names[r.word], names[r.context], r.earlier] += r.uses
+    assert got == want
+
+
+def test_contexts_of_repeated_words_are_learned(spark):
+    # "york" is first used after "old"; only its later uses follow "new".
+    training = documents(spark, [f"old york x{k} new york y{k} new york" for k in range(200)])
+    pairs = {r.key: r.excess for r in language_model.fit(training).pairs.collect()}
+    words = hashes(["new", "york"])
+    assert pairs[int(language_model._pairs(words["new"][None], words["york"][None]).view(np.int64)[0])] > 1
+
+
 def test_words_seated_in_parts_keep_all_their_uses(spark, monkeypatch):
     training = documents(spark, [f"a{k % 50} same b{k % 7}" for k in range(300)])
     whole = {r.word: r for r in language_model.fit(training).words.collect()}
