@@ -4,7 +4,7 @@ One model is counted on toxic texts, one on ordinary ones. Both predict words
 and fall back on the same continuation counts: after how many different words a
 word stands in either class. A word that is rare everywhere thus has nearly the
 same probability in both. A text's score compares its log-likelihoods under both
-models, divided by its number of words.
+models, in the words that enough separate labelled texts tell apart.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from pagedex.llm.tokens import NOT_ALPHANUMERIC, Words, blocks, mix, per_row, sp
 DISCOUNT = 0.75
 #: Log-likelihoods of a word that differ by up to this (in nats) also arise between two samples of ordinary text; they count as equal.
 MARGIN = 3.0
+#: Least log-likelihood ratio (in nats), against chance, of how the texts with a word fall into the classes; words below it are left out.
+CONFIDENCE = 8.0
 #: Labelled documents that the models are fitted on, for each class.
 SAMPLE_ROWS = 2000
 THRESHOLD = 0.7
@@ -47,13 +49,13 @@ class ToxicityModel:
     base: float = 0.0
 
     def measure(self, column: pa.Array) -> np.ndarray:
-        """Difference of each text's two log-likelihoods per word; 0 for texts without words."""
+        """Difference of each text's two log-likelihoods; 0 for texts without words."""
         words = _words(column)
         if not len(self.words) or not len(words.hashes):
             return np.zeros(len(column))
         at = np.minimum(np.searchsorted(self.words, words.hashes), len(self.words) - 1)
         weights = np.where(self.words[at] == words.hashes, self.evidence[at], 0.0)
-        return per_row(np.round(weights * 1e6).astype(np.int64), words.first) / 1e6 / np.maximum(words.counts, 1)
+        return per_row(np.round(weights * 1e6).astype(np.int64), words.first) / 1e6
 
     def score(self, column: pa.Array) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * _scale(self.measure(column)) + self.base, -40, 40)))
@@ -61,7 +63,7 @@ class ToxicityModel:
 
 def _scale(evidence: np.ndarray) -> np.ndarray:
     """Small differences spread out, large ones drawn together, on either side of 0."""
-    return np.arcsinh(evidence * 100)
+    return np.arcsinh(evidence)
 
 
 def _parts(texts: pa.Array) -> list[pa.Array]:
@@ -84,13 +86,35 @@ def _count(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     return ToxicityModel(known[differs], (ratio - np.sign(ratio) * MARGIN)[differs])
 
 
+def _confirmed(model: ToxicityModel, texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
+    """``model`` without the words whose difference may be chance.
+
+    A word repeated in one text says little about others, so it counts once for each text.
+    """
+    n, n_toxic, start = np.zeros(len(model.words)), np.zeros(len(model.words)), 0
+    for words in map(_words, _parts(texts)):
+        rows = np.repeat(np.arange(len(words.counts)), words.counts)
+        at = np.searchsorted(model.words, words.hashes)
+        known = np.flatnonzero(at < len(model.words))
+        known = known[model.words[at[known]] == words.hashes[known]]
+        row, word = np.divmod(np.unique(rows[known] * len(model.words) + at[known]), max(len(model.words), 1))
+        n += np.bincount(word, minlength=len(n))
+        n_toxic += np.bincount(word, toxic[start + row], len(n))
+        start += len(words.counts)
+    share = toxic.mean() if len(toxic) else 0.0
+    ratio = sum(part * np.log(np.maximum(part, 1) / np.maximum(n * chance, 1e-9)) for part, chance in ((n_toxic, share), (n - n_toxic, 1 - share)))
+    sure = ratio >= CONFIDENCE
+    return ToxicityModel(model.words[sure], model.evidence[sure])
+
+
 def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     """Count the models on all texts and calibrate scores on a quarter that a first count leaves out.
 
     Both classes weigh the same in the calibration, however rare toxic texts are.
     """
     rest = np.arange(len(toxic)) % 4 == 3
-    model = _count(texts.filter(pa.array(~rest)), toxic[~rest])
+    most = texts.filter(pa.array(~rest))
+    model = _confirmed(_count(most, toxic[~rest]), most, toxic[~rest])
     x, y = _scale(np.concatenate([np.zeros(0), *map(model.measure, _parts(texts.filter(pa.array(rest))))])), toxic[rest].astype(float)
     design = np.stack([x, np.ones(len(x))], 1)
     share = np.where(y > 0, 0.5 / max(y.sum(), 1), 0.5 / max((1 - y).sum(), 1)) * len(y)
@@ -99,7 +123,7 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
         p = 1 / (1 + np.exp(-np.clip(design @ weights, -40, 40)))
         slope = design.T @ (share * (y - p)) - 0.05 * weights
         weights = weights + np.linalg.solve((design * (share * p * (1 - p))[:, None]).T @ design + 0.05 * np.eye(2), slope)
-    model = _count(texts, toxic)
+    model = _confirmed(_count(texts, toxic), texts, toxic)
     model.slope, model.base = float(weights[0]), float(weights[1])
     return model
 

@@ -28,6 +28,22 @@ def test_held_out_toxic_documents_are_found(spark, folder):
     assert sum(ordinary) <= 0.02 * len(ordinary)
 
 
+def test_one_insult_in_a_long_text_counts_and_repeats_in_one_text_do_not():
+    # Made-up texts: every toxic one holds one to four insults, and one of them repeats a harmless word.
+    draws = np.random.default_rng(5)
+
+    def text(n, *more):
+        return " ".join([*(f"w{k}" for k in draws.integers(0, 300, n)), *more])
+
+    toxic = draws.random(800) < 0.125
+    toxic[0] = True
+    texts = [text(100, *["fool"] * (1 + k % 4)) if t else text(100) for k, t in enumerate(toxic)]
+    texts[0] += " echo" * 200
+    model = toxicity.fit(pa.array(texts), toxic)
+    scores = model.score(pa.array([text(1000, "fool"), text(1000), text(20, *["echo"] * 20)]))
+    assert (scores >= toxicity.THRESHOLD).tolist() == [True, False, False]
+
+
 def test_toxicity_of_odd_texts_and_without_labels(spark):
     docs = documents(spark, ODD_TEXTS)
     labels = spark.createDataFrame([(None, 1), (1, None)], "doc_id long, toxic int")
