@@ -5,6 +5,10 @@ and fall back on the same continuation counts: after how many different words a
 word stands in either class. A word that is rare everywhere thus has nearly the
 same probability in both. A text's score compares its log-likelihoods under both
 models, in the words that enough separate labelled texts tell apart.
+
+In languages with many endings each form of an insult may be too rare for that.
+A word that cannot be judged as a whole is judged by its longest beginning that
+can, which is counted in the same way over all words that share it.
 """
 
 from __future__ import annotations
@@ -25,6 +29,8 @@ DISCOUNT = 0.75
 MARGIN = 3.0
 #: Least log-likelihood ratio (in nats), against chance, of how the texts with a word fall into the classes; words below it are left out.
 CONFIDENCE = 8.0
+#: By how many of its first letters a word is judged, tried in this order; 0 is the whole word.
+LETTERS = (0, 8, 7, 6, 5, 4)
 #: Labelled documents that the models are fitted on, for each class.
 SAMPLE_ROWS = 2000
 THRESHOLD = 0.7
@@ -35,9 +41,27 @@ def _words(column: pa.Array) -> Words:
     return split_words(pc.utf8_lower(column.cast(pa.large_string())), NOT_ALPHANUMERIC)
 
 
+def _beginnings(words: Words, letters: int) -> np.ndarray:
+    """Hashes of the first ``letters`` letters of each word, different for each number of letters."""
+    if not letters:
+        return words.hashes
+    begins = np.flatnonzero((words.data & 0xC0) != 0x80)  # the first byte of each character
+    last = np.searchsorted(begins, words.starts) + letters
+    ends = np.minimum(np.append(begins, len(words.data))[np.minimum(last, len(begins))], words.ends)
+    return mix(words.byte_hashes(words.starts, ends) + np.uint64(letters))
+
+
+def _find(table: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the ``hashes`` that the sorted ``table`` has, and their places in it."""
+    at = np.searchsorted(table, hashes)
+    known = np.flatnonzero(at < len(table))
+    known = known[table[at[known]] == hashes[known]]
+    return known, at[known]
+
+
 @dataclass
 class ToxicityModel:
-    """Words whose log-likelihoods differ between the classes, in ascending order of their hashes, and a logistic calibration.
+    """Words and beginnings whose log-likelihoods differ between the classes, in ascending order of their hashes, and a logistic calibration.
 
     ``evidence`` is the toxic log-likelihood less the ordinary one, drawn
     towards 0 by :data:`MARGIN`.
@@ -51,10 +75,10 @@ class ToxicityModel:
     def measure(self, column: pa.Array) -> np.ndarray:
         """Difference of each text's two log-likelihoods; 0 for texts without words."""
         words = _words(column)
-        if not len(self.words) or not len(words.hashes):
-            return np.zeros(len(column))
-        at = np.minimum(np.searchsorted(self.words, words.hashes), len(self.words) - 1)
-        weights = np.where(self.words[at] == words.hashes, self.evidence[at], 0.0)
+        weights = np.zeros(len(words.hashes))
+        for letters in reversed(LETTERS):  # the first in LETTERS has the last word
+            known, at = _find(self.words, _beginnings(words, letters))
+            weights[known] = self.evidence[at]
         return per_row(np.round(weights * 1e6).astype(np.int64), words.first) / 1e6
 
     def score(self, column: pa.Array) -> np.ndarray:
@@ -70,8 +94,9 @@ def _parts(texts: pa.Array) -> list[pa.Array]:
     return [block.column(0) for block in blocks([pa.RecordBatch.from_arrays([texts], names=["text"])])]
 
 
-def _count(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
-    parts = [(w.hashes, np.concatenate(([0], w.hashes[:-1])).astype(np.uint64)[: len(w.hashes)], w.counts) for w in map(_words, _parts(texts))]
+def _count(texts: pa.Array, toxic: np.ndarray, letters: int = 0) -> ToxicityModel:
+    split = ((_beginnings(w, letters), w.counts) for w in map(_words, _parts(texts)))
+    parts = [(hashes, np.concatenate(([0], hashes[:-1])).astype(np.uint64)[: len(hashes)], counts) for hashes, counts in split]
     found, before, counts = (np.concatenate([np.zeros(0, kind), *(p[k] for p in parts)]) for k, kind in enumerate((np.uint64, np.uint64, np.int64)))
     labels = np.repeat(toxic, counts)
     known, codes = np.unique(found, return_inverse=True)
@@ -86,27 +111,40 @@ def _count(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     return ToxicityModel(known[differs], (ratio - np.sign(ratio) * MARGIN)[differs])
 
 
-def _confirmed(model: ToxicityModel, texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
+def _confirmed(model: ToxicityModel, texts: pa.Array, toxic: np.ndarray, letters: int) -> ToxicityModel:
     """``model`` without the words whose difference may be chance.
 
-    A word repeated in one text says little about others, so it counts once for each text.
+    A word repeated in one text, or in copies of a text, says little about others.
+    It counts once for each text, and once for all texts where it first stands
+    between the same two words.
     """
-    n, n_toxic, start = np.zeros(len(model.words)), np.zeros(len(model.words)), 0
+    seen, start = [np.zeros((3, 0), np.uint64)], 0
     for words in map(_words, _parts(texts)):
-        rows = np.repeat(np.arange(len(words.counts)), words.counts)
-        at = np.searchsorted(model.words, words.hashes)
-        known = np.flatnonzero(at < len(model.words))
-        known = known[model.words[at[known]] == words.hashes[known]]
-        row, word = np.divmod(np.unique(rows[known] * len(model.words) + at[known]), max(len(model.words), 1))
-        n += np.bincount(word, minlength=len(n))
-        n_toxic += np.bincount(word, toxic[start + row], len(n))
+        known, at = _find(model.words, _beginnings(words, letters))
+        rows = words.rows()[known]
+        first = np.unique(rows * len(model.words) + at, return_index=True)[1]
+        around = np.concatenate(([0], words.hashes, [0])).astype(np.uint64)
+        places = mix(around[known[first]] * np.uint64(3) + around[known[first] + 2])
+        seen.append(np.stack([at[first].astype(np.uint64), toxic[start + rows[first]].astype(np.uint64), places]))
         start += len(words.counts)
+    word, label, places = np.concatenate(seen, axis=1)
+    once = np.unique(mix(places + label) ^ mix(word), return_index=True)[1]
+    word, label = word[once].astype(np.int64), label[once]
+    n, n_toxic = np.bincount(word, minlength=len(model.words)), np.bincount(word, label, len(model.words))
     share = toxic.mean() if len(toxic) else 0.0
     ratio = sum(part * np.log(np.maximum(part, 1) / np.maximum(n * chance, 1e-9)) for part, chance in ((n_toxic, share), (n - n_toxic, 1 - share)))
     sure = ratio >= CONFIDENCE
     return ToxicityModel(model.words[sure], model.evidence[sure])
 
 
+def _learn(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
+    """The confirmed words and beginnings of all lengths."""
+    found = [_confirmed(_count(texts, toxic, letters), texts, toxic, letters) for letters in LETTERS]
+    words, evidence = np.concatenate([m.words for m in found]), np.concatenate([m.evidence for m in found])
+    order = np.argsort(words)
+    return ToxicityModel(words[order], evidence[order])
+
+
 def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     """Count the models on all texts and calibrate scores on a quarter that a first count leaves out.
 
@@ -114,7 +152,7 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     """
     rest = np.arange(len(toxic)) % 4 == 3
     most = texts.filter(pa.array(~rest))
-    model = _confirmed(_count(most, toxic[~rest]), most, toxic[~rest])
+    model = _learn(most, toxic[~rest])
     x, y = _scale(np.concatenate([np.zeros(0), *map(model.measure, _parts(texts.filter(pa.array(rest))))])), toxic[rest].astype(float)
     design = np.stack([x, np.ones(len(x))], 1)
     share = np.where(y > 0, 0.5 / max(y.sum(), 1), 0.5 / max((1 - y).sum(), 1)) * len(y)
@@ -123,7 +161,7 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
         p = 1 / (1 + np.exp(-np.clip(design @ weights, -40, 40)))
         slope = design.T @ (share * (y - p)) - 0.05 * weights
         weights = weights + np.linalg.solve((design * (share * p * (1 - p))[:, None]).T @ design + 0.05 * np.eye(2), slope)
-    model = _confirmed(_count(texts, toxic), texts, toxic)
+    model = _learn(texts, toxic)
     model.slope, model.base = float(weights[0]), float(weights[1])
     return model
 

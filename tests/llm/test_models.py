@@ -44,6 +44,22 @@ def test_one_insult_in_a_long_text_counts_and_repeats_in_one_text_do_not():
     assert (scores >= toxicity.THRESHOLD).tolist() == [True, False, False]
 
 
+def test_new_forms_of_an_insult_count_and_rare_words_of_copied_texts_do_not():
+    # Made-up texts: no form of the insult is used twice, and one toxic text with a harmless word was copied 30 times.
+    draws = np.random.default_rng(6)
+
+    def text(*more):
+        words = [f"w{k}" for k in draws.integers(0, 300, 100)]
+        return " ".join([*words[:50], *more, *words[50:]])
+
+    toxic = draws.random(800) < 0.25
+    texts = [text(f"blödian{k}") if t else text() for k, t in enumerate(toxic)]
+    texts += [text("harbour", "blödianisch")] * 30
+    model = toxicity.fit(pa.array(texts), np.append(toxic, [True] * 30))
+    scores = model.score(pa.array([text("Blödianerei"), text("harbour"), text()]))
+    assert (scores >= toxicity.THRESHOLD).tolist() == [True, False, False]
+
+
 def test_toxicity_of_odd_texts_and_without_labels(spark):
     docs = documents(spark, ODD_TEXTS)
     labels = spark.createDataFrame([(None, 1), (1, None)], "doc_id long, toxic int")
