@@ -89,6 +89,18 @@ def test_hits_are_counted_where_the_postings_are(spark, monkeypatch, fn):
     assert sorted(set(moved)) == [("query", "ENSURE_REQUIREMENTS"), ("share", "REPARTITION")]
 
 
+@pytest.mark.parametrize("fn", [search.and_search, discovery.suggest_queries])
+def test_index_is_dealt_out_once(spark, monkeypatch, fn):
+    """Both joins that match queries with the index read the same shuffle."""
+    stored = []
+    monkeypatch.setattr(S, "store", lambda df: stored.append(plan_text(df, executed=True)) or store(df))
+    fn(spark, data_dir("sf0.01"))
+    matched = [p for p in stored if "bit_and(" in p]
+    assert len(matched) == 1
+    # One shuffle of the query plans, and one of the index.
+    assert len(re.findall(r"[- ]Exchange hashpartitioning\(share#.*REPARTITION", re.sub("ReusedExchange.*", "", matched[0]))) == 2
+
+
 def test_keyword_documents_tokenize_once(spark):
     s = plan_text(corpus.drop_redirects(spark, data_dir("sf0.01")), executed=True)
     assert s.count("regexp_extract_all") == 1
