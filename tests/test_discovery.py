@@ -7,7 +7,7 @@ from pagedex.operators import index, links, suggestions
 from pagedex.operators.redirects import resolve_redirects
 from pagedex.plans import discovery, feed, jobs, serving
 from tests.conftest import data_dir, duck
-from tests.test_jobs import file_client_factory, store_contents
+from tests.test_jobs import file_client_factory, store_contents, whole_lists
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -84,4 +84,5 @@ def test_store_refresh_job(spark, tmp_path):
     jobs.publish_snapshots(spark, spark.read.parquet(f"{d}/index_snapshots.parquet"), file_client_factory(str(folder)))
     for epoch in (1, 2):
         path = jobs.sync_store(spark, d, str(tmp_path), file_client_factory(str(folder)), epoch)
-    assert store_contents(str(folder)) == {r.term: r.ids for r in spark.read.parquet(path).collect()}
+    # A term may fill several blocks of the snapshot.
+    assert store_contents(str(folder)) == {r.term: r.ids for r in whole_lists(spark.read.parquet(path)).collect()}
